@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
 from habitcast.functions.keys import encode_ids
-from habitcast.session import Stage, join_path, path_exists
+from habitcast.session import Stage, join_path, path_exists, ship_library
 
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
@@ -216,6 +216,7 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     id codes and the seed, and codes are a function of the id set.
     """
     spark = ratings.sparkSession
+    ship_library(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stage = Stage(spark, "als")
     pairs = stage.put(aggregate_pairs(ratings, user, item, rating, implicit, alpha), "pairs")
@@ -314,6 +315,7 @@ def recommend_unseen(model: FactorModel, coded: DataFrame, k: int = 10, users: D
     ``users`` optionally restricts the users (a DataFrame with a ``user`` column).
     """
     spark = coded.sparkSession
+    ship_library(spark)
     rank = model.rank
     fc = factor_cols(rank)
     seen = coded.groupBy(F.col("u").alias("code")).agg(F.collect_list("i").alias("seen"))

@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "habitcast", **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Python workers fit one small model per key; one BLAS thread each avoids oversubscription
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.MKL_NUM_THREADS": "1",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -146,3 +150,37 @@ class Stage:
 
     def __exit__(self, *exc) -> None:
         self.close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python inside tasks (factor solves, per-key model fits) need the package
+    on every executor. The package is zipped into the shared checkpoint folder and registered
+    with ``addPyFile``; where the package is already installed on the executors this only adds
+    a redundant copy to their path.
+    """
+    import io
+    import pathlib
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = pathlib.Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg.rglob("*.py")):
+            zf.write(path, str(path.relative_to(pkg.parent)))
+    target = f"{checkpoint_root(spark).rstrip('/')}/habitcast-lib/{app}/habitcast.zip"
+    fs, p = _fs_and_path(spark, target)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

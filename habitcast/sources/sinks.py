@@ -1,18 +1,21 @@
 """Result sinks.
 
-A *sink* is a catalog table name or a path. Appending aligns the rows to an existing table's
-columns by name (a column the rows lack is written as null), so jobs that share a result table
-can evolve independently. Overwriting a catalog table replaces it in one commit, so a job that
-stops part-way through leaves the previous table, never a partial one.
+A *sink* is a path, or a table name. A name the session catalog knows is written through the
+catalog; any other name is a Parquet table in the folder ``<spark.sql.warehouse.dir>/<name>``,
+which needs no metastore and survives across applications. Appending aligns the rows to an
+existing table's columns by name (a column the rows lack is written as null), so jobs that share
+a result table can evolve independently.
 """
 
 from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitcast.session import path_exists
 from habitcast.sources.tables import _is_path
 
 log = logging.getLogger("habitcast")
@@ -28,25 +31,41 @@ def _aligned(df: DataFrame, target: DataFrame) -> DataFrame:
     ])
 
 
+def sink_location(spark: SparkSession, sink: str) -> str | None:
+    """The folder of a sink that is not a catalog table; None for catalog tables."""
+    if _is_path(sink):
+        return sink
+    if spark.catalog.tableExists(sink):
+        return None
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse.rstrip("/") + "/" + sink
+
+
 def write_table(df: DataFrame, sink: str, mode: str = "append", fmt: str = "parquet", **options: str) -> None:
     """Write rows to a sink (``append`` or ``overwrite``)."""
     spark = df.sparkSession
-    if _is_path(sink):
-        df.write.format(fmt).options(**options).mode(mode).save(sink)
-        return
-    if spark.catalog.tableExists(sink) and mode == "append":
-        df = _aligned(df, spark.table(sink))
-        df.write.mode("append").insertInto(sink)
+    location = sink_location(spark, sink)
+    if location is None:
+        if mode == "append":
+            df = _aligned(df, spark.table(sink))
+            df.write.mode("append").insertInto(sink)
+        else:
+            df.write.format(fmt).options(**options).mode(mode).saveAsTable(sink)
         return
-    df.write.format(fmt).options(**options).mode(mode).saveAsTable(sink)
+    if mode == "append" and path_exists(spark, location):
+        try:
+            df = _aligned(df, spark.read.format(fmt).load(location))
+        except AnalysisException:
+            pass
+    df.write.format(fmt).options(**options).mode(mode).save(location)
 
 
 def report(job: str, **metrics: object) -> None:
     """Report a job's metrics (training error, row counts) on the job log."""
     text = ", ".join(f"{k}={v}" for k, v in metrics.items())
     log.warning("%s: %s", job, text)
-    print(f"{job}: {text}")
 
 
 def read_sink(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(sink) if _is_path(sink) else spark.table(sink)
+    location = sink_location(spark, sink)
+    return spark.table(sink) if location is None else spark.read.format(fmt).load(location)
