@@ -12,6 +12,7 @@ from habitcast.functions.keys import split_tenant_key, tenant_key
 from habitcast.functions.times import parse_activity_time, utc_day, utc_hour, utc_slot_of_day, utc_weekday
 from habitcast.operators.aggregates import count_by
 from habitcast.operators.cleaning import activity_observations, distinct_rows, load_observations, validate_activity
+from habitcast.plans.sql_fragments import OBSERVATIONS_CTE, cells_to_rows_sql, decode, parse_time
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cell_version_audit, cells_to_rows, decode_utf8
 from habitcast.sources.changelog import ChangeLog
@@ -346,3 +347,109 @@ def upsert_activity_rows_from_cells(spark: SparkSession, root: str, target: str
             F.pmod(F.xxhash64("row_key", "qualifier", "version"), F.lit(batches)) == b)
         result = upsert_activity_cells(spark, target, part, batch_id=b)
     return result
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) for the jobs whose answer is fixed
+
+DEDUPE_USER_TIMES_SQL = "SELECT DISTINCT row_key, enterpriseid, userid, created_at FROM user_times"
+
+PARSE_ACTIVITY_TIMES_SQL = (
+    f"SELECT DISTINCT row_key, created_at, {parse_time('created_at')} AS ts FROM user_times")
+
+LOAD_OBSERVATIONS_SQL = (
+    f"WITH {OBSERVATIONS_CTE} SELECT ts AS \"timestamp\", enterpriseid || '::' || userid AS key, "
+    "1.0::DOUBLE AS activity FROM obs")
+
+TENANT_USER_KEYS_SQL = (
+    "WITH k AS (SELECT DISTINCT enterpriseid, userid, CASE WHEN strpos(enterpriseid, ':') = 0 "
+    "THEN enterpriseid || '::' || userid END AS user_key FROM user_times) "
+    "SELECT enterpriseid, userid, user_key, substr(user_key, 1, strpos(user_key, '::') - 1) AS split_enterpriseid, "
+    "substr(user_key, strpos(user_key, '::') + 2) AS split_userid FROM k")
+
+QUARANTINE_USER_TIMES_SQL = (
+    f"WITH r AS (SELECT DISTINCT *, {parse_time('created_at')} AS ts FROM user_times) "
+    "SELECT * FROM (SELECT row_key, CASE WHEN enterpriseid IS NULL THEN 'null_tenant' "
+    "WHEN strpos(enterpriseid, ':') > 0 THEN 'bad_tenant' "
+    "WHEN enterpriseid NOT IN (SELECT id FROM enterprises) THEN 'unknown_tenant' "
+    "WHEN userid IS NULL OR userid = '' THEN 'null_user' "
+    "WHEN ts IS NULL THEN 'bad_time' "
+    "WHEN ts < TIMESTAMP '2026-01-01 00:00:00' OR ts > TIMESTAMP '2026-12-31 23:59:59' THEN 'out_of_range' END "
+    "AS reason FROM r) WHERE reason IS NOT NULL")
+
+ORPHAN_TENANT_ACTIVITY_SQL = (
+    "SELECT DISTINCT row_key, enterpriseid, userid, created_at FROM user_times u "
+    "WHERE enterpriseid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM enterprises e WHERE e.id = u.enterpriseid)")
+
+COUNT_TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, count(DISTINCT {k}) AS n_keys FROM {t}"
+    for t, k in [("enterprises", "id"), ("user_times", "row_key"), ("product_page_views", "row_key"),
+                 ("view_cells", "row_key"), ("activity_cells", "row_key")])
+
+COUNT_REPEATED_RECORDS_SQL = (
+    "SELECT row_key, enterpriseid, userid, created_at, count(*) AS n FROM user_times "
+    "GROUP BY row_key, enterpriseid, userid, created_at")
+
+TENANT_ACTIVITY_SUMMARY_SQL = (
+    "WITH r AS (SELECT DISTINCT row_key, enterpriseid, userid, created_at FROM user_times "
+    "WHERE enterpriseid IS NOT NULL), "
+    f"a AS (SELECT enterpriseid, count(*) AS n_rows, count(DISTINCT userid) AS n_users, "
+    f"min({parse_time('created_at')}) AS first_ts, max({parse_time('created_at')}) AS last_ts "
+    "FROM r GROUP BY enterpriseid) "
+    "SELECT coalesce(e.id, a.enterpriseid) AS enterpriseid, e.name, e.id IS NOT NULL AS known, "
+    "coalesce(a.n_rows, 0) AS n_rows, coalesce(a.n_users, 0) AS n_users, a.first_ts, a.last_ts "
+    "FROM enterprises e FULL JOIN a ON e.id = a.enterpriseid")
+
+TENANT_DAILY_ACTIVE_USERS_SQL = (
+    f"WITH {OBSERVATIONS_CTE} SELECT enterpriseid, CAST(ts AS DATE) AS day, count(DISTINCT userid) AS n_users, "
+    "count(*) AS n_events FROM obs GROUP BY enterpriseid, day")
+
+WEEKLY_ACTIVITY_HEATMAP_SQL = (
+    f"WITH {OBSERVATIONS_CTE} SELECT enterpriseid, CAST(isodow(ts) AS INTEGER) AS weekday, "
+    "CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_events, count(DISTINCT userid) AS n_users "
+    "FROM obs GROUP BY ALL")
+
+USER_TIME_OF_DAY_PROFILE_SQL = (
+    f"WITH {OBSERVATIONS_CTE}, c AS (SELECT enterpriseid, userid, "
+    "CAST((hour(ts) * 3600 + minute(ts) * 60 + second(ts)) // 900 AS INTEGER) AS slot_of_day, count(*) AS n "
+    "FROM obs GROUP BY ALL) SELECT enterpriseid, userid, slot_of_day, n, "
+    "n / sum(n) OVER (PARTITION BY enterpriseid, userid) AS share FROM c")
+
+TOP_ACTIVE_USERS_SQL = (
+    "WITH r AS (SELECT DISTINCT row_key, enterpriseid, userid FROM user_times "
+    "WHERE enterpriseid IS NOT NULL AND userid IS NOT NULL), "
+    "u AS (SELECT enterpriseid, userid, count(*) AS n_rows FROM r GROUP BY ALL), "
+    "t AS (SELECT *, row_number() OVER (PARTITION BY enterpriseid ORDER BY n_rows DESC, userid) AS rank, "
+    "sum(n_rows) OVER (PARTITION BY enterpriseid) AS tot FROM u) "
+    "SELECT enterpriseid, CAST(rank AS INTEGER) AS rank, userid, n_rows, n_rows / tot AS share FROM t WHERE rank <= 20")
+
+USER_SESSIONS_SQL = (
+    f"WITH {OBSERVATIONS_CTE}, s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL "
+    "OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new FROM obs "
+    "WINDOW w AS (PARTITION BY enterpriseid, userid ORDER BY ts, row_key)), "
+    "n AS (SELECT *, sum(new) OVER (PARTITION BY enterpriseid, userid ORDER BY ts, row_key "
+    "ROWS UNBOUNDED PRECEDING) AS session_no FROM s) "
+    "SELECT enterpriseid, userid, CAST(session_no AS INTEGER) AS session_no, min(ts) AS start_ts, "
+    "max(ts) AS end_ts, count(*) AS n_events FROM n GROUP BY ALL")
+
+ACTIVITY_CELLS_TO_ROWS_SQL = cells_to_rows_sql("activity_cells", ACTIVITY_FIELDS)
+
+UPSERT_ACTIVITY_ROWS_FROM_CELLS_SQL = (
+    f"WITH r AS ({ACTIVITY_CELLS_TO_ROWS_SQL}), m AS (SELECT row_key, max(version) AS version_ms "
+    "FROM activity_cells WHERE family = 'info' AND qualifier IN ('enterpriseid', 'userid', 'created_at') "
+    "GROUP BY row_key) SELECT r.*, m.version_ms FROM r JOIN m USING (row_key)")
+
+CELL_VERSION_AUDIT_SQL = (
+    "WITH c AS (SELECT row_key, family, qualifier, count(*) AS nv, arg_max(value, version) AS value "
+    "FROM activity_cells GROUP BY ALL), k AS (SELECT count(DISTINCT row_key) AS n FROM activity_cells) "
+    "SELECT family, qualifier, count(*) AS n_cells, CAST(sum(nv - 1) AS BIGINT) AS n_stale, "
+    "(SELECT n FROM k) - count(*) AS n_rows_missing, "
+    "count(*) FILTER (WHERE try(decode(value)) IS NULL) AS n_invalid_utf8 FROM c GROUP BY family, qualifier")
+
+ACTIVITY_LATENESS_SQL = (
+    "WITH c AS (SELECT row_key, max(version) AS version, arg_max(value, version) AS value FROM activity_cells "
+    "WHERE family = 'info' AND qualifier = 'created_at' GROUP BY row_key), "
+    f"p AS (SELECT row_key, version, {parse_time(decode('value'))} AS ts FROM c) "
+    "SELECT row_key, ts, make_timestamp(version * 1000) AS arrived, "
+    "CAST(floor((version - epoch_ms(ts)) / 1000) AS BIGINT) AS delay_s FROM p "
+    "WHERE ts IS NOT NULL AND version - epoch_ms(ts) > 3600000")

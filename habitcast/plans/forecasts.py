@@ -19,6 +19,7 @@ from habitcast.operators.series import (
     window_observations,
 )
 from habitcast.operators.cleaning import activity_observations
+from habitcast.plans.sql_fragments import OBSERVATIONS_CTE
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cells_to_rows
 from habitcast.sources.sinks import write_table
@@ -219,3 +220,82 @@ def forecast_backtest(spark: SparkSession, root: str, cutoff: datetime = BACKTES
     return joined.select(
         *KEY_COLS, F.size(act).alias("n_actual"), F.size("picked").alias("n_predicted"),
         F.size(F.array_intersect(F.col("picked"), act)).alias("n_hit"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) for the jobs whose answer is fixed.
+# Grid: 1,344 slots of 15 minutes from 2026-03-16 00:00 UTC to as_of 2026-03-30 00:00 UTC.
+
+_SLOTS_CTE = (
+    f"{OBSERVATIONS_CTE}, w AS (SELECT *, CAST(floor((epoch(ts) - epoch(TIMESTAMP '2026-03-16 00:00:00')) / 900) "
+    "AS BIGINT) AS slot FROM obs WHERE ts >= TIMESTAMP '2026-03-16 00:00:00' AND ts < TIMESTAMP '2026-03-30 00:00:00')")
+
+ACTIVITY_SLOT_COUNTS_SQL = (
+    f"WITH {_SLOTS_CTE} SELECT enterpriseid, userid, slot, "
+    "TIMESTAMP '2026-03-16 00:00:00' + to_minutes(slot * 15) AS slot_ts, count(*) AS n FROM w GROUP BY ALL")
+
+_DENSE_CTE = (
+    f"{_SLOTS_CTE}, k AS (SELECT DISTINCT enterpriseid, userid FROM w), "
+    "a AS (SELECT DISTINCT enterpriseid, userid, slot FROM w), "
+    "d AS (SELECT k.enterpriseid, k.userid, g.slot, CASE WHEN a.slot IS NULL THEN 0.0 ELSE 1.0 END AS value "
+    "FROM k CROSS JOIN (SELECT range AS slot FROM range(1344)) g "
+    "LEFT JOIN a ON a.enterpriseid = k.enterpriseid AND a.userid = k.userid AND a.slot = g.slot)")
+
+ALIGN_ACTIVITY_SQL = (
+    f"WITH {_DENSE_CTE} SELECT enterpriseid, userid, slot, "
+    "TIMESTAMP '2026-03-16 00:00:00' + to_minutes(slot * 15) AS slot_ts, value FROM d")
+
+ACTIVITY_SERIES_SQL = (
+    f"WITH {_DENSE_CTE} SELECT enterpriseid, userid, list(value ORDER BY slot) AS \"values\", "
+    "CAST(sum(value) AS INTEGER) AS n_active FROM d GROUP BY enterpriseid, userid")
+
+ACTIVITY_INSTANTS_SQL = (
+    f"WITH {_SLOTS_CTE}, a AS (SELECT DISTINCT slot, enterpriseid || '::' || userid AS key FROM w) "
+    "SELECT TIMESTAMP '2026-03-16 00:00:00' + to_minutes(slot * 15) AS slot_ts, "
+    "list({'key': key, 'value': 1.0::DOUBLE} ORDER BY key) AS entries, CAST(count(*) AS INTEGER) AS n_keys "
+    "FROM a GROUP BY slot")
+
+_AR1_FITS_CTE = (
+    f"{_DENSE_CTE}, l AS (SELECT enterpriseid, userid, value AS y, "
+    "lag(value) OVER (PARTITION BY enterpriseid, userid ORDER BY slot) AS x FROM d), "
+    "s AS (SELECT enterpriseid, userid, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icpt, "
+    "var_pop(x) AS vx FROM l WHERE x IS NOT NULL GROUP BY ALL), "
+    "m AS (SELECT enterpriseid, userid, avg(value) AS key_mean, "
+    "max(CASE WHEN slot = 1343 THEN value END) AS last FROM d GROUP BY ALL), "
+    "fits AS (SELECT enterpriseid, userid, CASE WHEN vx > 0 THEN icpt ELSE key_mean END AS intercept, "
+    "CASE WHEN vx > 0 THEN slope ELSE 0.0 END AS phi, key_mean, last, "
+    "CASE WHEN vx > 0 THEN 'ok' ELSE 'mean' END AS status FROM s JOIN m USING (enterpriseid, userid))")
+
+FIT_AR1_PER_USER_SQL = f"WITH {_AR1_FITS_CTE} SELECT enterpriseid, userid, intercept, phi, key_mean, status FROM fits"
+
+_AR1_FORECAST_CTE = (
+    f"RECURSIVE {_AR1_FITS_CTE}, f(enterpriseid, userid, step, forecast) AS ("
+    "SELECT enterpriseid, userid, 0, intercept + phi * last FROM fits UNION ALL "
+    "SELECT f.enterpriseid, f.userid, f.step + 1, fits.intercept + fits.phi * f.forecast FROM f "
+    "JOIN fits USING (enterpriseid, userid) WHERE f.step < 199)")
+
+FORECAST_AR1_SQL = (
+    f"WITH {_AR1_FORECAST_CTE} SELECT f.enterpriseid, f.userid, CAST(step AS INTEGER) AS step, forecast, "
+    "fits.key_mean FROM f JOIN fits USING (enterpriseid, userid)")
+
+ACTIVE_FORECAST_TIMES_SQL = (
+    f"WITH {_AR1_FORECAST_CTE} SELECT enterpriseid, userid, CAST(step AS INTEGER) AS step, "
+    "TIMESTAMP '2026-03-30 00:00:00' + to_minutes(step * 15) AS time, forecast FROM f "
+    "WHERE NOT isnan(forecast) AND forecast > 0.025")
+
+_NEXT_TIMES_CTE = (
+    f"{_AR1_FORECAST_CTE}, t AS (SELECT enterpriseid, userid, string_agg(strftime(TIMESTAMP '2026-03-30 00:00:00' "
+    "+ to_minutes(step * 15), '%Y-%m-%dT%H:%M:%S.000Z'), ',' ORDER BY step) AS times FROM f "
+    "WHERE NOT isnan(forecast) AND forecast > 0.025 GROUP BY ALL), "
+    "n AS (SELECT fits.enterpriseid, fits.userid, coalesce(t.times, '') AS next_times FROM fits "
+    "LEFT JOIN t USING (enterpriseid, userid))")
+
+NEXT_ACTIVE_TIMES_SQL = f"WITH {_NEXT_TIMES_CTE} SELECT enterpriseid, userid, next_times, 1.0::DOUBLE AS score FROM n"
+
+_CONTENT_KEY_SQL = (
+    "'P1-' || regexp_replace(md5(length(enterpriseid) || ':' || enterpriseid || '|' || length(userid) || ':' "
+    "|| userid), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '\\1-\\2-\\3-\\4-\\5')")
+
+FORECAST_ACTIVITY_TIMES_AR1_SQL = (
+    f"WITH {_NEXT_TIMES_CTE} SELECT {_CONTENT_KEY_SQL} AS row_key, enterpriseid, userid, next_times, "
+    "1.0::DOUBLE AS score FROM n")

@@ -26,3 +26,8 @@ def probe_table(spark: SparkSession, source: str, schema=ENTERPRISE_SCHEMA) -> D
 def probe_enterprises(spark: SparkSession, root: str) -> DataFrame:
     """Probe the tenant directory ``enterprises`` kept under ``root``."""
     return probe_table(spark, table_path(root, "enterprises"))
+
+
+# Reference SQL (DuckDB): count and the row with the smallest id.
+PROBE_ENTERPRISES_SQL = (
+    "SELECT count(*) AS n_rows, arg_min(id, id) AS id, arg_min(name, id) AS name FROM enterprises")

@@ -15,6 +15,7 @@ from habitcast.operators import als
 from habitcast.operators.aggregates import global_rank
 from habitcast.operators.cleaning import distinct_rows
 from habitcast.operators.ratings import product_ratings
+from habitcast.plans.sql_fragments import VIEWS_CTE, cells_to_rows_sql
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cells_to_rows, latest_cells, rows_to_cells
 from habitcast.sources.sinks import report, write_table
@@ -293,3 +294,36 @@ def evaluate_product_holdout(spark: SparkSession, root: str, k: int = 10) -> Dat
         (model_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("hit_rate"),
         (base_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("baseline_hit_rate"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) for the jobs whose answer is fixed
+
+_PRODUCT_ROWS = ("p AS (SELECT DISTINCT row_key, userid, productid FROM product_page_views "
+                 "WHERE productid IS NOT NULL)")
+
+PRODUCT_VIEW_COUNTS_SQL = (
+    f"WITH {_PRODUCT_ROWS} SELECT productid, count(*) AS n_views, count(DISTINCT userid) AS n_viewers "
+    "FROM p GROUP BY productid")
+
+TOP_PRODUCTS_SQL = (
+    f"WITH {_PRODUCT_ROWS}, c AS (SELECT productid, count(*) AS n_views FROM p GROUP BY productid) "
+    "SELECT CAST(row_number() OVER (ORDER BY n_views DESC, productid) AS INTEGER) AS rank, productid, n_views "
+    "FROM c QUALIFY rank <= 100")
+
+PAIR_VIEW_MULTIPLICITY_SQL = (
+    f"WITH {VIEWS_CTE} SELECT userid, productid, count(*) AS k FROM v GROUP BY userid, productid")
+
+PRODUCT_RATINGS_SQL = f'WITH {VIEWS_CTE} SELECT userid AS "user", productid AS item, 1.0::DOUBLE AS rating FROM v'
+
+LATEST_VIEW_CELLS_SQL = (
+    "SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value "
+    "FROM view_cells GROUP BY row_key, family, qualifier")
+
+VIEW_CELLS_TO_ROWS_SQL = cells_to_rows_sql("view_cells", ["userid", "productid"])
+
+VIEWS_TO_CELLS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM product_page_views) "
+    "SELECT row_key, 'info' AS family, 'userid' AS qualifier, 1::BIGINT AS version, encode(userid) AS value "
+    "FROM d WHERE userid IS NOT NULL UNION ALL "
+    "SELECT row_key, 'info', 'productid', 1::BIGINT, encode(productid) FROM d WHERE productid IS NOT NULL")

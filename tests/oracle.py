@@ -1,0 +1,50 @@
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+TABLES = ["enterprises", "user_times", "product_page_views", "view_cells", "activity_cells"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def _norm(v, places: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, places) + 0.0
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), repr(x)) for x in row)
+
+
+def compare(spark_rows, duck_rows, places: int = 6):
+    """Return a list of differences (empty when equal as multisets after rounding)."""
+    a = sorted((tuple(_norm(v, places) for v in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(_norm(v, places) for v in r) for r in duck_rows), key=_key)
+    if len(a) != len(b):
+        return [f"row counts differ: spark {len(a)} vs duckdb {len(b)}"]
+    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    return diffs[:5]
