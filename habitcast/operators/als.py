@@ -13,8 +13,9 @@ item vectors fixed and the reverse. Both half-steps are plain DataFrame work:
    right-hand side with an ordinary ``groupBy`` (partial sums before any shuffle, so hot users
    and items never gather in one task), and solves the small ``rank x rank`` systems in batches
    with NumPy inside ``mapInPandas``;
-4. new factors are written to the checkpoint folder, which keeps each iteration's lineage short
-   and lets a lost executor be replaced without recomputing earlier iterations.
+4. new factors are written to the shared checkpoint folder after every update (by default),
+   which keeps each iteration's plan and lineage short (caching alone lets the plan grow with
+   every iteration) and lets a lost executor be replaced without recomputing earlier updates.
 
 Explicit feedback minimises ``sum (r - x.y)^2 + reg * (n_u |x_u|^2 + n_i |y_i|^2)`` over every
 rating (weighted-lambda regularisation). Implicit feedback follows Hu, Koren and Volinsky
@@ -190,8 +191,9 @@ def _gram(factors: DataFrame, rank: int) -> np.ndarray:
     return g
 
 
-def _half_step(stage: Stage, pairs: DataFrame, src: str, dst: str, dst_factors: DataFrame, rank: int,
+def _half_step(pairs: DataFrame, src: str, dst: str, dst_factors: DataFrame, rank: int,
                reg: float, implicit: bool, broadcast_dst: bool) -> DataFrame:
+    """Solve every ``src`` vector with the ``dst`` vectors fixed (lazy)."""
     gram_base = _gram(dst_factors, rank) if implicit else None
     other = F.broadcast(dst_factors) if broadcast_dst else dst_factors
     joined = pairs.select(src, dst, "wg", "wb", "wr").join(other, dst, "inner")
@@ -200,14 +202,48 @@ def _half_step(stage: Stage, pairs: DataFrame, src: str, dst: str, dst_factors:
     aggs += [F.sum(F.col("wb") * f[j]).alias(f"b{j}") for j in range(rank)]
     aggs.append(F.sum("wr").alias("wr"))
     sums = joined.groupBy(src).agg(*aggs)
-    solved = sums.mapInPandas(_solver(src, rank, reg, gram_base), _factor_schema(src, rank))
-    return stage.put(solved, f"factors_{src}")
+    return sums.mapInPandas(_solver(src, rank, reg, gram_base), _factor_schema(src, rank))
+
+
+class _FactorKeeper:
+    """Holds the latest factors of one side: cached, and written out every ``every`` updates.
+
+    Caching keeps an update to one job; the periodic write to the shared checkpoint folder cuts
+    the lineage, so a lost executor recomputes at most ``every`` updates.
+    """
+
+    def __init__(self, stage: Stage, label: str, every: int):
+        self.stage, self.label, self.every = stage, label, every
+        self.updates = 0
+        self.current: DataFrame | None = None
+        self._written: DataFrame | None = None
+
+    def set(self, df: DataFrame) -> DataFrame:
+        self.updates += 1
+        old = self.current
+        if self.updates % self.every == 0:
+            new = self.stage.put(df, self.label)
+            if self._written is not None:
+                self.stage.drop(self._written)
+            self._written = new
+        else:
+            new = df.persist()
+            new.count()
+        if old is not None and old.is_cached:
+            old.unpersist()
+        self.current = new
+        return new
+
+    def release(self) -> None:
+        if self.current is not None and self.current.is_cached:
+            self.current.unpersist()
 
 
 def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",
             rank: int = 10, max_iter: int = 10, reg: float = 0.01, implicit: bool = False,
             alpha: float = 1.0, seed: int = 42, num_partitions: int | None = None,
-            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[FactorModel, DataFrame]:
+            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+            checkpoint_every: int = 1) -> tuple[FactorModel, DataFrame]:
     """Train a factorisation on ``(user, item, rating)`` rows.
 
     Returns the model and the coded pair table ``(user, item, u, i, n, s, s2, wg, wb, wr)``
@@ -227,24 +263,20 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     by_user = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "u").persist()
     by_item = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "i").persist()
 
-    item_f = _init_factors(items, "i", rank, seed)
+    users_keep = _FactorKeeper(stage, "user_factors", checkpoint_every)
+    items_keep = _FactorKeeper(stage, "item_factors", checkpoint_every)
+    item_f = items_keep.set(_init_factors(items, "i", rank, seed))
     user_f = None
-    for step in range(max_iter):
-        new_user_f = _half_step(stage, by_user, "u", "i", item_f, rank, reg, implicit, n_items <= max_broadcast_rows)
-        if step:
-            stage.drop(item_f)
-        if user_f is not None:
-            stage.drop(user_f)
-        user_f = new_user_f
-        item_f = _half_step(stage, by_item, "i", "u", user_f, rank, reg, implicit, n_users <= max_broadcast_rows)
-    by_user.unpersist()
-    by_item.unpersist()
-
+    for _ in range(max_iter):
+        user_f = users_keep.set(_half_step(by_user, "u", "i", item_f, rank, reg, implicit, n_items <= max_broadcast_rows))
+        item_f = items_keep.set(_half_step(by_item, "i", "u", user_f, rank, reg, implicit, n_users <= max_broadcast_rows))
     fc = factor_cols(rank)
     user_vectors = stage.put(users.join(user_f, "u").select(F.col("user").alias("id"), F.col("u").alias("code"), *fc), "user_vectors")
     item_vectors = stage.put(items.join(item_f, "i").select(F.col("item").alias("id"), F.col("i").alias("code"), *fc), "item_vectors")
-    stage.drop(user_f)
-    stage.drop(item_f)
+    users_keep.release()
+    items_keep.release()
+    by_user.unpersist()
+    by_item.unpersist()
     model = FactorModel(rank, implicit, user_vectors, item_vectors,
                         {"max_iter": max_iter, "reg": reg, "alpha": alpha, "seed": seed})
     return model, coded
