@@ -243,7 +243,7 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
             rank: int = 10, max_iter: int = 10, reg: float = 0.01, implicit: bool = False,
             alpha: float = 1.0, seed: int = 42, num_partitions: int | None = None,
             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-            checkpoint_every: int = 1) -> tuple[FactorModel, DataFrame]:
+            checkpoint_every: int = 1, pairs_per_partition: int = 250_000) -> tuple[FactorModel, DataFrame]:
     """Train a factorisation on ``(user, item, rating)`` rows.
 
     Returns the model and the coded pair table ``(user, item, u, i, n, s, s2, wg, wb, wr)``
@@ -253,13 +253,16 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     """
     spark = ratings.sparkSession
     ship_library(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stage = Stage(spark, "als")
     pairs = stage.put(aggregate_pairs(ratings, user, item, rating, implicit, alpha), "pairs")
     users = stage.put(encode_ids(pairs, "user", "u"), "users")
     items = stage.put(encode_ids(pairs, "item", "i"), "items")
     n_users, n_items = users.count(), items.count()
     coded = stage.put(pairs.join(users, "user").join(items, "item"), "coded")
+    # partitions sized by pairs: a half-step is a few flops per pair, so tiny inputs get few
+    # tasks and large ones up to the session's shuffle parallelism
+    parts = num_partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                         -(-coded.count() // pairs_per_partition)))
     by_user = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "u").persist()
     by_item = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "i").persist()
 

@@ -18,8 +18,16 @@ VALID_TO = "2026-12-31 23:59:59"
 
 
 def distinct_rows(df: DataFrame, key: str = "row_key") -> DataFrame:
-    """One row per stored key: re-delivered copies removed (one shuffle by key)."""
-    return df.dropDuplicates([key])
+    """One row per stored key: re-delivered copies removed.
+
+    Copies of a key are identical in every column, so removing duplicate rows is removing
+    duplicate keys; ``distinct`` plans as a hash aggregation with no aggregate buffers, where
+    keeping the first row per key would plan as a sort-based aggregation over string buffers.
+    ``key`` must be one of the columns.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of the rows to de-duplicate")
+    return df.distinct()
 
 
 def activity_observations(user_times: DataFrame) -> DataFrame:

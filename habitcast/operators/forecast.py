@@ -111,7 +111,9 @@ def fit_forecast_arima(active: DataFrame, size: int, order: tuple[int, int, int]
                             path.tolist(), float(np.mean(x)) if len(x) else 0.0))
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    spread = active.select(*KEY_COLS, "slots").repartition(parts, *KEY_COLS)
+    # a hash expression, not the key columns: the input is already partitioned by the keys, so
+    # a repartition by them would be dropped and the (few, small) partitions coalesced into one
+    spread = active.select(*KEY_COLS, "slots").repartition(parts, F.xxhash64(*KEY_COLS))
     return spread.mapInPandas(run, schema)
 
 

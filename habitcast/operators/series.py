@@ -103,11 +103,16 @@ def pack_series(active: DataFrame, grid: Grid) -> DataFrame:
     return active.select(*KEY_COLS, values.alias("values"), F.size("slots").alias("n_active"))
 
 
-def unpack_series(series: DataFrame, grid: Grid) -> DataFrame:
-    """Dense long form ``(enterpriseid, userid, slot, slot_ts, value)`` of packed series."""
-    exploded = series.select(*KEY_COLS, F.posexplode("values").alias("slot", "value"))
-    return exploded.select(*KEY_COLS, F.col("slot").cast("long").alias("slot"),
-                           grid.slot_time(F.col("slot")).alias("slot_ts"), "value")
+def dense_rows(active: DataFrame, grid: Grid) -> DataFrame:
+    """Dense long form ``(enterpriseid, userid, slot, slot_ts, value)`` from sorted active slots.
+
+    Every key's row is exploded over the grid and each slot tested against the key's own small
+    slot array: generated code, no join and no shuffle.
+    """
+    exploded = active.select(*KEY_COLS, "slots", F.explode(F.sequence(F.lit(0), F.lit(grid.size - 1))).alias("_s"))
+    slot = F.col("_s").cast("long")
+    return exploded.select(*KEY_COLS, slot.alias("slot"), grid.slot_time(slot).alias("slot_ts"),
+                           F.when(F.array_contains(F.col("slots"), slot), 1.0).otherwise(0.0).alias("value"))
 
 
 def to_instants(counts: DataFrame, grid: Grid) -> DataFrame:

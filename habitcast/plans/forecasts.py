@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from habitcast.functions.keys import content_row_key, random_row_key
 from habitcast.operators import forecast as fc
 from habitcast.operators.series import (
-    KEY_COLS, Grid, active_slots, pack_series, slot_counts, time_grid, to_instants, unpack_series, utc,
+    KEY_COLS, Grid, active_slots, pack_series, slot_counts, time_grid, to_instants, dense_rows, utc,
     window_observations,
 )
 from habitcast.operators.cleaning import activity_observations
@@ -69,7 +69,7 @@ def activity_series(spark: SparkSession, root: str) -> DataFrame:
 def align_activity(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0/1 rows, every slot of every active tenant user (gaps filled with 0.0)."""
     grid = default_grid()
-    return unpack_series(_series(spark, root, grid), grid)
+    return dense_rows(_active(spark, root, grid), grid)
 
 
 def activity_instants(spark: SparkSession, root: str) -> DataFrame:
@@ -299,3 +299,19 @@ _CONTENT_KEY_SQL = (
 FORECAST_ACTIVITY_TIMES_AR1_SQL = (
     f"WITH {_NEXT_TIMES_CTE} SELECT {_CONTENT_KEY_SQL} AS row_key, enterpriseid, userid, next_times, "
     "1.0::DOUBLE AS score FROM n")
+
+
+def forecast_backtest_summary(spark: SparkSession, root: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Per tenant: how well the picked forecast slots matched the activity after the cutoff.
+
+    ``precision`` is the share of picked slots that were active, ``recall`` the share of active
+    slots that were picked (null when there is nothing to divide by), over all the tenant's users.
+    """
+    per_user = forecast_backtest(spark, root, cutoff)
+    sums = per_user.groupBy("enterpriseid").agg(
+        F.count("*").alias("n_users"), F.sum("n_actual").cast("long").alias("n_actual"),
+        F.sum("n_predicted").cast("long").alias("n_predicted"), F.sum("n_hit").cast("long").alias("n_hit"))
+    return sums.select(
+        "*",
+        F.when(F.col("n_predicted") > 0, F.col("n_hit") / F.col("n_predicted")).alias("precision"),
+        F.when(F.col("n_actual") > 0, F.col("n_hit") / F.col("n_actual")).alias("recall"))

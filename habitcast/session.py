@@ -32,6 +32,11 @@ def build_session(master: str | None = None, app_name: str = "habitcast", **conf
         "spark.executorEnv.OMP_NUM_THREADS": "1",
         "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
         "spark.executorEnv.MKL_NUM_THREADS": "1",
+        # a packed series or a Gram row is kilobytes; smaller Arrow batches bound worker memory
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+        # streaming de-duplication keeps every seen row key: keep that state off the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 
@@ -36,15 +37,17 @@ def _norm(v, places: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), repr(x)) for x in row)
-
-
 def compare(spark_rows, duck_rows, places: int = 6):
-    """Return a list of differences (empty when equal as multisets after rounding)."""
-    a = sorted((tuple(_norm(v, places) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(v, places) for v in r) for r in duck_rows), key=_key)
-    if len(a) != len(b):
-        return [f"row counts differ: spark {len(a)} vs duckdb {len(b)}"]
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
-    return diffs[:5]
+    """Return a few differences (empty when equal as multisets after rounding).
+
+    Rows are normalised (doubles rounded, arrays and structs as tuples) and counted, so the
+    comparison is linear in the number of rows.
+    """
+    a = Counter(tuple(_norm(v, places) for v in r) for r in spark_rows)
+    b = Counter(tuple(_norm(v, places) for v in r) for r in duck_rows)
+    if a == b:
+        return []
+    only_spark = list((a - b).items())[:3]
+    only_duck = list((b - a).items())[:3]
+    return [f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows",
+            f"only in spark: {only_spark}", f"only in duckdb: {only_duck}"]

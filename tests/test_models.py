@@ -112,3 +112,14 @@ def test_arima_trend_habit_and_degenerate_series():
     for series in (np.ones(50), np.ones(5)):
         path, status = forecast_arima(series, fit_arima(series, 100, 0, 1), 0, 3)
         assert status in ("constant", "too_short") and np.allclose(path, 1.0)
+
+
+def test_literal_error_join_matches_the_pair_sums(spark):
+    from habitcast.operators.evaluate import join_predictions, mean_squared_error
+
+    ratings = spark.createDataFrame([("u1", "p1", 1.0), ("u1", "p1", 1.0), ("u2", "p1", 1.0)],
+                                    "user string, item string, rating double")
+    predictions = spark.createDataFrame([("u1", "p1", 0.5), ("u1", "p1", 0.5), ("u2", "p1", 1.0)],
+                                        "user string, item string, score double")
+    row = mean_squared_error(join_predictions(ratings, predictions)).first()
+    assert (row.n, round(row.mse, 12)) == (5, 0.2)
