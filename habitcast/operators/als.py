@@ -12,7 +12,7 @@ item vectors fixed and the reverse. Both half-steps are plain DataFrame work:
    count is below a checked bound, a shuffle join otherwise), sums each user's Gram matrix and
    right-hand side with an ordinary ``groupBy`` (partial sums before any shuffle, so hot users
    and items never gather in one task), and solves the small ``rank x rank`` systems in batches
-   with NumPy inside ``mapInPandas``;
+   with NumPy inside ``mapInArrow``;
 4. new factors are written to the shared checkpoint folder after every update (by default),
    which keeps each iteration's plan and lineage short (caching alone lets the plan grow with
    every iteration) and lets a lost executor be replaced without recomputing earlier updates.
@@ -54,33 +54,39 @@ def _factor_schema(code: str, rank: int) -> StructType:
 
 
 def _solver(code: str, rank: int, reg: float, gram_base: np.ndarray | None):
-    """Batch solver for mapInPandas: rows of Gram sums, right-hand sides and weights."""
+    """Batch solver for mapInArrow: rows of Gram sums, right-hand sides and weights.
+
+    Arrow columns are read straight into NumPy (no pandas frames), the systems of a batch are
+    solved together, and the factors go back as Arrow columns.
+    """
     iu = np.triu_indices(rank)
     gram_cols = [f"g{a}_{b}" for a, b in _upper_pairs(rank)]
     rhs_cols = [f"b{j}" for j in range(rank)]
-    out_cols = factor_cols(rank)
+    out_cols = [code, *factor_cols(rank)]
 
     def solve(batches):
-        for pdf in batches:
-            n = len(pdf)
+        import pyarrow as pa
+
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
+            col = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+            g = np.column_stack([col[c].to_numpy(zero_copy_only=False) for c in gram_cols]).astype(np.float64)
             a = np.zeros((n, rank, rank))
-            g = pdf[gram_cols].to_numpy(dtype=np.float64)
             a[:, iu[0], iu[1]] = g
             a[:, iu[1], iu[0]] = g
             if gram_base is not None:
                 a += gram_base
             diag = np.arange(rank)
-            a[:, diag, diag] += reg * pdf["wr"].to_numpy(dtype=np.float64)[:, None]
-            b = pdf[rhs_cols].to_numpy(dtype=np.float64)
+            a[:, diag, diag] += reg * col["wr"].to_numpy(zero_copy_only=False)[:, None]
+            b = np.column_stack([col[c].to_numpy(zero_copy_only=False) for c in rhs_cols]).astype(np.float64)
             try:
                 x = np.linalg.solve(a, b[..., None])[..., 0]
             except np.linalg.LinAlgError:
                 x = np.stack([np.linalg.lstsq(a[k], b[k], rcond=None)[0] for k in range(n)])
-            out = pd.DataFrame(x, columns=out_cols)
-            out.insert(0, code, pdf[code].to_numpy(dtype=np.int32))
-            yield out
+            arrays = [col[code].cast(pa.int32())] + [pa.array(x[:, j]) for j in range(rank)]
+            yield pa.RecordBatch.from_arrays(arrays, names=out_cols)
 
     return solve
 
@@ -202,7 +208,7 @@ def _half_step(pairs: DataFrame, src: str, dst: str, dst_factors: DataFrame, ran
     aggs += [F.sum(F.col("wb") * f[j]).alias(f"b{j}") for j in range(rank)]
     aggs.append(F.sum("wr").alias("wr"))
     sums = joined.groupBy(src).agg(*aggs)
-    return sums.mapInPandas(_solver(src, rank, reg, gram_base), _factor_schema(src, rank))
+    return sums.mapInArrow(_solver(src, rank, reg, gram_base), _factor_schema(src, rank))
 
 
 class _FactorKeeper:

@@ -123,3 +123,19 @@ def test_literal_error_join_matches_the_pair_sums(spark):
                                         "user string, item string, score double")
     row = mean_squared_error(join_predictions(ratings, predictions)).first()
     assert (row.n, round(row.mse, 12)) == (5, 0.2)
+
+
+def test_top_k_equals_brute_force_over_factors(spark):
+    rows, _ = _planted(rank=2, users=12, items=9, seed=5)
+    kept = [(u, i, abs(r)) for u, i, r in rows if (int(u[1:]) + int(i[1:])) % 3 != 0]
+    ratings = spark.createDataFrame(kept, "user string, item string, rating double")
+    model, coded = als.fit_als(ratings, rank=3, max_iter=4, implicit=True)
+    top = {(r.user, r.rank): (r.item, r.score) for r in als.recommend_unseen(model, coded, k=4).collect()}
+    uf = {r.id: np.array(r.features, dtype=float) for r in model.factors("user").collect()}
+    itf = {r.id: np.array(r.features, dtype=float) for r in model.factors("item").collect()}
+    seen = {(u, i) for u, i, _ in kept}
+    for u, vec in uf.items():
+        cands = sorted(((-(vec @ itf[i]), i) for i in itf if (u, i) not in seen))[:4]
+        for rank, (neg, item) in enumerate(cands, start=1):
+            got_item, got_score = top[(u, rank)]
+            assert abs(got_score + neg) < 1e-4

@@ -103,3 +103,28 @@ def test_upsert_is_independent_of_batch_split_and_repeats(spark, tmp_folder):
     cells = spark.read.parquet(root("sf0.001") + "/activity_cells.parquet")
     again = activity.upsert_activity_cells(spark, tmp_folder + "/b", cells.limit(50), batch_id=99)
     _same(again, one)
+
+
+def test_windowed_stream_drops_rows_later_than_the_watermark(spark, tmp_folder):
+    import pyarrow as pa
+
+    src = os.path.join(tmp_folder, "in")
+    os.makedirs(src)
+
+    def write(name, rows):
+        # made-up activity rows: (row_key, tenant, user, local time text)
+        t = pa.table({k: [r[i] for r in rows] for i, k in enumerate(["row_key", "enterpriseid", "userid", "created_at"])})
+        pq.write_table(t, os.path.join(src, name))
+
+    write("a.parquet", [("k1", "e1", "u1", "Mon Mar 02 10:05:00 +0000 2026"),
+                        ("k2", "e1", "u2", "Mon Mar 02 10:40:00 +0000 2026")])
+    write("b.parquet", [("k3", "e1", "u1", "Mon Mar 02 12:30:00 +0000 2026")])
+    write("c.parquet", [("k6", "e1", "u2", "Mon Mar 02 13:45:00 +0000 2026")])
+    # arrives after the 10:00 window has been emitted: beyond the watermark, and a repeat of k1
+    write("d.parquet", [("k4", "e1", "u3", "Mon Mar 02 10:15:00 +0000 2026"),
+                        ("k1", "e1", "u1", "Mon Mar 02 10:05:00 +0000 2026")])
+    write("e.parquet", [("k5", "e1", "u1", "Mon Mar 02 14:30:00 +0000 2026")])
+    out = jobs.run_windowed_active_users(spark, src, tmp_folder + "/job", max_files_per_trigger=1).collect()
+    got = {(r.window_start.hour, r.n_events, r.n_users) for r in out}
+    assert (10, 2, 2) in got and (12, 1, 1) in got
+    assert all(h not in (13, 14) for h, _, _ in got)  # windows still open at the end

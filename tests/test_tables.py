@@ -24,7 +24,7 @@ def test_probe_creates_missing_table_and_is_repeatable(spark, tmp_folder):
     first = probe_table(spark, path).collect()
     assert [tuple(r) for r in first] == [(0, None, None)]
     # made-up tenants; the smallest id in byte order wins, name kept as stored
-    spark.createDataFrame([("b", " Shop "), ("A", None), ("a", "x")], "x string, y string").write.mode("append").parquet(path)
+    spark.createDataFrame([("b", " Shop "), ("A", None), ("a", "x")], "id string, name string").write.mode("append").parquet(path)
     assert [tuple(r) for r in probe_table(spark, path).collect()] == [(3, "A", None)]
     assert [tuple(r) for r in probe_table(spark, path).collect()] == [(3, "A", None)]
 
