@@ -44,8 +44,16 @@ def activity_observations(user_times: DataFrame) -> DataFrame:
     return distinct_rows(parsed)
 
 
-def load_observations(user_times: DataFrame) -> DataFrame:
-    """Time-series observations ``(timestamp, key, activity = 1.0)`` over the whole log."""
+def load_observations(user_times: DataFrame, strict: bool = False) -> DataFrame:
+    """Time-series observations ``(timestamp, key, activity = 1.0)`` over the whole log.
+
+    With ``strict=True`` a row without a parseable time or a valid tenant user key stops the
+    job instead of being dropped.
+    """
+    if strict:
+        complete = tenant_key("enterpriseid", "userid").isNotNull() & parse_activity_time("created_at").isNotNull()
+        if not user_times.where(~complete).limit(1).isEmpty():
+            raise ValueError("incomplete activity rows found and strict=True")
     return activity_observations(user_times).select(
         "timestamp", "key", F.lit(1.0).alias("activity")
     )

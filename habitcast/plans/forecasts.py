@@ -174,14 +174,16 @@ def forecast_rows(active: DataFrame, grid: Grid, as_of: datetime = AS_OF, order=
         F.lit(1.0).alias("score"))
 
 
-def forecast_activity_times(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE) -> DataFrame:
+def forecast_activity_times(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE,
+                            as_of: datetime = AS_OF, order=ORDER, horizon: int = HORIZON) -> DataFrame:
     """The forecast job: ARIMA(100, 0, 1) per user, threshold min(0.5, 2 x mean); overwrite.
 
-    The result is staged once (fixing its random row keys) and the table is replaced in one
-    commit, so a rerun after a stop leaves exactly one row per user.
+    ``as_of`` ends the two-week grid and is the time of forecast step 0. The result is staged
+    once (fixing its random row keys) and the table is replaced in one commit, so a rerun after
+    a stop leaves exactly one row per user.
     """
-    grid = default_grid()
-    rows = forecast_rows(_active(spark, _guard(spark, root), grid), grid)
+    grid = default_grid(as_of)
+    rows = forecast_rows(_active(spark, _guard(spark, root), grid), grid, as_of, order, horizon)
     result = Stage(spark, "forecast_activity_times").put(rows, "rows")
     if sink:
         write_table(result, sink, "overwrite")

@@ -47,3 +47,19 @@ def test_change_log_replays_are_idempotent(spark, tmp_folder):
     log.write_batch(spark.createDataFrame([("a", "2")], schema), 1)
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", "2"), ("b", "1")]
     assert log.next_batch_id() == 2
+
+
+def test_strict_cleaning_stops_on_incomplete_rows(spark):
+    from habitcast.operators.cleaning import load_observations
+    from habitcast.operators.ratings import product_ratings, time_ratings
+
+    views = spark.createDataFrame([("k1", "u1", "p1"), ("k2", None, "p1")], "row_key string, userid string, productid string")
+    assert product_ratings(views).count() == 1
+    with pytest.raises(ValueError):
+        product_ratings(views, strict=True)
+    acts = spark.createDataFrame([("k1", "e1", "u1", "Mon Mar 02 09:15:02 +0530 2026"), ("k2", "e:1", "u1", "junk")],
+                                 "row_key string, enterpriseid string, userid string, created_at string")
+    assert load_observations(acts).count() == 1 and time_ratings(acts).count() == 1
+    for build in (load_observations, time_ratings):
+        with pytest.raises(ValueError):
+            build(acts, strict=True)
