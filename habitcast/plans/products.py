@@ -169,7 +169,7 @@ def recommend_products(spark: SparkSession, root: str, sink: str | None = PRODUC
     """Score every stored view with an explicit model trained on all views; append the rows.
 
     One output row per view (a pair viewed k times appears k times with one score), each with a
-    random ``P1-<uuid>`` row key. The training error is reported as the original job did.
+    random ``P1-<uuid>`` row key. The training error and its row count go to the job log.
     """
     return _score_views(_guarded(spark, root, "product_page_views"), "recommend_products", sink, False, "append")
 

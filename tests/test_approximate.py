@@ -30,7 +30,6 @@ def test_approx_tenant_daily_active_users(spark):
 
 
 def test_approx_lateness_quantiles_rank_error(spark):
-    from habitcast.sources.cells import decode_utf8
     from habitcast.functions.times import parse_activity_time
 
     cells = spark.read.parquet(root("sf0.01") + "/activity_cells.parquet")
@@ -52,4 +51,3 @@ def test_approx_lateness_quantiles_rank_error(spark):
             lo, hi = np.searchsorted(d, v, "left"), np.searchsorted(d, v, "right")
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
-    assert decode_utf8 is not None

@@ -72,6 +72,7 @@ def test_encode_ids_is_collision_free_and_reversible(spark):
 
 
 def test_cells_to_rows_newest_version_and_family(spark):
+    # made-up cells; r3's value deliberately ends in bytes that are not UTF-8
     cells = spark.createDataFrame([
         ("r1", "info", "userid", 1, b"old"), ("r1", "info", "userid", 2, b"u1"),
         ("r1", "info", "productid", 1, b"p1"), ("r2", "info", "userid", 1, b"u2"),

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import root
 from habitcast.plans import activity, forecasts, probe, products, times
-from oracle import compare, duck
+from duckdb_compare import compare, duck
 
 CASES = {
     "product_view_counts": (products.product_view_counts, products.PRODUCT_VIEW_COUNTS_SQL),

@@ -10,7 +10,7 @@ from habitcast.operators.series import time_grid
 from habitcast.plans import activity, forecasts, products
 from habitcast.plans.forecasts import AS_OF
 from habitcast.streaming import jobs
-from oracle import compare
+from duckdb_compare import compare
 
 
 def _split(table: str, folder: str, parts: int = 4, redeliver: bool = True) -> list[str]:
