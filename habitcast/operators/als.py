@@ -286,6 +286,9 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     items_keep.release()
     by_user.unpersist()
     by_item.unpersist()
+    # the coded pairs and the vectors were written on their own; these inputs are unreferenced
+    for done in (pairs, users, items):
+        stage.drop(done)
     model = FactorModel(rank, implicit, user_vectors, item_vectors,
                         {"max_iter": max_iter, "reg": reg, "alpha": alpha, "seed": seed})
     return model, coded

@@ -289,10 +289,11 @@ def evaluate_product_holdout(spark: SparkSession, root: str, k: int = 10) -> Dat
     base_hits = base_top.join(test_pairs, ["user", "item"], "left_semi").select("user").distinct()
 
     n_users = test_users.agg(F.count("*").alias("n_users"))
+    some = F.col("n_users") > 0
     return n_users.select(
         F.col("n_users").cast("long"),
-        (model_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("hit_rate"),
-        (base_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("baseline_hit_rate"),
+        F.when(some, model_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("hit_rate"),
+        F.when(some, base_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("baseline_hit_rate"),
     )
 
 

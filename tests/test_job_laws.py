@@ -21,7 +21,7 @@ def test_implicit_scores_favour_viewed_pairs(spark):
     assert mean(viewed) > mean(unviewed)
     out = products.recommend_products_implicit(spark, root("sf0.001"), sink=None)
     assert out.count() == viewed.count()
-    assert out.agg(F.sum("view_count")).first()[0] == coded.agg(F.sum("n")).first()[0]
+    assert out.agg(F.sum("view_count")).first()[0] == coded.agg(F.sum("s")).first()[0]
 
 
 def test_time_suggestions_stay_inside_the_tenant(spark):
