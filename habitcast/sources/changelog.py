@@ -5,6 +5,10 @@ batch replaces only that batch's folder, so writing the same batch again (a micr
 after a restart, a rerun of a load) changes nothing. Reading resolves each key to its newest
 row, by a version column or by batch order. A write costs the size of the batch, never the size
 of the table.
+
+:meth:`ChangeLog.compact` writes the resolved rows as a base snapshot under ``_base/`` (a folder
+Spark's file listing skips); later reads start from the newest base and only the batches after
+it, selected by partition pruning, so reads stop growing with the number of batches.
 """
 
 from __future__ import annotations
@@ -30,18 +34,45 @@ class ChangeLog:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _base_id(self) -> int | None:
+        base = join_path(self.path, "_base")
+        if not path_exists(self.spark, base):
+            return None
+        ids = [int(p.rsplit("=", 1)[1]) for p in _list_dirs(self.spark, base) if "base_id=" in p]
+        return max(ids) if ids else None
+
     def read_all(self) -> DataFrame | None:
-        """Every logged row with its ``batch_id``; None while nothing was written."""
+        """Every current row with its ``batch_id``; None while nothing was written.
+
+        With a base snapshot, that is the base (tagged with its batch id) and the batches after it.
+        """
+        if not self.exists():
+            return None
+        base_id = self._base_id()
+        batches = self.spark.read.option("basePath", self.path).parquet(self.path)
+        if base_id is None:
+            return batches
+        base = self.spark.read.parquet(join_path(self.path, f"_base/base_id={base_id}")).withColumn(
+            BATCH_COL, F.lit(base_id))
+        return base.unionByName(batches.where(F.col(BATCH_COL) > base_id))
+
+    def last_batch_id(self) -> int | None:
+        """The greatest batch id written, from the folder listing (no data is read)."""
         if not self.exists():
             return None
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
+        ids = [int(p.rsplit("=", 1)[1]) for p in _list_dirs(self.spark, self.path) if p.startswith(f"{BATCH_COL}=")]
+        return max(ids) if ids else None
 
     def next_batch_id(self) -> int:
-        log = self.read_all()
-        if log is None:
+        last = self.last_batch_id()
+        return 0 if last is None else last + 1
+
+    def batches_since_base(self) -> int:
+        last = self.last_batch_id()
+        if last is None:
             return 0
-        last = log.agg(F.max(BATCH_COL)).first()[0]
-        return 0 if last is None else int(last) + 1
+        base = self._base_id()
+        return last + 1 if base is None else last - base
 
     def latest(self, keys: Sequence[str], order: Sequence[str] = (BATCH_COL,)) -> DataFrame | None:
         """One row per key: the row with the greatest ``order`` (batch order by default).
@@ -54,3 +85,18 @@ class ChangeLog:
             return None
         w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
         return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COL)
+
+    def compact(self, keys: Sequence[str], order: Sequence[str] = (BATCH_COL,)) -> None:
+        """Write the resolved rows as the base snapshot of the newest batch (safe to repeat)."""
+        last = self.last_batch_id()
+        if last is None or last == self._base_id():
+            return
+        resolved = self.latest(keys, order)
+        resolved.write.mode("overwrite").parquet(join_path(self.path, f"_base/base_id={int(last)}"))
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(st.getPath().getName()) for st in fs.listStatus(hadoop_path) if st.isDirectory()]

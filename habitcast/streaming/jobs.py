@@ -65,6 +65,16 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+COMPACT_EVERY = 100  # micro-batches between base snapshots of a change log
+
+
+def _compacted(log: ChangeLog, keys, order=("batch_id",)) -> ChangeLog:
+    """Snapshot the log's resolved rows once enough batches have piled up since the last one."""
+    if log.batches_since_base() >= COMPACT_EVERY:
+        log.compact(list(keys), list(order))
+    return log
+
+
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -99,7 +109,7 @@ def run_product_view_counts(spark: SparkSession, source: str, folder: str,
               .dropDuplicates(["row_key"]).groupBy("productid").agg(F.count("*").alias("n_views")))
     log = ChangeLog(spark, folder + "/table")
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    return _or_empty(log.latest(["productid"]), spark, "productid string, n_views long")
+    return _or_empty(_compacted(log, ["productid"]).latest(["productid"]), spark, "productid string, n_views long")
 
 
 def stream_product_view_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +154,8 @@ def run_first_seen_users(spark: SparkSession, source: str, folder: str,
         F.min("timestamp").alias("first_ts"), F.count("*").alias("n_events"))
     log = ChangeLog(spark, folder + "/table")
     run_to_end(first.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    return _or_empty(log.latest(KEY_COLS), spark, "enterpriseid string, userid string, first_ts timestamp, n_events long")
+    return _or_empty(_compacted(log, KEY_COLS).latest(KEY_COLS), spark,
+                     "enterpriseid string, userid string, first_ts timestamp, n_events long")
 
 
 def stream_first_seen_users(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +236,7 @@ def run_activity_slot_counts(spark: SparkSession, source: str, folder: str, grid
               .groupBy(*KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).agg(F.count("*").alias("n")))
     log = ChangeLog(spark, folder + "/table")
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    latest = log.latest([*KEY_COLS, "slot"])
+    latest = _compacted(log, [*KEY_COLS, "slot"]).latest([*KEY_COLS, "slot"])
     if latest is None:
         return _empty(spark, "enterpriseid string, userid string, slot long, slot_ts timestamp, n long")
     return latest.select(*KEY_COLS, "slot", grid.slot_time(F.col("slot")).alias("slot_ts"), "n")
@@ -251,7 +262,7 @@ def run_latest_cells(spark: SparkSession, source: str, folder: str, max_files_pe
         log.write_batch(newest, batch_id)
 
     run_to_end(cells.writeStream.foreachBatch(write), folder + "/checkpoint")
-    latest = log.latest(list(CELL_KEY), order=["version"])
+    latest = _compacted(log, CELL_KEY, ["version"]).latest(list(CELL_KEY), order=["version"])
     if latest is None:
         return _empty(spark, "row_key string, family string, qualifier string, version long, value binary")
     return latest.select(*CELL_KEY, "version", "value")
@@ -310,7 +321,7 @@ def run_forecast_refresh(spark: SparkSession, source: str, folder: str, grid: Gr
         forecasts_log.write_batch(rows, batch_id)
 
     run_to_end(inside.writeStream.foreachBatch(write), folder + "/checkpoint")
-    return _or_empty(forecasts_log.latest(KEY_COLS), spark,
+    return _or_empty(_compacted(forecasts_log, KEY_COLS).latest(KEY_COLS), spark,
                      "row_key string, enterpriseid string, userid string, next_times string, score double")
 
 
@@ -345,7 +356,7 @@ def run_product_recommendation_refresh(spark: SparkSession, source: str, folder:
                                              "userid", "productid", "score"), batch_id)
 
     run_to_end(fresh.writeStream.foreachBatch(write), folder + "/checkpoint")
-    return _or_empty(scores_log.latest(["userid", "productid"]), spark,
+    return _or_empty(_compacted(scores_log, ["userid", "productid"]).latest(["userid", "productid"]), spark,
                      "row_key string, userid string, productid string, score double")
 
 

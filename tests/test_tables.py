@@ -63,3 +63,17 @@ def test_strict_cleaning_stops_on_incomplete_rows(spark):
     for build in (load_observations, time_ratings):
         with pytest.raises(ValueError):
             build(acts, strict=True)
+
+
+def test_change_log_compaction_keeps_the_latest_rows(spark, tmp_folder):
+    log = ChangeLog(spark, tmp_folder + "/log")
+    schema = "k string, v long"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    log.compact(["k"])
+    log.compact(["k"])
+    log.write_batch(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 2), ("b", 3), ("c", 3)]
+    assert log.next_batch_id() == 3
+    log.write_batch(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 2), ("b", 3), ("c", 3)]
