@@ -197,12 +197,20 @@ def _gram(factors: DataFrame, rank: int) -> np.ndarray:
     return g
 
 
-def _half_step(pairs: DataFrame, src: str, dst: str, dst_factors: DataFrame, rank: int,
-               reg: float, implicit: bool, broadcast_dst: bool) -> DataFrame:
-    """Solve every ``src`` vector with the ``dst`` vectors fixed (lazy)."""
+def _half_step(by_src: DataFrame, by_dst: DataFrame, src: str, dst: str, dst_factors: DataFrame, rank: int,
+               reg: float, implicit: bool, broadcast_dst: bool, parts: int) -> DataFrame:
+    """Solve every ``src`` vector with the ``dst`` vectors fixed (lazy).
+
+    Small ``dst`` factor tables are broadcast into the pairs partitioned by ``src``: the sums are
+    then complete inside each partition and nothing is shuffled. Larger ones are repartitioned
+    like the pairs partitioned by ``dst`` and joined without moving the pairs; the per-``src``
+    sums are combined map-side and only those partial sums are shuffled.
+    """
     gram_base = _gram(dst_factors, rank) if implicit else None
-    other = F.broadcast(dst_factors) if broadcast_dst else dst_factors
-    joined = pairs.select(src, dst, "wg", "wb", "wr").join(other, dst, "inner")
+    if broadcast_dst:
+        joined = by_src.select(src, dst, "wg", "wb", "wr").join(F.broadcast(dst_factors), dst, "inner")
+    else:
+        joined = by_dst.select(src, dst, "wg", "wb", "wr").join(dst_factors.repartition(parts, dst), dst, "inner")
     f = [F.col(c) for c in factor_cols(rank)]
     aggs = [F.sum(F.col("wg") * f[a] * f[b]).alias(f"g{a}_{b}") for a, b in _upper_pairs(rank)]
     aggs += [F.sum(F.col("wb") * f[j]).alias(f"b{j}") for j in range(rank)]
@@ -271,14 +279,20 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
                                          -(-coded.count() // pairs_per_partition)))
     by_user = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "u").persist()
     by_item = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "i").persist()
+    # materialised now: the planner trusts a cached table's partitioning only once it is built,
+    # and the half-steps rely on it to avoid shuffling the pairs
+    by_user.count()
+    by_item.count()
 
     users_keep = _FactorKeeper(stage, "user_factors", checkpoint_every)
     items_keep = _FactorKeeper(stage, "item_factors", checkpoint_every)
     item_f = items_keep.set(_init_factors(items, "i", rank, seed))
     user_f = None
     for _ in range(max_iter):
-        user_f = users_keep.set(_half_step(by_user, "u", "i", item_f, rank, reg, implicit, n_items <= max_broadcast_rows))
-        item_f = items_keep.set(_half_step(by_item, "i", "u", user_f, rank, reg, implicit, n_users <= max_broadcast_rows))
+        user_f = users_keep.set(_half_step(by_user, by_item, "u", "i", item_f, rank, reg, implicit,
+                                           n_items <= max_broadcast_rows, parts))
+        item_f = items_keep.set(_half_step(by_item, by_user, "i", "u", user_f, rank, reg, implicit,
+                                           n_users <= max_broadcast_rows, parts))
     fc = factor_cols(rank)
     user_vectors = stage.put(users.join(user_f, "u").select(F.col("user").alias("id"), F.col("u").alias("code"), *fc), "user_vectors")
     item_vectors = stage.put(items.join(item_f, "i").select(F.col("item").alias("id"), F.col("i").alias("code"), *fc), "item_vectors")

@@ -139,3 +139,13 @@ def test_top_k_equals_brute_force_over_factors(spark):
         for rank, (neg, item) in enumerate(cands, start=1):
             got_item, got_score = top[(u, rank)]
             assert abs(got_score + neg) < 1e-4
+
+
+def test_shuffled_factor_path_equals_broadcast_path(spark):
+    rows, _ = _planted(rank=2, users=15, items=10, seed=11)
+    ratings = spark.createDataFrame(rows, "user string, item string, rating double")
+    small, coded = als.fit_als(ratings, rank=3, max_iter=4, num_partitions=3)
+    large, _ = als.fit_als(ratings, rank=3, max_iter=4, num_partitions=3, max_broadcast_rows=0)
+    a = {(r.user, r.item): r.score for r in small.score_pairs(coded.select("user", "item")).collect()}
+    b = {(r.user, r.item): r.score for r in large.score_pairs(coded.select("user", "item")).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
