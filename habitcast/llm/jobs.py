@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitcast.llm import bpe, language, packing, sharding, toxicity, vector_search
+from habitcast.llm import bpe, language, licenses, near_duplicates, packing, passages, sharding, toxicity, vector_search
 from habitcast.sources.tables import read_input
 
 LONGEST_SEQUENCE = 2048
@@ -66,3 +66,21 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.binary_pieces(read_input(spark, root, "documents"), word_tokenizer(), LONGEST_SEQUENCE)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    kept = passages.remove_repeats(read_input(spark, root, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 percent or more."""
+    return near_duplicates.near_duplicates(read_input(spark, root, "documents"), words=3, percent=85)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document, with their places."""
+    return licenses.scan_licenses(read_input(spark, root, "documents"), licenses.notice_table(spark))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import arrow_batches, hash_position
+from habitcast.llm.common import hash_position
 from habitcast.session import ship_library
 
 UNKNOWN = "und"
 #: Hash space of the n-grams, orders of the n-grams, and characters handled at a time.
 BITS, ORDERS, STRETCH = 15, (1, 2, 3), 1 << 18
-SCORES = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int32()), ("n", pa.int64())])
 
 _LETTERS: list[np.ndarray] = []
@@ -70,7 +70,7 @@ class LanguageModel:
         for buckets in gram_buckets(text or ""):
             total += self.weights[buckets].sum(axis=0, dtype=np.float64)
             n += len(buckets)
-        if not n:
+        if not n or not self.languages:
             return UNKNOWN, 0.0
         total *= min(1.0, evidence / n)
         odds = np.exp(total - total.max())
@@ -82,14 +82,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5_000, smoothing
     """Learn from ``text`` and ``lang`` of about ``rows_per_language`` rows of each language at most.
 
     The rows are drawn by a hash of the text, so the same table gives the same model. Whole texts
-    are counted. Rows with a null text or language teach nothing. A table without any labelled row
-    is an error.
+    are counted. Rows with a null text or language teach nothing; from a table without any labelled
+    row comes a model that knows no language.
     """
     ship_library(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language to learn from")
+        return LanguageModel((), np.zeros((1 << BITS, 0), dtype=np.float32))
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, rows_per_language / n)).otherwise(share)
@@ -115,23 +115,28 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5_000, smoothing
     return LanguageModel(languages, np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of every whole text: ``(doc_id, lang_pred, score)`` with a score from 0 to 1.
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
+    """A column function: text to ``(lang_pred string, score double)``.
 
-    The model is broadcast; its size depends on the number of languages, not of documents. Texts
-    that are null, empty or without letters are ``und`` with score 0.
+    The model is broadcast; its size depends on the number of languages, not of documents.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+
+    return F.pandas_udf(predict, "lang_pred string, score double")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from arrow_batches(
-                ((doc_id, *shared.value.predict(text.as_py()))
-                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))), SCORES)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, from_arrow_schema(SCORES))
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of every whole text: ``(doc_id, lang_pred, score)`` with a score from 0 to 1.
+
+    Texts that are null, empty or without letters are ``und`` with score 0, as is every text where
+    the model knows no language.
+    """
+    found = language_of(docs.sparkSession, model)(F.col("text").cast("string"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.lang_pred", "found.score")
 
 
 def held_out(doc_id: Column) -> Column:

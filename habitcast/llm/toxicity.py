@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,7 +19,6 @@ from habitcast.session import ship_library
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters that stand for the stem of a longer word, so that unseen forms of an insult count too.
 STEM = 4
-SCORES = pa.schema([("doc_id", pa.int64()), ("severity", pa.float64()), ("grade", pa.int32()), ("toxic", pa.bool_())])
 SEEN = pa.schema([("toxic", pa.int32()), ("feature", pa.string())])
 HITS = pa.schema([("toxic", pa.int32()), ("features", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 
@@ -86,14 +86,14 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
     (by the z-score of their document shares; at least 4). Labels that only say yes or no are
     spread over grades by how often the features occur: harmless is 0, toxic is 1, and one more
     from each count in ``grade_from`` on. Rows with a null text or label teach nothing; without
-    both kinds of rows there is nothing to fit, which is an error.
+    both kinds of rows there is nothing to tell apart, and the model finds every text harmless.
     """
     ship_library(labelled.sparkSession)
     labelled = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("string")).dropna()
     sample = labelled.where(hash_position(F.col("text")) < min(1.0, most_rows / max(1, labelled.count())))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
-        raise ValueError("severity needs harmless and toxic rows to learn from")
+        return SeverityModel({}, np.zeros(0), np.full(1 + len(grade_from), np.inf))
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,6 +125,18 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
     return SeverityModel(features, *fit_cumulative_link(x, grades))
 
 
+def severity_of(spark: SparkSession, model: SeverityModel) -> Callable[[Column], Column]:
+    """A column function: text to ``(severity double, grade int, toxic boolean)``."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        over = np.array([shared.value.exceedances(t) for t in texts]).reshape(len(texts), -1)
+        return pd.DataFrame({"severity": over.sum(axis=1), "grade": (over >= 0.5).sum(axis=1), "toxic": over[:, 0] >= 0.5})
+
+    return F.pandas_udf(score, "severity double, grade int, toxic boolean")
+
+
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Expected severity of every whole text: ``(doc_id, severity, grade, toxic)``.
 
@@ -132,15 +144,5 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     with probability 1/2, and ``toxic`` tells whether that is above 0. Null and empty texts have no
     features and so get the severity of a text without any telling word.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            over = [shared.value.exceedances(text.as_py()) for text in batch.column(1)]
-            yield from arrow_batches(
-                ((doc_id, float(p.sum()), int((p >= 0.5).sum()), bool(p[0] >= 0.5))
-                 for doc_id, p in zip(batch.column(0).to_pylist(), over)), SCORES)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, from_arrow_schema(SCORES))
+    found = severity_of(docs.sparkSession, model)(F.col("text").cast("string"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")

@@ -4,30 +4,35 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 
 #: White space for Python that such tokenizers treat as ordinary characters.
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
+#: Where a comma or full stop ends a word: it is encoded apart from the word in any case.
+CLOSING_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,](?:\s|$))")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class WordEncoder:
     """Ids of whole texts, put together from a bounded cache of encoded words.
 
-    The tokenizer must drop white space and never merge across it, so that a text's ids are those
-    of its words in turn. ``encode_words`` encodes words the cache does not hold, many at a time,
-    into little-endian unsigned 32-bit ids. When ``most`` words are cached the cache starts anew.
+    The tokenizer must lower-case texts, drop white space, and never merge across white space or
+    between letters and marks, so that a text's ids are those of its words in turn.
+    ``encode_words`` encodes words the cache does not hold, many at a time, into little-endian
+    unsigned 32-bit ids. Words not used since the last ``most`` new ones are forgotten.
     """
 
     _shared: dict[tuple[str, str], WordEncoder] = {}
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], special: dict[str, int],
-                 most: int = 600_000):
+                 most: int = 400_000):
         self._encode_words = encode_words
         self._special = {k: v.to_bytes(4, "little") for k, v in special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._most = most
-        self._known: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, path: str, make: Callable[[str], Callable[[list[str]], Iterable[bytes]]]) -> WordEncoder:
@@ -45,21 +50,25 @@ class WordEncoder:
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
+        # fewer different words to encode; the lower case of a sigma would depend on its neighbours
+        if "\u03a3" not in text and (text.isascii() or unicodedata.is_normalized("NFC", text)):
+            text = text.lower()
+        text = CLOSING_MARK.sub(" ", text)
         words = WHITE_SPACE.split(text) if SEPARATOR_CONTROLS.search(text) else text.split()
-        known = self._known
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join([self._recent[w] for w in words])
         except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-        ids = dict(zip(new, self._encode_words(new)))
-        if len(known) + len(ids) > self._most:
-            known.clear()
-        if len(ids) > self._most:  # one huge text of ever new words: don't keep them
-            return b"".join([ids[w] if w in ids else next(iter(self._encode_words([w]))) for w in words])
-        known.update(ids)
-        missing = [w for w in dict.fromkeys(words) if w not in known]
-        known.update(zip(missing, self._encode_words(missing)))
-        return b"".join([known[w] for w in words])
+            pass
+        own = {}
+        for word in dict.fromkeys(words):
+            own[word] = self._recent.get(word) or self._older.get(word)
+        new = [w for w, ids in own.items() if ids is None]
+        own.update(zip(new, self._encode_words(new)))
+        if len(self._recent) + len(own) > self._most:
+            self._recent, self._older = {}, self._recent
+        if len(own) <= self._most:
+            self._recent.update(own)
+        return b"".join([own[w] for w in words])
 
 
 def library_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
