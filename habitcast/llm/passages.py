@@ -89,14 +89,15 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first[:last.shape[1]] = False
         last = rows[:, source[-1:]]
         new = np.concatenate([waiting, rows[:, first]], axis=1)
+        if not new.shape[1]:
+            continue
         near = np.concatenate([[False], new[0, 1:] == new[0, :-1], [False]])
         several = near[1:] | near[:-1]
         if crowded is not None:
             several |= new[0] == crowded
         yield _batch(SORTED, *new[[0, 2, 3]][:, several], np.ones(several.sum(), dtype=bool))
-        if new.shape[1]:
-            waiting = new[:, -1:] if not several[-1] else new[:, :0]
-            crowded = int(new[0, -1]) if several[-1] else None
+        waiting = new[:, -1:] if not several[-1] else new[:, :0]
+        crowded = int(new[0, -1]) if several[-1] else None
 
 
 def earlier_strings(strings: list[bytes], order: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
