@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import arrow_batches, connected_components
-from habitcast.session import Stage, ship_library
+from habitcast.llm.common import arrow_batches, connected_components, prepare_workers
+from habitcast.session import Stage
 
 HASHES, BATCH = 256, 32
+#: Rows of 20 bytes that may be sent to every executor.
+MOST_BROADCAST = 1_000_000
 #: Documents, and roughly shingles, that are compared with each other in one task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 4_000_000
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
@@ -135,7 +137,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     3. Each cluster is compared in blocks of bounded size, see :func:`linked_pairs`.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     stage = Stage(spark, "near-duplicates")
     rows = band_rows(percent / 100, miss)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -168,7 +170,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     clusters = stage.put(
         connected_components(near, stage).join(
             leaders.select(F.col("leader").alias("node"), "n_shingles").distinct(), "node"), "clusters")
-    links = stage.put(_cluster_links(texts, clusters, words, percent, miss), "links")
+    cells = stage.put(_cells(clusters), "cells")
+    links = stage.put(_cell_links(texts, cells, words, percent, miss), "links")
 
     groups = connected_components(links, stage).withColumnRenamed("node", "leader")
     members = classes.join(groups, "leader", "left").select(
@@ -178,15 +181,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def _cluster_links(texts: DataFrame, clusters: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
-    """Confirmed links within every cluster; large clusters are cut into blocks, two to a comparison."""
+def _cells(clusters: DataFrame) -> DataFrame:
+    """Which documents to compare: every cluster is one cell, or two blocks of a large one are."""
     sizes = clusters.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = (clusters.join(sizes, "component").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", F.xxhash64("component", F.least("mine", other), F.greatest("mine", other)).alias("cell"),
-                     (F.col("mine") > other).cast("int").alias("side")))
+    other = F.col("other")
+    return (clusters.join(sizes, "component")
+            .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("node", F.xxhash64("component", F.least("mine", other), F.greatest("mine", other)).alias("cell"),
+                    (F.col("mine") > other).cast("int").alias("side")))
+
+
+def _cell_links(texts: DataFrame, cells: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
+    """Confirmed links within every cell.
+
+    Few documents are in a cell at all. Up to ``MOST_BROADCAST`` of them are picked out where the
+    texts are read; beyond that, texts are shuffled to meet their cells.
+    """
+    if cells.count() <= MOST_BROADCAST:
+        cells = F.broadcast(cells)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -202,5 +216,5 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, words: int, percent: i
 
         yield from arrow_batches(links(), LINKS)
 
-    return (dealt.join(texts, F.col("node") == F.col("doc_id")).select("cell", "side", "node", "text")
+    return (texts.join(cells, F.col("node") == F.col("doc_id")).select("cell", "side", "node", "text")
             .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, from_arrow_schema(LINKS)))
