@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 
 #: Length of the short strings that serve as anchors, and window starts handled at a time.
-GRAM, STRETCH = 32, 1 << 20
+GRAM, STRETCH = 48, 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.uint64((1 << 21) - 1)
 
@@ -48,7 +48,7 @@ def segments(text: bytes, length: int):
 
     The anchor of a string is its ``GRAM``-byte substring of smallest hash, so equal strings have
     equal anchors at equal distances. Yields arrays ``(first start, number of starts, anchor,
-    digest)``; the digest covers all bytes of the run's strings and the anchor's place in them.
+    distance from the first start to the anchor, digest)``; the digest covers all bytes of the run's strings and the anchor's place in them.
     """
     forward, inverse = _powers(STRETCH + 4096)
     for at in range(0, len(text) - length + 1, STRETCH):
@@ -62,4 +62,4 @@ def segments(text: bytes, length: int):
         anchor = place[first]
         digest = _mix((sums[first + starts + length - 1] - sums[first]) * inverse[first]
                       + (anchor - first).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9) + starts.astype(np.uint64))
-        yield first + at, starts, grams[anchor].view(np.int64), digest.view(np.int64)
+        yield first + at, starts, grams[anchor].view(np.int64), anchor - first, digest.view(np.int64)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,20 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.anchors import segments
-from habitcast.llm.common import arrow_batches
+from habitcast.llm.anchors import GRAM, segments
+from habitcast.llm.common import arrow_batches, prepare_workers
 from habitcast.llm.suffix_array import suffix_array
-from habitcast.session import Stage, ship_library
-
-# A place is one long: a checksum of the text (15 bits), the first start (41) and the number of
-# starts less one (7). Ordered by document and place, earlier strings come first.
-START, CHECK = 7, 48
+from habitcast.session import Stage
+
+# A place is one long: a checksum of the text (15 bits), the first start (34), the distance to the
+# anchor (7) and the number of starts less one (7). In order of document and place, earlier strings
+# come first.
+START, CHECK = 14, 48
+#: Ranges of the anchor's distance that are looked at apart when strings are thinned out.
+RANGES = 4
 PLACES = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("key", pa.int64()), ("place", pa.int64())])
 SORTED = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("place", pa.int64()), ("compare", pa.bool_())])
 STRINGS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("place", pa.int64()), ("string", pa.binary())])
 SPANS = pa.schema([("key", pa.int64()), ("place", pa.int64())])
 #: Segments held at a time when a task drops repeats of its own, and bytes sorted at a time.
-HELD, SORTED_BYTES = 1 << 20, 1 << 18
+HELD, SORTED_BYTES = 1 << 18, 1 << 18
 
 
 def _batch(schema: pa.Schema, *columns: np.ndarray) -> pa.RecordBatch:
@@ -51,8 +55,8 @@ def _places(length: int):
         held, size = [], 0
         for batch in batches:
             for doc, check, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                for start, starts, anchor, digest in segments(text.as_py(), length):
-                    held.append((anchor, digest, np.full(len(start), doc), check << CHECK | start << START | starts - 1))
+                for start, starts, anchor, away, digest in segments(text.as_py(), length):
+                    held.append((anchor, digest, np.full(len(start), doc), check << CHECK | start << START | away << 7 | starts - 1))
                     size += len(start)
                 if size >= HELD:
                     yield settle(held)
@@ -100,12 +104,15 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crowded = int(new[0, -1]) if several[-1] else None
 
 
-def earlier_strings(strings: list[bytes], order: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
+def earlier_strings(strings: Sequence[bytes], order: Sequence[tuple[int, int]],
+                    length: int) -> Iterator[tuple[int, int, int]]:
     """Runs ``(string, first start, starts)`` of ``length``-byte substrings that also start earlier.
 
     ``order`` ranks the strings by where they stand in the corpus. One suffix array over all
     strings brings equal substrings together; of each run of equals, the earliest stays.
     """
+    if len(strings) < 2:
+        return
     text = b"\xff".join(strings) + b"\xff"  # no UTF-8 text holds this byte
     sizes = np.array([len(s) + 1 for s in strings])
     owner = np.repeat(np.arange(len(strings)), sizes)
@@ -128,13 +135,37 @@ def earlier_strings(strings: list[bytes], order: list[tuple[int, int]], length:
         yield int(owner[run[0]]), int(offset[run[0]]), len(run)
 
 
+def thin_out(rows: list[tuple], length: int) -> list[tuple[tuple[int, int], int, bytes]]:
+    """The parts of strings that may hold a ``length``-byte substring of another one: (order, start, part).
+
+    Substrings whose anchor lies about equally far in have most of their bytes in common. Where no
+    other string under the anchor has those bytes, none of these substrings can repeat.
+    """
+    step = -(-(length - GRAM + 1) // RANGES)
+    cores, seen = [], Counter()
+    for anchor, _, place, string in rows:
+        away, starts = place >> 7 & 127, (place & 127) + 1
+        own = [(anchor, near, string[away - near:away - near - step + 1 + length])
+               for near in range(0, length - GRAM + 1, step) if away - starts + 1 - step < near <= away]
+        seen.update(own)
+        cores.append(own)
+    out = []
+    for (_, doc, place, string), own in zip(rows, cores):
+        away, last = place >> 7 & 127, place & 127
+        shared = [key[1] for key in own if seen[key] > 1]
+        if shared:
+            first, last = max(0, away - shared[-1] - step + 1), min(last, away - shared[0])
+            out.append(((doc, place), (place >> START & (1 << CHECK - START) - 1) + first, string[first:last + length]))
+    return out
+
+
 def _compare(length: int):
     """Spans of strings sorted by anchor that also start earlier; whole anchors are sorted together."""
 
     def settle(held: list[tuple]) -> pa.RecordBatch:
-        _, docs, places, strings = zip(*held)
-        out = [(docs[i], places[i] + (first << START) - (places[i] & 127) + starts - 1)
-               for i, first, starts in earlier_strings(strings, list(zip(docs, places)), length)]
+        orders, starts, strings = zip(*held) if (held := thin_out(held, length)) else ((), (), ())
+        out = [(orders[i][0], orders[i][1] >> CHECK << CHECK | starts[i] + first << START | n - 1)
+               for i, first, n in earlier_strings(strings, orders, length)]
         return _batch(SPANS, *(np.array(c, dtype=np.int64) for c in (zip(*out) if out else ((), ()))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +258,7 @@ def _readable(data: str) -> Column:
 def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
     """Each row as ``doc``, with its text's bytes ``data`` and ``cut`` (removed runs, kept bytes)."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     stage = Stage(spark, "passages")
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("key")
