@@ -28,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the labelled ones."""
-    labels = read_input(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_severity(toxicity.labelled_texts(docs, read_input(spark, root, "labels")))
     return docs.where(~toxicity.severity_of(spark, model)("text")["toxic"])
 
 

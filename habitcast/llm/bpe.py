@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import arrow_batches
+from habitcast.llm.common import arrow_batches, prepare_workers
 from habitcast.llm.words import WordEncoder
-from habitcast.session import ship_library
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
@@ -144,7 +143,7 @@ def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     text are read as such, and none are added. Null and empty texts give no ids and an empty text.
     Texts go straight from the scan through Python tasks; nothing is shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = WordEncoder.shared(tokenizer, tree_encoder), token_table(tokenizer)

@@ -6,10 +6,21 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from habitcast.session import Stage
+from habitcast.session import Stage, ship_library
+
+#: Rows that go to a Python worker at a time; texts can be long, and a worker holds whole batches.
+BATCH_ROWS = 1_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, and keep the batches they get small."""
+    ship_library(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
 
 
 def hash_position(*parts: Column) -> Column:

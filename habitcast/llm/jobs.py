@@ -38,15 +38,11 @@ def document_encodings(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def fit_toxicity(spark: SparkSession, root: str) -> toxicity.SeverityModel:
-    """The severity model of the labelled documents."""
-    labels = read_input(spark, root, "labels").select("doc_id", "toxic")
-    return toxicity.fit_severity(read_input(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Expected severity of every document."""
-    return toxicity.score_toxicity(read_input(spark, root, "documents"), fit_toxicity(spark, root))
+    """Expected severity of every document, by a model of the labelled ones."""
+    docs = read_input(spark, root, "documents")
+    model = toxicity.fit_severity(toxicity.labelled_texts(docs, read_input(spark, root, "labels")))
+    return toxicity.score_toxicity(docs, model)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import hash_position
-from habitcast.session import ship_library
+from habitcast.llm.common import hash_position, prepare_workers
 
 UNKNOWN = "und"
 #: Hash space of the n-grams, orders of the n-grams, and characters handled at a time.
@@ -85,7 +84,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5_000, smoothing
     are counted. Rows with a null text or language teach nothing; from a table without any labelled
     row comes a model that knows no language.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -120,7 +119,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
 
     The model is broadcast; its size depends on the number of languages, not of documents.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import arrow_batches
+from habitcast.llm.common import arrow_batches, prepare_workers
 from habitcast.llm.words import WordEncoder, library_encoder
-from habitcast.session import ship_library
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("ids", pa.binary())])
@@ -35,7 +34,7 @@ def binary_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from habitcast.llm.common import arrow_batches, hash_position
-from habitcast.session import ship_library
+from habitcast.llm.common import arrow_batches, hash_position, prepare_workers
+from habitcast.session import Stage
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters that stand for the stem of a longer word, so that unseen forms of an insult count too.
@@ -78,6 +78,17 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-3
     return params[:-top], params[-top:]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """``(text, toxic)`` of about ``most_rows`` labelled documents, drawn by a hash of their id.
+
+    ``labels`` has ``doc_id`` and ``toxic``. The drawn labels are few enough to be broadcast, so no
+    text is shuffled.
+    """
+    known = labels.select("doc_id", "toxic").dropna()
+    drawn = known.where(hash_position(F.col("doc_id")) < min(1.0, most_rows / max(1, known.count())))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
 def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: int = 500, least_documents: int = 5,
                  grade_from: tuple[int, ...] = (3, 6)) -> SeverityModel:
     """Fit on ``text`` and ``toxic`` (0 or 1) of about ``most_rows`` rows, drawn by a hash of the text.
@@ -86,13 +97,17 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
     (by the z-score of their document shares; at least 4). Labels that only say yes or no are
     spread over grades by how often the features occur: harmless is 0, toxic is 1, and one more
     from each count in ``grade_from`` on. Rows with a null text or label teach nothing; without
-    both kinds of rows there is nothing to tell apart, and the model finds every text harmless.
+    both kinds of rows, or without any telling feature, the model finds every text harmless. A text
+    without telling features is never toxic, however many of the labelled ones are.
     """
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("string")).dropna()
+    stage = Stage(labelled.sparkSession, "toxicity")
+    labelled = stage.put(labelled, "labelled")
     sample = labelled.where(hash_position(F.col("text")) < min(1.0, most_rows / max(1, labelled.count())))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if set(sizes) != {0, 1}:
+        stage.close()
         return SeverityModel({}, np.zeros(0), np.full(1 + len(grade_from), np.inf))
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +124,9 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
               .where(F.col("bad") >= least_documents).withColumn("z", z).where("z >= 4")
               .orderBy(F.desc("z"), "feature").limit(most_features).collect())
     features = {r["feature"]: i for i, r in enumerate(chosen)}
+    if not features:
+        stage.close()
+        return SeverityModel({}, np.zeros(0), np.full(1 + len(grade_from), np.inf))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,16 +136,18 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
                  pa.array([list(f.values()) for f in found], HITS.field(2).type)], schema=HITS)
 
     rows = sample.mapInArrow(hits, from_arrow_schema(HITS)).collect()  # bounded by most_rows
+    stage.close()
     x, grades = np.zeros((len(rows), len(features))), np.zeros(len(rows))
     for i, row in enumerate(rows):
         x[i, row["features"]] = np.log1p(row["counts"])
         grades[i] = row["toxic"] and 1 + sum(sum(row["counts"]) >= least for least in grade_from)
-    return SeverityModel(features, *fit_cumulative_link(x, grades))
+    weights, cuts = fit_cumulative_link(x, grades)
+    return SeverityModel(features, weights, np.maximum(cuts, 0.01))
 
 
 def severity_of(spark: SparkSession, model: SeverityModel) -> Callable[[Column], Column]:
     """A column function: text to ``(severity double, grade int, toxic boolean)``."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitcast.session import ship_library
+from habitcast.llm.common import prepare_workers
+
 
 HITS = "query_id long, vec_id long, score long"
 
@@ -73,7 +74,7 @@ def exact_top_k(vectors: DataFrame, query: str, k: int = 5, scale: int = 256, bl
     All vectors are dealt into blocks and so are the queries; every pair of blocks is one task's
     work, which returns ``k`` rows per query. Nothing is collected or broadcast.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     whole = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         "vec_id is not null and embedding is not null and forall(embedding, "
         "x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")

@@ -26,7 +26,7 @@ class WordEncoder:
     _shared: dict[tuple[str, str], WordEncoder] = {}
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], special: dict[str, int],
-                 most: int = 400_000):
+                 most: int = 250_000):
         self._encode_words = encode_words
         self._special = {k: v.to_bytes(4, "little") for k, v in special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
