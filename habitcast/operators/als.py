@@ -274,9 +274,8 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     n_users, n_items = users.count(), items.count()
     coded = stage.put(pairs.join(users, "user").join(items, "item"), "coded")
     # partitions sized by pairs: a half-step is a few flops per pair, so tiny inputs get few
-    # tasks and large ones up to the session's shuffle parallelism
-    parts = num_partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                         -(-coded.count() // pairs_per_partition)))
+    # tasks, and partitions stay the same size however many pairs there are
+    parts = num_partitions or max(1, -(-coded.count() // pairs_per_partition))
     by_user = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "u").persist()
     by_item = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "i").persist()
     # materialised now: the planner trusts a cached table's partitioning only once it is built,

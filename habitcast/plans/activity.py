@@ -436,8 +436,7 @@ ACTIVITY_CELLS_TO_ROWS_SQL = cells_to_rows_sql("activity_cells", ACTIVITY_FIELDS
 
 UPSERT_ACTIVITY_ROWS_FROM_CELLS_SQL = (
     f"WITH r AS ({ACTIVITY_CELLS_TO_ROWS_SQL}), m AS (SELECT row_key, max(version) AS version_ms "
-    "FROM activity_cells WHERE family = 'info' AND qualifier IN ('enterpriseid', 'userid', 'created_at') "
-    "GROUP BY row_key) SELECT r.*, m.version_ms FROM r JOIN m USING (row_key)")
+    "FROM activity_cells WHERE family = 'info' GROUP BY row_key) SELECT r.*, m.version_ms FROM r JOIN m USING (row_key)")
 
 CELL_VERSION_AUDIT_SQL = (
     "WITH c AS (SELECT row_key, family, qualifier, count(*) AS nv, arg_max(value, version) AS value "

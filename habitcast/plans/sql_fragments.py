@@ -46,6 +46,4 @@ def cells_to_rows_sql(table: str, fields: list[str]) -> str:
     picks = ", ".join(
         decode(f"arg_max(value, version) FILTER (WHERE qualifier = '{f}')") + f" AS {f}" for f in fields
     )
-    quoted = ", ".join(f"'{f}'" for f in fields)
-    return (f"SELECT row_key, {picks} FROM {table} WHERE family = 'info' AND qualifier IN ({quoted}) "
-            "GROUP BY row_key")
+    return f"SELECT row_key, {picks} FROM {table} WHERE family = 'info' GROUP BY row_key"

@@ -53,8 +53,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as is. Only when it is unset (a local test session) is a
-    fresh folder under the system temporary directory chosen and set.
+    The cluster's setting is used as is. Where it is unset, a local session gets a fresh folder
+    under the system temporary directory; on a cluster, whose machines don't share one, it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -63,6 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             # a per-application sub-folder; its parent outlives a restarted application
             root = current.rsplit("/", 1)[0]
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="habitcast-ckpt-")

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
+#: One well-formed UTF-8 character, with each byte read as a Latin-1 character.
+UTF8_CHARACTER = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def decode_utf8(value: Column) -> Column:
-    """Bytes to text; every ill-formed UTF-8 sequence becomes U+FFFD instead of failing."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Bytes to text; every byte that is no part of a well-formed character becomes U+FFFD."""
+    broken = F.decode(value, "ISO-8859-1")
+    mended = F.regexp_replace(broken, rf"(?s)\G((?:{UTF8_CHARACTER})*+)(.)", "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(value.cast("string")), value.cast("string")).otherwise(
+        F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
@@ -38,11 +48,11 @@ def cells_to_rows(cells: DataFrame, qualifiers: Sequence[str], family: str = "in
     """Pivot the cells of one family into flat rows ``(row_key, *qualifiers)``.
 
     Each field is the value of the highest version of its qualifier, decoded as UTF-8 text; a
-    row without that cell gets null. Cells of other families or qualifiers never contribute, and
-    the family/qualifier filter reaches the scan. ``with_version`` adds a column holding the
-    highest version among the row's selected cells.
+    row without that cell gets null. Every row with a cell in the family is returned, even if it
+    has none of the fields. The family filter reaches the scan. ``with_version`` adds a column
+    holding the highest version among the row's cells of the family.
     """
-    picked = cells.filter((F.col("family") == family) & F.col("qualifier").isin(list(qualifiers)))
+    picked = cells.filter(F.col("family") == family)
     aggs = []
     for q in qualifiers:
         value = F.max_by("value", F.when(F.col("qualifier") == q, F.col("version")))

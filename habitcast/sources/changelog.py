@@ -38,8 +38,9 @@ class ChangeLog:
         base = join_path(self.path, "_base")
         if not path_exists(self.spark, base):
             return None
-        ids = [int(p.rsplit("=", 1)[1]) for p in _list_dirs(self.spark, base) if "base_id=" in p]
-        return max(ids) if ids else None
+        # a snapshot counts once Spark has marked it finished; compacting again replaces the others
+        ids = sorted((int(p.rsplit("=", 1)[1]) for p in _list_dirs(self.spark, base) if "base_id=" in p), reverse=True)
+        return next((i for i in ids if path_exists(self.spark, join_path(base, f"base_id={i}/_SUCCESS"))), None)
 
     def read_all(self) -> DataFrame | None:
         """Every current row with its ``batch_id``; None while nothing was written.

@@ -55,8 +55,9 @@ def write_table(df: DataFrame, sink: str, mode: str = "append", fmt: str = "parq
     if mode == "append" and path_exists(spark, location):
         try:
             df = _aligned(df, spark.read.format(fmt).load(location))
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files yet
+                raise
     df.write.format(fmt).options(**options).mode(mode).save(location)
 
 

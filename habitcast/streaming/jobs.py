@@ -15,7 +15,6 @@ so a stopped run is resumed by the next one.
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,19 +219,17 @@ def stream_windowed_active_users_watermark(spark: SparkSession, root: str) -> Da
 
 
 def run_activity_slot_counts(spark: SparkSession, source: str, folder: str, grid: Grid,
-                             lateness: timedelta = timedelta(days=5),
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per tenant user and grid slot, distinct activities, maintained as activity arrives.
 
-    Only rows inside the grid are kept (so broken clocks cannot move the watermark); the
-    watermark allows ``lateness`` of arrival delay and bounds the de-duplication state. Changed
-    counts are logged per micro-batch (the serving table's upserts).
+    Only rows inside the grid count, however late they arrive, so the grid itself bounds the
+    state and no watermark is needed. Changed counts are logged per micro-batch (the serving
+    table's upserts).
     """
     ensure_utc(spark)
     obs = _observations(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     inside = obs.where(grid.contains(F.col("timestamp")))
-    delay = f"{int(lateness.total_seconds())} seconds"
-    counts = (inside.withWatermark("timestamp", delay).dropDuplicates(["row_key", "timestamp"])
+    counts = (inside.dropDuplicates(["row_key"])
               .groupBy(*KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).agg(F.count("*").alias("n")))
     log = ChangeLog(spark, folder + "/table")
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")

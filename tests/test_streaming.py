@@ -66,9 +66,13 @@ def test_activity_streams_equal_batch_results(spark, tmp_folder, runner, batch):
         _same(out, want)
 
 
-def test_slot_counts_stream_equals_batch(spark, tmp_folder):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_slot_counts_stream_equals_batch(spark, tmp_folder, latest_first):
     src = os.path.join(tmp_folder, "in")
-    _split("user_times", src)
+    paths = _split("user_times", src)
+    if latest_first:  # the oldest activity arrives weeks late and still counts
+        for i, path in enumerate(reversed(paths)):
+            os.utime(path, (1_000_000_000 + 100 * i,) * 2)
     out = jobs.run_activity_slot_counts(spark, src, tmp_folder + "/job", time_grid(AS_OF), max_files_per_trigger=1)
     _same(out, forecasts.activity_slot_counts(spark, root("sf0.001")))
 

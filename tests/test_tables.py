@@ -77,3 +77,30 @@ def test_change_log_compaction_keeps_the_latest_rows(spark, tmp_folder):
     assert log.next_batch_id() == 3
     log.write_batch(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 2), ("b", 3), ("c", 3)]
+
+
+def test_rows_with_other_cells_and_cut_off_characters(spark):
+    # made-up cells: a row with none of the fields, and text that ends within a character
+    from habitcast.sources.cells import cells_to_rows
+
+    cells = spark.createDataFrame(
+        [("a", "info", "other", 5, b"x"), ("b", "info", "userid", 1, b"A\xe2\x82"), ("b", "info", "userid", 0, b"old"),
+         ("c", "meta", "agent", 1, b"m"), ("d", "info", "userid", 1, "é€\U0001f600".encode() + b"\xff\xe9z")],
+        "row_key string, family string, qualifier string, version long, value binary")
+    rows = {r["row_key"]: r["userid"] for r in cells_to_rows(cells, ["userid"]).collect()}
+    assert rows == {"a": None, "b": "A\ufffd\ufffd", "d": "é€\U0001f600\ufffd\ufffdz"}
+
+
+def test_unfinished_snapshots_are_ignored_and_replaced(spark, tmp_folder):
+    import os
+
+    from habitcast.sources.changelog import ChangeLog
+
+    log = ChangeLog(spark, tmp_folder + "/log")
+    for i in range(3):
+        log.write_batch(spark.createDataFrame([("k", i), (f"k{i}", i)], "key string, n long"), i)
+    os.makedirs(tmp_folder + "/log/_base/base_id=2")  # what a stop during compaction leaves
+    expected = {("k", 2), ("k0", 0), ("k1", 1), ("k2", 2)}
+    assert {tuple(r) for r in log.latest(["key"]).collect()} == expected
+    log.compact(["key"])
+    assert log.batches_since_base() == 0 and {tuple(r) for r in log.latest(["key"]).collect()} == expected
