@@ -25,9 +25,11 @@ def fingerprint(text: Column) -> Column:
     """
     plain = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     anchors = "|".join(dict.fromkeys(ANCHORS))
-    marked = F.regexp_replace(plain, rf"(?<![^ ])(?:(?:{anchors})(?: |$))+", MARK)
-    words = F.filter(F.split(marked, " "), lambda w: (w != "") & (w != MARK))
-    return F.array_sort(F.array_distinct(_chains(words)))
+    marked = F.regexp_replace(plain, rf"(?<![^ ])(?:{anchors})(?: |$)", MARK)
+    trimmed = F.ltrim(F.rtrim(marked, F.lit(MARK + " ")))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+    # an array of one, so that the words are made once however often they are used
+    return F.transform(F.array(words), lambda w: F.array_sort(F.array_distinct(_chains(w))))[0]
 
 
 def _chains(words: Column) -> Column:
