@@ -14,18 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from habitcast.llm.common import arrow_batches, prepare_workers
-from habitcast.llm.words import WordEncoder
+from habitcast.llm.words import WordEncoder, byte_characters
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    spare = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
-
-
 class MergeTree:
     """Merges adjacent symbols, always the leftmost pair of lowest rank.
 

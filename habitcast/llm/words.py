@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterable
+from struct import pack
 
 #: White space for Python that such tokenizers treat as ordinary characters.
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
@@ -26,7 +28,7 @@ class WordEncoder:
     _shared: dict[tuple[str, str], WordEncoder] = {}
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], special: dict[str, int],
-                 most: int = 250_000):
+                 most: int = 350_000):
         self._encode_words = encode_words
         self._special = {k: v.to_bytes(4, "little") for k, v in special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -71,12 +73,19 @@ class WordEncoder:
         return b"".join([own[w] for w in words])
 
 
-def library_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
-    """Encode words with the ``tokenizers`` library."""
-    import os
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    spare = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
+
 
-    import numpy as np
+def library_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
+    """Encode words with the ``tokenizers`` library.
 
+    A word of letters only needs no splitting, so it goes straight to the tokenizer's merge model,
+    spelled in the characters that stand for its bytes.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -84,9 +93,19 @@ def library_encoder(path: str) -> Callable[[list[str]], Iterable[bytes]]:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
+    merge, spelling = tokenizer.model.tokenize, dict(enumerate(byte_characters()))
+
     def encode(words: list[str]) -> Iterable[bytes]:
-        for at in range(0, len(words), 10_000):
-            for found in tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
+        for word in words:
+            if not word.isascii():
+                word = unicodedata.normalize("NFC", word)
+            plain = word.lower()
+            if plain.isalpha() and "\u03a3" not in word:
+                if not plain.isascii():
+                    plain = plain.encode().decode("latin-1").translate(spelling)
+                ids = [token.id for token in merge(plain)]
+            else:
+                ids = tokenizer.encode(word, add_special_tokens=False).ids
+            yield pack(f"<{len(ids)}I", *ids)
 
     return encode
