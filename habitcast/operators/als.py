@@ -7,15 +7,14 @@ item vectors fixed and the reverse. Both half-steps are plain DataFrame work:
 1. ratings are pre-aggregated once into one row per distinct (user, item) pair carrying the
    weights the normal equations need, so repeated ratings cost nothing extra and a very active
    user costs one row per distinct item, not one per rating;
-2. the pair table is hash-partitioned twice, by user code and by item code, and kept;
-3. a half-step joins the pairs with the other side's factors (broadcast when that side's row
-   count is below a checked bound, a shuffle join otherwise), sums each user's Gram matrix and
-   right-hand side with an ordinary ``groupBy`` (partial sums before any shuffle, so hot users
-   and items never gather in one task), and solves the small ``rank x rank`` systems in batches
-   with NumPy inside ``mapInArrow``;
-4. new factors are written to the shared checkpoint folder after every update (by default),
-   which keeps each iteration's plan and lineage short (caching alone lets the plan grow with
-   every iteration) and lets a lost executor be replaced without recomputing earlier updates.
+2. the pairs are laid out twice, in order of user and in order of item, and cut into parts of equal
+   size: an id with very many pairs spans several parts, all others lie in one;
+3. a half-step looks up the other side's factors (broadcast when that side's row count is below a
+   checked bound; otherwise each vector is sent once to each part that needs it), adds up every
+   id's Gram matrix and right-hand side within its part in NumPy, then adds the few partial sums
+   of ids that span parts and solves the small ``rank x rank`` systems in batches;
+4. new factors are written to the shared checkpoint folder after every update, which keeps each
+   iteration's plan short and lets a lost executor be replaced without recomputing earlier updates.
 
 Explicit feedback minimises ``sum (r - x.y)^2 + reg * (n_u |x_u|^2 + n_i |y_i|^2)`` over every
 rating (weighted-lambda regularisation). Implicit feedback follows Hu, Koren and Volinsky
@@ -26,10 +25,12 @@ weighted regularisation over positive ratings.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
@@ -38,6 +39,8 @@ from habitcast.functions.keys import encode_ids
 from habitcast.session import Stage, join_path, path_exists, ship_library
 
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
+WEIGHTS = ["wg", "wb", "wr"]
+SUMS = "code int, sums array<double>"
 
 
 def factor_cols(rank: int, prefix: str = "f") -> list[str]:
@@ -53,40 +56,59 @@ def _factor_schema(code: str, rank: int) -> StructType:
                       [StructField(c, DoubleType(), False) for c in factor_cols(rank)])
 
 
-def _solver(code: str, rank: int, reg: float, gram_base: np.ndarray | None):
-    """Batch solver for mapInArrow: rows of Gram sums, right-hand sides and weights.
+def _sum_by(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of the rows of each."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(rows[order], first, axis=0) if len(first) else rows
+
+
+def _normal_sums(codes: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Partial sums of each code: upper Gram triangle, right-hand side and regularisation weight."""
+    a, b = np.triu_indices(vectors.shape[1])
+    wg, wb, wr = weights.T[:, :, None]
+    codes, sums = _sum_by(codes, np.hstack([wg * vectors[:, a] * vectors[:, b], wb * vectors, wr]))
+    ends = np.arange(len(codes) + 1, dtype=np.int32) * sums.shape[1]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(codes, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(sums.ravel()))],
+        names=["code", "sums"])
 
-    Arrow columns are read straight into NumPy (no pandas frames), the systems of a batch are
-    solved together, and the factors go back as Arrow columns.
-    """
-    iu = np.triu_indices(rank)
-    gram_cols = [f"g{a}_{b}" for a, b in _upper_pairs(rank)]
-    rhs_cols = [f"b{j}" for j in range(rank)]
-    out_cols = [code, *factor_cols(rank)]
 
-    def solve(batches):
-        import pyarrow as pa
+def _columns(table: pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
+    return np.column_stack([table.column(c).to_numpy() for c in names])
 
+
+def _solver(code: str, rank: int, reg: float, gram_base: np.ndarray | None):
+    """Adds the partial sums of each code, which arrive in order of code, and solves its system."""
+    upper, diagonal = np.triu_indices(rank), np.arange(rank)
+    width = len(upper[0]) + rank + 1
+
+    def solved(codes: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        a = np.zeros((len(codes), rank, rank))
+        a[:, upper[0], upper[1]] = a[:, upper[1], upper[0]] = sums[:, :-rank - 1]
+        if gram_base is not None:
+            a += gram_base
+        a[:, diagonal, diagonal] += reg * sums[:, -1:]
+        b = sums[:, -rank - 1:-1]
+        try:
+            x = np.linalg.solve(a, b[..., None])[..., 0]
+        except np.linalg.LinAlgError:
+            x = np.stack([np.linalg.lstsq(m, y, rcond=None)[0] for m, y in zip(a, b)])
+        return pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), *map(pa.array, x.T.copy())],
+                                          names=[code, *factor_cols(rank)])
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, sums = np.empty(0, dtype=np.int32), np.empty((0, width))
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            col = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-            g = np.column_stack([col[c].to_numpy(zero_copy_only=False) for c in gram_cols]).astype(np.float64)
-            a = np.zeros((n, rank, rank))
-            a[:, iu[0], iu[1]] = g
-            a[:, iu[1], iu[0]] = g
-            if gram_base is not None:
-                a += gram_base
-            diag = np.arange(rank)
-            a[:, diag, diag] += reg * col["wr"].to_numpy(zero_copy_only=False)[:, None]
-            b = np.column_stack([col[c].to_numpy(zero_copy_only=False) for c in rhs_cols]).astype(np.float64)
-            try:
-                x = np.linalg.solve(a, b[..., None])[..., 0]
-            except np.linalg.LinAlgError:
-                x = np.stack([np.linalg.lstsq(a[k], b[k], rcond=None)[0] for k in range(n)])
-            arrays = [col[code].cast(pa.int32())] + [pa.array(x[:, j]) for j in range(rank)]
-            yield pa.RecordBatch.from_arrays(arrays, names=out_cols)
+            more = batch.column(1).flatten().to_numpy().reshape(-1, width)
+            codes, sums = _sum_by(np.append(codes, batch.column(0).to_numpy()), np.vstack([sums, more]))
+            # the last code may go on in the next batch
+            if len(codes) > 1:
+                yield solved(codes[:-1], sums[:-1])
+                codes, sums = codes[-1:], sums[-1:]
+        if len(codes):
+            yield solved(codes, sums)
 
     return solve
 
@@ -197,71 +219,64 @@ def _gram(factors: DataFrame, rank: int) -> np.ndarray:
     return g
 
 
-def _half_step(by_src: DataFrame, by_dst: DataFrame, src: str, dst: str, dst_factors: DataFrame, rank: int,
-               reg: float, implicit: bool, broadcast_dst: bool, parts: int) -> DataFrame:
-    """Solve every ``src`` vector with the ``dst`` vectors fixed (lazy).
+def spread_pairs(coded: DataFrame, by: str, other: str, parts: int) -> DataFrame:
+    """Pairs in order of ``by``, cut into ``parts`` stretches of about equal size named by ``part``.
 
-    Small ``dst`` factor tables are broadcast into the pairs partitioned by ``src``: the sums are
-    then complete inside each partition and nothing is shuffled. Larger ones are repartitioned
-    like the pairs partitioned by ``dst`` and joined without moving the pairs; the per-``src``
-    sums are combined map-side and only those partial sums are shuffled.
+    An id with more pairs than fit one stretch goes on in the next, so no part grows with one id.
     """
-    gram_base = _gram(dst_factors, rank) if implicit else None
-    if broadcast_dst:
-        joined = by_src.select(src, dst, "wg", "wb", "wr").join(F.broadcast(dst_factors), dst, "inner")
-    else:
-        joined = by_dst.select(src, dst, "wg", "wb", "wr").join(dst_factors.repartition(parts, dst), dst, "inner")
-    f = [F.col(c) for c in factor_cols(rank)]
-    aggs = [F.sum(F.col("wg") * f[a] * f[b]).alias(f"g{a}_{b}") for a, b in _upper_pairs(rank)]
-    aggs += [F.sum(F.col("wb") * f[j]).alias(f"b{j}") for j in range(rank)]
-    aggs.append(F.sum("wr").alias("wr"))
-    sums = joined.groupBy(src).agg(*aggs)
-    return sums.mapInArrow(_solver(src, rank, reg, gram_base), _factor_schema(src, rank))
+    return (coded.select("u", "i", "wg", "wb", "wr").repartitionByRange(parts, by, other)
+            .withColumn("part", F.spark_partition_id()))
 
 
-class _FactorKeeper:
-    """Holds the latest factors of one side: cached, and written out every ``every`` updates.
+def _broadcast_sums(pairs: DataFrame, src: str, dst: str, factors: DataFrame, rank: int) -> DataFrame:
+    names = factor_cols(rank)
 
-    Caching keeps an update to one job; the periodic write to the shared checkpoint folder cuts
-    the lineage, so a lost executor recomputes at most ``every`` updates.
-    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _normal_sums(batch.column(0).to_numpy(), _columns(batch, WEIGHTS), _columns(batch, names))
+
+    return pairs.join(F.broadcast(factors), dst).select(src, *WEIGHTS, *names).mapInArrow(sums, SUMS)
+
+
+def _shuffled_sums(pairs: DataFrame, needed: DataFrame, src: str, dst: str, factors: DataFrame, rank: int) -> DataFrame:
+    names = factor_cols(rank)
+
+    def sums(rows: pa.Table, vectors: pa.Table) -> pa.Table:
+        known = vectors.column(dst).to_numpy()
+        order = np.argsort(known)
+        matrix = _columns(vectors, names)[order]
+        at = np.searchsorted(known[order], rows.column(dst).to_numpy())
+        codes, weights = rows.column(src).to_numpy(), _columns(rows, WEIGHTS)
+        steps = [slice(k, k + 10_000) for k in range(0, len(codes), 10_000)]
+        return pa.Table.from_batches([_normal_sums(codes[s], weights[s], matrix[at[s]]) for s in steps])
 
-    def __init__(self, stage: Stage, label: str, every: int):
-        self.stage, self.label, self.every = stage, label, every
-        self.updates = 0
-        self.current: DataFrame | None = None
-        self._written: DataFrame | None = None
-
-    def set(self, df: DataFrame) -> DataFrame:
-        self.updates += 1
-        old = self.current
-        if self.updates % self.every == 0:
-            new = self.stage.put(df, self.label)
-            if self._written is not None:
-                self.stage.drop(self._written)
-            self._written = new
-        else:
-            new = df.persist()
-            new.count()
-        if old is not None and old.is_cached:
-            old.unpersist()
-        self.current = new
-        return new
-
-    def release(self) -> None:
-        if self.current is not None and self.current.is_cached:
-            self.current.unpersist()
+    vectors = needed.join(factors, dst)
+    return pairs.groupBy("part").cogroup(vectors.groupBy("part")).applyInArrow(sums, SUMS)
+
+
+def _half_step(pairs: DataFrame, needed: DataFrame | None, src: str, dst: str, factors: DataFrame, rank: int,
+               reg: float, implicit: bool, parts: int) -> DataFrame:
+    """Solve every ``src`` vector with the ``dst`` vectors ``factors`` fixed (lazy).
+
+    ``needed`` lists which vectors each part of ``pairs`` uses; None broadcasts them all.
+    """
+    gram_base = _gram(factors, rank) if implicit else None
+    sums = (_broadcast_sums(pairs, src, dst, factors, rank) if needed is None
+            else _shuffled_sums(pairs, needed, src, dst, factors, rank))
+    return sums.repartition(parts, "code").sortWithinPartitions("code").mapInArrow(
+        _solver(src, rank, reg, gram_base), _factor_schema(src, rank))
 
 
 def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating: str = "rating",
             rank: int = 10, max_iter: int = 10, reg: float = 0.01, implicit: bool = False,
             alpha: float = 1.0, seed: int = 42, num_partitions: int | None = None,
             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-            checkpoint_every: int = 1, pairs_per_partition: int = 250_000) -> tuple[FactorModel, DataFrame]:
+            pairs_per_partition: int = 250_000) -> tuple[FactorModel, DataFrame]:
     """Train a factorisation on ``(user, item, rating)`` rows.
 
     Returns the model and the coded pair table ``(user, item, u, i, n, s, s2, wg, wb, wr)``
-    (persisted), which scoring and error reports reuse instead of rescanning the ratings.
+    (written to shared storage), which scoring and error reports reuse instead of rescanning the ratings.
     Results do not depend on how the input is partitioned: start vectors are a function of the
     id codes and the seed, and codes are a function of the id set.
     """
@@ -273,34 +288,30 @@ def fit_als(ratings: DataFrame, user: str = "user", item: str = "item", rating:
     items = stage.put(encode_ids(pairs, "item", "i"), "items")
     n_users, n_items = users.count(), items.count()
     coded = stage.put(pairs.join(users, "user").join(items, "item"), "coded")
-    # partitions sized by pairs: a half-step is a few flops per pair, so tiny inputs get few
-    # tasks, and partitions stay the same size however many pairs there are
-    parts = num_partitions or max(1, -(-coded.count() // pairs_per_partition))
-    by_user = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "u").persist()
-    by_item = coded.select("u", "i", "wg", "wb", "wr").repartition(parts, "i").persist()
-    # materialised now: the planner trusts a cached table's partitioning only once it is built,
-    # and the half-steps rely on it to avoid shuffling the pairs
-    by_user.count()
-    by_item.count()
-
-    users_keep = _FactorKeeper(stage, "user_factors", checkpoint_every)
-    items_keep = _FactorKeeper(stage, "item_factors", checkpoint_every)
-    item_f = items_keep.set(_init_factors(items, "i", rank, seed))
-    user_f = None
+    # parts stay the same size however many pairs there are; few pairs are spread over all cores
+    n_pairs = coded.count()
+    parts = num_partitions or max(1, -(-n_pairs // pairs_per_partition),
+                                  min(spark.sparkContext.defaultParallelism, n_pairs // 10_000))
+    by_user = stage.put(spread_pairs(coded, "u", "i", parts), "by_user")
+    by_item = stage.put(spread_pairs(coded, "i", "u", parts), "by_item")
+    items_needed = users_needed = None
+    if n_items > max_broadcast_rows:
+        items_needed = stage.put(by_user.select("i", "part").distinct(), "items_needed")
+    if n_users > max_broadcast_rows:
+        users_needed = stage.put(by_item.select("u", "part").distinct(), "users_needed")
+
+    user_f, item_f = None, stage.put(_init_factors(items, "i", rank, seed), "item_factors")
     for _ in range(max_iter):
-        user_f = users_keep.set(_half_step(by_user, by_item, "u", "i", item_f, rank, reg, implicit,
-                                           n_items <= max_broadcast_rows, parts))
-        item_f = items_keep.set(_half_step(by_item, by_user, "i", "u", user_f, rank, reg, implicit,
-                                           n_users <= max_broadcast_rows, parts))
+        last_users, last_items = user_f, item_f
+        user_f = stage.put(_half_step(by_user, items_needed, "u", "i", item_f, rank, reg, implicit, parts), "user_factors")
+        item_f = stage.put(_half_step(by_item, users_needed, "i", "u", user_f, rank, reg, implicit, parts), "item_factors")
+        for done in filter(None, (last_users, last_items)):
+            stage.drop(done)
     fc = factor_cols(rank)
     user_vectors = stage.put(users.join(user_f, "u").select(F.col("user").alias("id"), F.col("u").alias("code"), *fc), "user_vectors")
     item_vectors = stage.put(items.join(item_f, "i").select(F.col("item").alias("id"), F.col("i").alias("code"), *fc), "item_vectors")
-    users_keep.release()
-    items_keep.release()
-    by_user.unpersist()
-    by_item.unpersist()
-    # the coded pairs and the vectors were written on their own; these inputs are unreferenced
-    for done in (pairs, users, items):
+    # the coded pairs and the vectors were written on their own; nothing reads the rest any more
+    for done in filter(None, (pairs, users, items, by_user, by_item, items_needed, users_needed, user_f, item_f)):
         stage.drop(done)
     model = FactorModel(rank, implicit, user_vectors, item_vectors,
                         {"max_iter": max_iter, "reg": reg, "alpha": alpha, "seed": seed})

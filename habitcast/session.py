@@ -128,30 +128,31 @@ class Stage:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = scratch_path(spark, "habitcast-stage", f"{job}-{new_run_id()}")
-        self._paths: list[str] = []
+        self._tables: list[tuple[DataFrame, str]] = []
         self._count = 0
 
     def put(self, df: DataFrame, label: str) -> DataFrame:
         self._count += 1
         path = f"{self.root}/{label}-{self._count}"
         df.write.mode("errorifexists").parquet(path)
-        self._paths.append(path)
-        return self.spark.read.parquet(path)
-
-    def drop(self, df: DataFrame) -> None:
-        """Remove the folder behind a staged table once nothing reads it any more."""
-        files = set(df.inputFiles())
-        for path in list(self._paths):
-            if any(f.startswith(path) or path.split(":", 1)[-1] in f for f in files):
+        # with the schema given, no job has to read it from the files
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove the files behind a table that :meth:`put` returned, once nothing reads it any more."""
+        for known, path in self._tables:
+            if known is table:
                 fs, p = _fs_and_path(self.spark, path)
                 fs.delete(p, True)
-                self._paths.remove(path)
+        self._tables = [(known, path) for known, path in self._tables if known is not table]
 
     def close(self) -> None:
         fs, p = _fs_and_path(self.spark, self.root)
         if fs.exists(p):
             fs.delete(p, True)
-        self._paths.clear()
+        self._tables.clear()
 
     def __enter__(self) -> "Stage":
         return self

@@ -149,3 +149,16 @@ def test_shuffled_factor_path_equals_broadcast_path(spark):
     a = {(r.user, r.item): r.score for r in small.score_pairs(coded.select("user", "item")).collect()}
     b = {(r.user, r.item): r.score for r in large.score_pairs(coded.select("user", "item")).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_a_hot_user_is_split_over_parts(spark):
+    """One user holds half of all pairs; still no part holds more than twice the mean."""
+    from pyspark.sql import functions as F
+
+    half = 20_000
+    hot = spark.range(half).select(F.lit(0).alias("u"), F.col("id").cast("int").alias("i"))
+    rest = spark.range(half).select((F.col("id") % 5_000 + 1).cast("int").alias("u"), (F.col("id") % 977).cast("int").alias("i"))
+    pairs = hot.union(rest).select("u", "i", *[F.lit(1.0).alias(c) for c in als.WEIGHTS])
+    for by, other in (("u", "i"), ("i", "u")):
+        sizes = [r["count"] for r in als.spread_pairs(pairs, by, other, 10).groupBy("part").count().collect()]
+        assert sum(sizes) == 2 * half and max(sizes) <= 2 * (2 * half / 10)
