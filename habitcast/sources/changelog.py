@@ -34,6 +34,10 @@ class ChangeLog:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch was written to its end."""
+        return path_exists(self.spark, join_path(self.path, f"{BATCH_COL}={int(batch_id)}/_SUCCESS"))
+
     def _base_id(self) -> int | None:
         base = join_path(self.path, "_base")
         if not path_exists(self.spark, base):

@@ -30,7 +30,7 @@ from habitcast.session import ensure_utc, scratch_path
 from habitcast.sources.cells import CELL_KEY
 from habitcast.sources.changelog import ChangeLog
 
-STATE_LAYOUT = "v2"  # part of the default state folders; bump when a job's state layout changes
+STATE_LAYOUT = "v3"  # part of the default state folders; bump when a job's state layout changes
 
 
 # ---------------------------------------------------------------------------------------------
@@ -65,6 +65,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 COMPACT_EVERY = 100  # micro-batches between base snapshots of a change log
+OPENING_BATCH = -1  # comes before every micro-batch: what a table starts with
 
 
 def _compacted(log: ChangeLog, keys, order=("batch_id",)) -> ChangeLog:
@@ -296,28 +297,35 @@ def run_forecast_refresh(spark: SparkSession, source: str, folder: str, grid: Gr
                          horizon: int = HORIZON, max_files_per_trigger: int | None = None) -> DataFrame:
     """Re-forecast the next active times of the users with new activity in each micro-batch.
 
-    Active slots are logged per micro-batch; for the users a micro-batch touches, their whole
-    slot history is read back, their model refitted, and their forecast row replaced.
+    Activity times are logged per micro-batch, also those outside ``grid``, so that a later run can
+    move it. Every grid has its own forecast table. When a run opens a new one, it first forecasts
+    all users that the log shows active in the grid; after that, only users a micro-batch touches
+    are forecast again, from their whole activity in the grid.
     """
     ensure_utc(spark)
     obs = _observations(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    inside = obs.where(grid.contains(F.col("timestamp")))
-    slots_log = ChangeLog(spark, folder + "/slots")
-    forecasts_log = ChangeLog(spark, folder + "/table")
-    as_of = grid.end
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        active = batch.select(*KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).distinct()
-        slots_log.write_batch(active, batch_id)
-        touched = active.select(*KEY_COLS).distinct()
-        history = slots_log.read_all().join(touched, KEY_COLS, "left_semi").select(*KEY_COLS, "slot").distinct()
-        f = fc.fit_forecast_arima(active_slots(history), grid.size, order, horizon)
-        rows = f.select(content_row_key(*KEY_COLS).alias("row_key"), *KEY_COLS,
-                        fc.next_times_text(F.col("forecast"), fc.default_threshold(), as_of).alias("next_times"),
+    activity_log = ChangeLog(spark, folder + "/activity")
+    name = f"{grid.start:%Y%m%dT%H%M%S}-{grid.step_seconds}x{grid.size}"
+    forecasts_log = ChangeLog(spark, f"{folder}/forecasts/{name}")
+
+    def forecast(history: DataFrame) -> DataFrame:
+        slots = history.where(grid.contains(F.col("timestamp"))).select(
+            *KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).distinct()
+        f = fc.fit_forecast_arima(active_slots(slots), grid.size, order, horizon)
+        return f.select(content_row_key(*KEY_COLS).alias("row_key"), *KEY_COLS,
+                        fc.next_times_text(F.col("forecast"), fc.default_threshold(), grid.end).alias("next_times"),
                         F.lit(1.0).alias("score"))
-        forecasts_log.write_batch(rows, batch_id)
 
-    run_to_end(inside.writeStream.foreachBatch(write), folder + "/checkpoint")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        activity_log.write_batch(batch.select(*KEY_COLS, "timestamp").distinct(), batch_id)
+        stored = activity_log.read_all()
+        touched = stored.where((F.col("batch_id") == batch_id) & grid.contains(F.col("timestamp"))).select(*KEY_COLS).distinct()
+        forecasts_log.write_batch(forecast(stored.join(touched, KEY_COLS, "left_semi")), batch_id)
+
+    known = activity_log.read_all()
+    if known is not None and not forecasts_log.has_batch(OPENING_BATCH):
+        forecasts_log.write_batch(forecast(known), OPENING_BATCH)
+    run_to_end(obs.writeStream.foreachBatch(write), folder + "/checkpoint")
     return _or_empty(_compacted(forecasts_log, KEY_COLS).latest(KEY_COLS), spark,
                      "row_key string, enterpriseid string, userid string, next_times string, score double")
 

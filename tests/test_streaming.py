@@ -132,3 +132,24 @@ def test_windowed_stream_drops_rows_later_than_the_watermark(spark, tmp_folder):
     got = {(r.window_start.hour, r.n_events, r.n_users) for r in out}
     assert (10, 2, 2) in got and (12, 1, 1) in got
     assert all(h not in (13, 14) for h, _, _ in got)  # windows still open at the end
+
+
+def test_forecast_stream_follows_a_moved_window(spark, tmp_folder):
+    """A second run with a later window forecasts every user as a batch job would, old activity included."""
+    from datetime import timedelta
+
+    src = os.path.join(tmp_folder, "in")
+    paths = _split("user_times", src)
+    held = paths[-1] + ".later"
+    os.rename(paths[-1], held)
+    first, second = time_grid(AS_OF - timedelta(days=7)), time_grid(AS_OF)
+    settings = {"order": (4, 0, 1), "horizon": 20}
+    glob = src + "/*.parquet"
+    for grid in (first, second):
+        out = jobs.run_forecast_refresh(spark, glob, tmp_folder + "/job", grid, **settings)
+        stored = spark.read.parquet(*[p for p in paths if os.path.exists(p)])
+        want = forecasts.forecast_rows(forecasts.active_from_activity(stored, grid), grid, grid.end, **settings)
+        columns = ["enterpriseid", "userid", "next_times", "score"]
+        _same(out.select(columns), want.select(columns))
+        if os.path.exists(held):
+            os.rename(held, paths[-1])
