@@ -17,16 +17,17 @@ from habitcast.llm.common import arrow_batches, prepare_workers
 from habitcast.llm.suffix_array import suffix_array
 from habitcast.session import Stage
 
-# A place is one long: a checksum of the text (15 bits), the first start (34), the distance to the
-# anchor (7) and the number of starts less one (7). In order of document and place, earlier strings
-# come first.
+# A text is known by its id and 79 bits of its SHA-256: 64 in ``twin``, 15 in every place. A place is
+# one long: those 15 bits, the first start (34), the distance to the anchor (7) and the number of
+# starts less one (7). In order of key, twin and place, earlier strings come first.
 START, CHECK = 14, 48
 #: Ranges of the anchor's distance that are looked at apart when strings are thinned out.
 RANGES = 4
-PLACES = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("key", pa.int64()), ("place", pa.int64())])
-SORTED = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("place", pa.int64()), ("compare", pa.bool_())])
-STRINGS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("place", pa.int64()), ("string", pa.binary())])
-SPANS = pa.schema([("key", pa.int64()), ("place", pa.int64())])
+WHERE = [("key", pa.int64()), ("twin", pa.int64()), ("place", pa.int64())]
+PLACES = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *WHERE])
+SORTED = pa.schema([("anchor", pa.int64()), *WHERE, ("compare", pa.bool_())])
+STRINGS = pa.schema([("anchor", pa.int64()), *WHERE, ("string", pa.binary())])
+SPANS = pa.schema(WHERE)
 #: Segments held at a time when a task drops repeats of its own, and bytes sorted at a time.
 HELD, SORTED_BYTES = 1 << 18, 1 << 18
 
@@ -39,24 +40,25 @@ def _places(length: int):
     """Segments of every text. Repeats within a task are settled there: their digest is 0."""
 
     def settle(held: list[tuple]) -> pa.RecordBatch:
-        anchor, digest, doc, place = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((place, doc, digest, anchor))
-        anchor, digest, doc, place = (c[order] for c in (anchor, digest, doc, place))
+        anchor, digest, doc, twin, place = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((place, twin, doc, digest, anchor))
+        anchor, digest, doc, twin, place = (c[order] for c in (anchor, digest, doc, twin, place))
         first = np.ones(len(anchor), dtype=bool)
         first[1:] = (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])
         source = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        same = (doc == doc[source]) & (place == place[source])
+        same = (doc == doc[source]) & (twin == twin[source]) & (place == place[source])
         # settled ones only travel on; any even deal will do
         anchor = np.where(same, anchor, doc * 0x2545F4914F6CDD1D + place * 0x1B873593)
         keep = first | ~same
-        return _batch(PLACES, *(c[keep] for c in (anchor, np.where(same, digest | 1, 0), doc, place)))
+        return _batch(PLACES, *(c[keep] for c in (anchor, np.where(same, digest | 1, 0), doc, twin, place)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for doc, check, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            for doc, twin, check, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
                 for start, starts, anchor, away, digest in segments(text.as_py(), length):
-                    held.append((anchor, digest, np.full(len(start), doc), check << CHECK | start << START | away << 7 | starts - 1))
+                    held.append((anchor, digest, np.full(len(start), doc), np.full(len(start), twin),
+                                 check << CHECK | start << START | away << 7 | starts - 1))
                     size += len(start)
                 if size >= HELD:
                     yield settle(held)
@@ -74,14 +76,14 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digests under one anchor may share some strings and have to be compared. Anchors met once are
     dropped. Only the last row and one undecided row are carried from batch to batch.
     """
-    last = np.zeros((4, 0), dtype=np.int64)  # the first row of the current digest
-    waiting = np.zeros((4, 0), dtype=np.int64)  # the only digest of the current anchor so far
+    last = np.zeros((5, 0), dtype=np.int64)  # the first row of the current digest
+    waiting = np.zeros((5, 0), dtype=np.int64)  # the only digest of the current anchor so far
     crowded = None
     for batch in batches:
         rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         settled = rows[:, rows[1] == 0]
         if settled.shape[1]:
-            yield _batch(SORTED, settled[0], settled[2], settled[3], np.zeros(settled.shape[1], dtype=bool))
+            yield _batch(SORTED, settled[0], *settled[2:], np.zeros(settled.shape[1], dtype=bool))
         rows = np.concatenate([last, rows[:, rows[1] != 0]], axis=1)
         if not rows.shape[1]:
             continue
@@ -89,7 +91,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
         source = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
         again = (rows[2:] != rows[2:, source]).any(axis=0)
-        yield _batch(SORTED, *rows[[0, 2, 3]][:, again], np.zeros(again.sum(), dtype=bool))
+        yield _batch(SORTED, *rows[[0, 2, 3, 4]][:, again], np.zeros(again.sum(), dtype=bool))
         first[:last.shape[1]] = False
         last = rows[:, source[-1:]]
         new = np.concatenate([waiting, rows[:, first]], axis=1)
@@ -99,12 +101,12 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = near[1:] | near[:-1]
         if crowded is not None:
             several |= new[0] == crowded
-        yield _batch(SORTED, *new[[0, 2, 3]][:, several], np.ones(several.sum(), dtype=bool))
+        yield _batch(SORTED, *new[[0, 2, 3, 4]][:, several], np.ones(several.sum(), dtype=bool))
         waiting = new[:, -1:] if not several[-1] else new[:, :0]
         crowded = int(new[0, -1]) if several[-1] else None
 
 
-def earlier_strings(strings: Sequence[bytes], order: Sequence[tuple[int, int]],
+def earlier_strings(strings: Sequence[bytes], order: Sequence[tuple[int, int, int]],
                     length: int) -> Iterator[tuple[int, int, int]]:
     """Runs ``(string, first start, starts)`` of ``length``-byte substrings that also start earlier.
 
@@ -135,7 +137,7 @@ def earlier_strings(strings: Sequence[bytes], order: Sequence[tuple[int, int]],
         yield int(owner[run[0]]), int(offset[run[0]]), len(run)
 
 
-def thin_out(rows: list[tuple], length: int) -> list[tuple[tuple[int, int], int, bytes]]:
+def thin_out(rows: list[tuple], length: int) -> list[tuple[tuple[int, int, int], int, bytes]]:
     """The parts of strings that may hold a ``length``-byte substring of another one: (order, start, part).
 
     Substrings whose anchor lies about equally far in have most of their bytes in common. Where no
@@ -143,30 +145,33 @@ def thin_out(rows: list[tuple], length: int) -> list[tuple[tuple[int, int], int,
     """
     step = -(-(length - GRAM + 1) // RANGES)
     cores, seen = [], Counter()
-    for anchor, _, place, string in rows:
+    for anchor, _, _, place, string in rows:
         away, starts = place >> 7 & 127, (place & 127) + 1
         own = [(anchor, near, string[away - near:away - near - step + 1 + length])
                for near in range(0, length - GRAM + 1, step) if away - starts + 1 - step < near <= away]
         seen.update(own)
         cores.append(own)
     out = []
-    for (_, doc, place, string), own in zip(rows, cores):
+    for (_, doc, twin, place, string), own in zip(rows, cores):
         away, last = place >> 7 & 127, place & 127
         shared = [key[1] for key in own if seen[key] > 1]
         if shared:
             first, last = max(0, away - shared[-1] - step + 1), min(last, away - shared[0])
-            out.append(((doc, place), (place >> START & (1 << CHECK - START) - 1) + first, string[first:last + length]))
+            out.append(((doc, twin, place), (place >> START & (1 << CHECK - START) - 1) + first, string[first:last + length]))
     return out
 
 
 def _compare(length: int):
-    """Spans of strings sorted by anchor that also start earlier; whole anchors are sorted together."""
+    """Spans of strings sorted by anchor and place that also start earlier; whole anchors are sorted together.
+
+    Where a row is stored several times, its strings arrive as often, side by side, and count once.
+    """
 
     def settle(held: list[tuple]) -> pa.RecordBatch:
         orders, starts, strings = zip(*held) if (held := thin_out(held, length)) else ((), (), ())
-        out = [(orders[i][0], orders[i][1] >> CHECK << CHECK | starts[i] + first << START | n - 1)
+        out = [(*orders[i][:2], orders[i][2] >> CHECK << CHECK | starts[i] + first << START | n - 1)
                for i, first, n in earlier_strings(strings, orders, length)]
-        return _batch(SPANS, *(np.array(c, dtype=np.int64) for c in (zip(*out) if out else ((), ()))))
+        return _batch(SPANS, *(np.array(c, dtype=np.int64) for c in (zip(*out) if out else ((), (), ()))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -175,8 +180,10 @@ def _compare(length: int):
                 if size >= SORTED_BYTES and row[0] != held[-1][0]:
                     yield settle(held)
                     held, size = [], 0
+                if held and row[:4] == held[-1][:4]:
+                    continue
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if held:
             yield settle(held)
 
@@ -186,11 +193,11 @@ def _compare(length: int):
 def _strings(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for doc, wanted, text in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for doc, twin, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:]):
                 text = text.as_py()
                 for anchor, place in zip(wanted.values.field(0).to_pylist(), wanted.values.field(1).to_pylist()):
                     start = place >> START & (1 << CHECK - START) - 1
-                    yield anchor, doc, place, text[start:start + (place & 127) + length]
+                    yield anchor, doc, twin, place, text[start:start + (place & 127) + length]
 
         for batch in batches:
             yield from arrow_batches(rows(batch), STRINGS)
@@ -231,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     segments share an anchor, their bytes are fetched and a suffix array tells which strings repeat.
 
     Null texts count as empty. Rows without an id come before all others. Copies of a row (same id
-    and text) are one document and all get its result; texts that share an id are ordered by checksum.
+    and text) are one document and all get its result; different texts that share an id are ordered by hash.
     """
     kept = _with_cuts(docs.select("doc_id", "text"), length)
     return kept.select("doc.doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
@@ -262,21 +269,23 @@ def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
     stage = Stage(spark, "passages")
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("key")
-    whole = docs.select(key, (F.crc32(data) % (1 << 15)).alias("check"), data.alias("data"),
-                        F.struct(*docs.columns).alias("doc"))
-    texts = whole.select("key", "check", "data")
+    sha = F.sha2(data, 256)
+    twin = F.conv(F.substring(sha, 1, 16), 16, -10).cast("long").alias("twin")
+    check = F.shiftright(F.conv(F.substring(sha, 17, 4), 16, 10).cast("long"), 1).alias("check")
+    whole = docs.select(key, twin, check, data.alias("data"), F.struct(*docs.columns).alias("doc"))
+    texts = whole.select("key", "twin", "check", "data")
 
     places = texts.mapInArrow(_places(length), from_arrow_schema(PLACES))
-    found = stage.put(places.repartition("anchor").sortWithinPartitions("anchor", "digest", "key", "place")
+    found = stage.put(places.repartition("anchor").sortWithinPartitions("anchor", "digest", *SPANS.names)
                       .mapInArrow(_repeats, from_arrow_schema(SORTED)), "places")
     of_text = F.shiftright("place", CHECK).alias("check")
-    wanted = (found.where("compare").groupBy("key", of_text)
+    wanted = (found.where("compare").groupBy("key", "twin", of_text)
               .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
-    strings = (texts.join(wanted, ["key", "check"]).select("key", "wanted", "data")
+    strings = (texts.join(wanted, ["key", "twin", "check"]).select("key", "twin", "wanted", "data")
                .mapInArrow(_strings(length), from_arrow_schema(STRINGS)))
-    shared = stage.put(strings.repartition("anchor").sortWithinPartitions("anchor")
+    shared = stage.put(strings.repartition("anchor").sortWithinPartitions("anchor", *SPANS.names)
                        .mapInArrow(_compare(length), from_arrow_schema(SPANS)), "shared")
-    spans = (found.where("not compare").select("key", "place").union(shared)
-             .groupBy("key", of_text).agg(F.collect_list("place").alias("places")))
-    return whole.join(spans, ["key", "check"], "left").select(
+    spans = (found.where("not compare").select(*SPANS.names).union(shared)
+             .groupBy("key", "twin", of_text).agg(F.collect_list("place").alias("places")))
+    return whole.join(spans, ["key", "twin", "check"], "left").select(
         "doc", "data", _cut(length)("data", "places").alias("cut"))

@@ -80,6 +80,28 @@ def test_repeated_passages_equal_brute_force(spark, docs, none, batch):
     assert by_id(whole)[4]["text"] is None
 
 
+def test_repeated_rows_keep_what_occurs_once(spark):
+    rows = []
+    for i in range(0, 90, 3):  # a row stored twice comes first; later texts share parts of it
+        text = words(60, 1_000 + i)
+        rows += [(i, text)] * 2 + [(i + 1, words(20, 2_000 + i) + text[40:220] + words(20, 3_000 + i)),
+                                   (i + 2, words(20, 4_000 + i) + text[90:260] + words(20, 5_000 + i))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.remove_repeats(table).collect()
+    assert len(found) == len(rows)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == passages_by_force(table.collect(), 100)
+
+
+def test_texts_without_an_id_keep_what_occurs_once(spark):
+    own = [f"{words(20 + i % 40, 10_000 + i)} {i}" for i in range(1_200)]  # two that share a passage end differently
+    shared = [words(60, 20_000 + i) for i in range(600)]
+    table = spark.createDataFrame([(None, f"{a}|{shared[i // 2]}") for i, a in enumerate(own)], "doc_id long, text string")
+    kept = [bytes(r["kept"]).decode() for r in passages.remove_repeats(table).collect()]
+    whole = {f"{a}|{shared[i // 2]}" for i, a in enumerate(own)}
+    assert sum(k in whole for k in kept) == 600
+    assert sorted(k.split("|")[0] for k in kept) == sorted(own)
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, none):
     base = words(200, 9).split()
     draw, chain = random.Random(2), []
