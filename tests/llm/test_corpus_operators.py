@@ -233,6 +233,16 @@ def test_licenses_are_found_where_they_are(spark, docs, none):
     assert licenses.scan_licenses(none, notices).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = {(name, i): t for name, ts in licenses.NOTICES.items() for i, t in enumerate(ts)}
+    rows = [(i, f"{words(30, i)} {t} {words(30, 900 + i)}") for i, t in enumerate(texts.values())]
+    rows.append((900, texts["GPL-2.0", 1].replace("either version", "version")))
+    rows.append((901, texts["GPL-2.0", 1] + " " + texts["GPL-3.0", 1]))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.notice_table(spark))
+    assert sorted((r["doc_id"], r["license"]) for r in found.collect()) == [
+        *((i, name) for i, (name, _) in enumerate(texts)), (900, "GPL-2.0"), (901, "GPL-2.0"), (901, "GPL-3.0")]
+
+
 def test_fingerprints(spark, docs, none):
     text = ("the quick fox jumps over the lazy dog and the old cat sleeps in the warm sun while "
             "a small bird sings to the tall tree near the river bank")
