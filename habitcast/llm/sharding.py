@@ -13,8 +13,9 @@ def interleave_shards(df: DataFrame, source: str, identity: list[str], shards: i
     """Deal all rows into ``shards`` shards whose source mixture is that of the whole table.
 
     The rows of a source are shuffled by a seeded hash of ``identity`` and ranked; row r of n gets
-    the fractional rank (r + 1/2) / n. In order of fractional rank every stretch holds the sources
-    in proportion, so the table is cut there into runs whose row counts differ by one at most.
+    the fractional rank (r + u) / n, with one u in [0, 1) for each source from a seeded hash of it. In
+    order of fractional rank every stretch holds the sources in proportion, and sources of few rows
+    spread over all of it. The table is cut there into runs whose row counts differ by one at most.
 
     Adds ``shard`` (int, from 0) and ``slot`` (long, position in the shard, from 0). Null sources
     form a source of their own; rows equal in ``identity`` are interchangeable and each get a slot.
@@ -27,7 +28,7 @@ def interleave_shards(df: DataFrame, source: str, identity: list[str], shards: i
     ranked = number_rows(drawn, "_drawn", identity, "_rank", groups=[source])
     sizes = df.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("_rows"))
     placed = ranked.join(sizes, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
-        "_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+        "_fraction", (F.col("_rank") + hash_position(F.lit(seed), F.col(source))) / F.col("_rows"))
     place = number_rows(placed, "_fraction", ["_drawn", *identity], "_place")
     shard = F.expr(f"(_place * {shards}L) div {total}L")
     first = F.expr(f"(shard * {total}L + {shards - 1}L) div {shards}L")

@@ -220,6 +220,15 @@ def test_shards_are_even_and_hold_the_mixture(spark, docs, none):
     assert sharding.shard_documents(none).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = spark.range(4_000).selectExpr("id as doc_id", "concat('t', id) as text",
+                                         "if(id < 2000, 'large', concat('site', if(id < 3000, id, id div 2))) as source")
+    found = sharding.shard_documents(rows, shards=10).collect()
+    for low, high in ((0, 2_000), (2_000, 3_000), (3_000, 4_000)):  # one source, sources of one row and of two
+        shares = [sum(r["shard"] == s and low <= r["doc_id"] < high for r in found) for s in range(10)]
+        assert all(abs(n - (high - low) / 10) <= 40 for n in shares)
+
+
 def test_licenses_are_found_where_they_are(spark, docs, none):
     notices = licenses.notice_table(spark)
     long = licenses.NOTICES["MIT"][1]
