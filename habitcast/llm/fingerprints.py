@@ -13,6 +13,8 @@ ANCHORS = (
     "el los las y que una por con para del se su al lo como"
 ).split()
 CHAIN, MARK = 3, "\u0001"
+#: Common words stand before at least one in so many content words where a text is in one of these languages.
+RAREST = 20
 
 
 def fingerprint(text: Column) -> Column:
@@ -20,8 +22,10 @@ def fingerprint(text: Column) -> Column:
 
     A spot is a chain of three content words that follows one or more common words; common words
     within the chain are skipped. Page furniture such as menus holds few common words and so hardly
-    counts. A text without any common word takes a chain from every word on. Case, marks and white
-    space don't matter. Null and empty texts, and those without letters or digits, have no spots.
+    counts. Where common words stand before fewer than one in ``RAREST`` content words of the whole
+    text, as in other languages that quote a title, a chain is taken from every word on. Case, marks
+    and white space don't matter. Null and empty texts, and those without letters or digits, have no
+    spots.
     """
     plain = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     anchors = "|".join(dict.fromkeys(ANCHORS))
@@ -36,7 +40,8 @@ def _chains(words: Column) -> Column:
     following = F.arrays_zip(*[F.slice(words, i + 1, F.greatest(F.size(words), F.lit(1))).alias(f"w{i}")
                                for i in range(CHAIN)])
     marked = F.filter(following, lambda c: c["w0"].startswith(MARK))
-    chosen = F.when(F.exists(words, lambda w: w.startswith(MARK)), marked).otherwise(following)
+    anchored = F.size(F.filter(words, lambda w: w.startswith(MARK)))
+    chosen = F.when(anchored * RAREST >= F.size(words), marked).otherwise(following)
     return F.transform(chosen, lambda c: F.hash(F.translate(F.concat_ws(" ", *[c[f"w{i}"] for i in range(CHAIN)]), MARK, "")))
 
 

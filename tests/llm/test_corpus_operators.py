@@ -265,6 +265,16 @@ def test_fingerprints(spark, docs, none):
     assert len(by_id(docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("spots")))) == 13
 
 
+def test_fingerprints_of_texts_that_quote_another_language(spark):
+    cyrillic = ("ка", "ло", "ми", "ру", "те", "со", "ба", "не")
+    text = f"{words(100, 1, cyrillic)} the {words(100, 2, cyrillic)}"
+    edited = text.split()
+    edited[20] = "changed"
+    table = spark.createDataFrame([(1, text), (2, " ".join(edited))], "doc_id long, text string")
+    spots = {r["doc_id"]: set(r["spots"]) for r in table.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("spots")).collect()}
+    assert len(spots[1]) > 150 and 0.9 < len(spots[1] & spots[2]) / len(spots[1] | spots[2]) < 1
+
+
 def test_pipeline_on_odd_rows(spark, docs, none, tmp_folder):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs.write.parquet(f"{tmp_folder}/documents.parquet")
