@@ -5,12 +5,16 @@ Every job is a function ``job(spark, root)`` that reads whole tables and returns
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitcast.llm import bpe, language, licenses, near_duplicates, packing, passages, sharding, toxicity, vector_search
+from habitcast.llm import (
+    bpe, collocations, language, licenses, near_duplicates, packing, passages, repeated_windows, sharding, toxicity,
+    vector_codes, vector_search)
+from habitcast.session import Stage
 from habitcast.sources.tables import read_input
 
 LONGEST_SEQUENCE = 2048
@@ -80,3 +84,26 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License notices in every document, with their places."""
     return licenses.scan_licenses(read_input(spark, root, "documents"), licenses.notice_table(spark))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    return collocations.find_collocations(read_input(spark, root, "documents"))
+
+
+def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without windows of 35 words that also start elsewhere."""
+    kept = repeated_windows.remove_repeated_windows(read_input(spark, root, "documents"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and the error of all rows of its label."""
+    coded, books = vector_codes.compress_vectors(read_input(spark, root, "embeddings"))
+    stage = Stage(spark, "vector-codes")
+    coded = stage.put(coded, "codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    digest = hashlib.sha256(vector_codes.codebook_text(books).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
