@@ -22,7 +22,7 @@ MOST_CELLS, ROWS = 1 << 28, 2
 HELD = 1 << 19
 # ``windows`` is 0 for a window still to be compared, -1 for one that stands for others known to
 # repeat, and otherwise the length of a run of windows known to repeat.
-PLACES = pa.schema([("high", pa.int64()), ("low", pa.int64()), ("doc", pa.int64()), ("twin", pa.int64()),
+PLACES = pa.schema([("high", pa.int64()), ("low", pa.int32()), ("doc", pa.int64()), ("twin", pa.int32()),
                     ("place", pa.int32()), ("windows", pa.int32())])
 RUNS = pa.schema(list(PLACES)[2:])
 CELLS = pa.schema([("cell", pa.int32()), ("n", pa.int32())])
@@ -126,7 +126,8 @@ def _places(width: int, size: int, sketch):
             at = np.flatnonzero(likely)
             row, hashes = windows.words.row, windows.words.hashes
             first = np.searchsorted(row, np.arange(len(batch)))
-            high, low = (window_hashes(h, width)[at].view(np.int64) for h in (hashes, mix(hashes + np.uint64(1))))
+            high = window_hashes(hashes, width)[at].view(np.int64)
+            low = (window_hashes(mix(hashes + np.uint64(1)), width)[at] >> np.uint64(33)).view(np.int64)
             held.append(np.stack([high, low, doc[row[at]], twin[row[at]], at - first[row[at]]]))
             n += len(at)
             if n >= HELD:
@@ -195,7 +196,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
     A first pass counts in a count-min sketch: each task fills its own counters, and their sums
     never fall below the true count. A window is counted under its core, the third of its words
     with the least hash, which occurs at least as often as the window. A second pass sends on only
-    windows whose estimate is two or more, and groups them by 128 bits of hash. The sketch grows
+    windows whose estimate is two or more, and groups them by 95 bits of hash. The sketch grows
     with the corpus up to ``MOST_CELLS`` bits; a corpus that overfills it has more windows
     compared, with the same result.
 
@@ -207,8 +208,8 @@ def remove_repeated_windows(docs: DataFrame, width: int = 35) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("data")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc")
-    texts = docs.select("doc_id", data, doc).withColumn("twin", F.xxhash64("data"))
+    texts = docs.select("doc_id", data).withColumns(
+        {"doc": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("data")), "twin": F.hash("data")})
     n_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     size = min(MOST_CELLS, max(1 << 16, 1 << (n_bytes // 16).bit_length()))
 
