@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from habitcast.llm.common import hash_position, prepare_workers
+from habitcast.llm.words import WordEncoder
 
 UNKNOWN = "und"
 #: Hash space of the n-grams, orders of the n-grams, and characters handled at a time.
@@ -123,6 +124,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
     shared = spark.sparkContext.broadcast(model)
 
     def predict(texts: pd.Series) -> pd.DataFrame:
+        WordEncoder.forget()
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
     return F.pandas_udf(predict, "lang_pred string, score double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ PLACES = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), *WHERE])
 SORTED = pa.schema([("anchor", pa.int64()), *WHERE, ("compare", pa.bool_())])
 STRINGS = pa.schema([("anchor", pa.int64()), *WHERE, ("string", pa.binary())])
 SPANS = pa.schema(WHERE)
+#: Strings under one anchor beyond which each of their substrings is dealt out by itself.
+CROWDED = 4_096
 #: Segments held at a time when a task drops repeats of its own, and bytes sorted at a time.
 HELD, SORTED_BYTES = 1 << 18, 1 << 18
 
@@ -165,6 +168,7 @@ def _compare(length: int):
     """Spans of strings sorted by anchor and place that also start earlier; whole anchors are sorted together.
 
     Where a row is stored several times, its strings arrive as often, side by side, and count once.
+    Strings of ``length`` bytes that equal the one before them repeat it and need not be held.
     """
 
     def settle(held: list[tuple]) -> pa.RecordBatch:
@@ -176,14 +180,20 @@ def _compare(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
+            again: list[tuple] = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if size >= SORTED_BYTES and row[0] != held[-1][0]:
                     yield settle(held)
                     held, size = [], 0
                 if held and row[:4] == held[-1][:4]:
                     continue
+                if held and len(row[4]) == length and row[0] == held[-1][0] and row[4] == held[-1][4]:
+                    again.append(row[1:4])
+                    continue
                 held.append(row)
                 size += len(row[4])
+            if again:
+                yield _batch(SPANS, *np.array(again, dtype=np.int64).T)
         if held:
             yield settle(held)
 
@@ -191,13 +201,21 @@ def _compare(length: int):
 
 
 def _strings(length: int):
+    """The strings at the wanted places. Under crowded anchors, each substring goes by its own hash."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
             for doc, twin, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:2]), *batch.columns[2:]):
                 text = text.as_py()
-                for anchor, place in zip(wanted.values.field(0).to_pylist(), wanted.values.field(1).to_pylist()):
+                for anchor, place, crowded in zip(*(wanted.values.field(i).to_pylist() for i in range(3))):
                     start = place >> START & (1 << CHECK - START) - 1
-                    yield anchor, doc, twin, place, text[start:start + (place & 127) + length]
+                    if not crowded:
+                        yield anchor, doc, twin, place, text[start:start + (place & 127) + length]
+                        continue
+                    for i in range((place & 127) + 1):  # one start, i bytes nearer to the anchor
+                        string = text[start + i:start + i + length]
+                        key = int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
+                        yield key, doc, twin, (place >> 7 << 7) + (i << START) - (i << 7), string
 
         for batch in batches:
             yield from arrow_batches(rows(batch), STRINGS)
@@ -236,6 +254,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Equal strings contain the same anchor, so texts are cut into segments by anchor and only short
     digests of those are shuffled. Whole repeated segments need no further look. Where different
     segments share an anchor, their bytes are fetched and a suffix array tells which strings repeat.
+    If very many do, as around a common line, each of their strings is dealt out by its own hash, so
+    no task has to hold them all.
+
+    ``length`` lies between the anchors' 48 bytes and 175, the longest distance that a place records.
 
     Null texts count as empty. Rows without an id come before all others. Copies of a row (same id
     and text) are one document and all get its result; different texts that share an id are ordered by hash.
@@ -264,6 +286,8 @@ def _readable(data: str) -> Column:
 
 def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
     """Each row as ``doc``, with its text's bytes ``data`` and ``cut`` (removed runs, kept bytes)."""
+    if not GRAM <= length < GRAM + 128:
+        raise ValueError(f"length must lie between {GRAM} and {GRAM + 127}, not {length}")
     spark = docs.sparkSession
     prepare_workers(spark)
     stage = Stage(spark, "passages")
@@ -279,8 +303,10 @@ def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
     found = stage.put(places.repartition("anchor").sortWithinPartitions("anchor", "digest", *SPANS.names)
                       .mapInArrow(_repeats, from_arrow_schema(SORTED)), "places")
     of_text = F.shiftright("place", CHECK).alias("check")
-    wanted = (found.where("compare").groupBy("key", "twin", of_text)
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
+    compare = found.where("compare")
+    crowds = compare.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    wanted = (compare.join(crowds, "anchor", "left").groupBy("key", "twin", of_text)
+              .agg(F.collect_list(F.struct("anchor", "place", F.col("crowded").isNotNull())).alias("wanted")))
     strings = (texts.join(wanted, ["key", "twin", "check"]).select("key", "twin", "wanted", "data")
                .mapInArrow(_strings(length), from_arrow_schema(STRINGS)))
     shared = stage.put(strings.repartition("anchor").sortWithinPartitions("anchor", *SPANS.names)

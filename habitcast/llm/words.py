@@ -46,6 +46,11 @@ class WordEncoder:
             cls._shared[key] = cls(make(path), {t["content"]: t["id"] for t in added})
         return cls._shared[key]
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free what earlier tasks left in this process; workers serve one operator after another."""
+        cls._shared.clear()
+
     def encode(self, text: str) -> bytes:
         if self._split and "<" in text and self._split.search(text):
             return b"".join(self._special.get(part) or self._plain(part) for part in self._split.split(text))

@@ -287,3 +287,25 @@ def test_pipeline_on_odd_rows(spark, docs, none, tmp_folder):
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 1, 9, 10, 11, 12]
     assert pipeline.run(spark, tmp_folder).select("doc_id").distinct().count() == 6
     assert os.path.isdir(tmp_folder)
+
+
+def test_a_common_line_is_shared_out_over_tasks(spark, monkeypatch):
+    line = words(40, 77)[:90]
+    rows = [(i, f"{words(6, 50_000 + i)}|{line}{'|same end of the line' if i % 7 == 0 else ''}|{words(6, 60_000 + i)}") for i in range(400)]
+    table = spark.createDataFrame(rows + rows[:5], "doc_id long, text string").repartition(4)
+    expected = passages_by_force(table.collect(), 100)
+    for crowded in (50, 4_096):
+        monkeypatch.setattr(passages, "CROWDED", crowded)
+        found = passages.remove_repeats(table).collect()
+        assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
+    assert any(len(expected[i]) < len(t) for i, t in rows)
+
+
+@pytest.mark.parametrize("length", [48, 175])
+def test_shortest_and_longest_passages(spark, length):
+    shared = words(90, 1)
+    table = spark.createDataFrame([(i, words(8, i + 5) + shared[i:i + 120 + 30 * i]) for i in range(6)], "doc_id long, text string")
+    found = passages.remove_repeats(table, length).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == passages_by_force(table.collect(), length)
+    with pytest.raises(ValueError, match="length must lie"):
+        passages.remove_repeats(table, 200)
