@@ -13,11 +13,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from habitcast.functions.times import utc_millis_text
-from habitcast.operators.arima import fit_arima as _fit_one
-from habitcast.operators.arima import forecast_arima as _forecast_one
+from habitcast.operators.arima import ArimaFit, fit_arima, forecast_many, innovations
 from habitcast.operators.series import KEY_COLS
 from habitcast.session import ship_library
 
@@ -74,47 +73,118 @@ def forecast_ar1(fits: DataFrame, horizon: int = 200) -> DataFrame:
     return fits.select(*KEY_COLS, path.alias("forecast"), "key_mean")
 
 
+FIT_FIELDS = [
+    StructField("intercept", DoubleType()), StructField("ar", ArrayType(DoubleType())),
+    StructField("ma", ArrayType(DoubleType())), StructField("sigma2", DoubleType()), StructField("status", StringType()),
+]
+KEY_FIELDS = [StructField("enterpriseid", StringType()), StructField("userid", StringType())]
+LONG_AR = StructField("long_ar", ArrayType(DoubleType()))
+KEY_MEAN = StructField("key_mean", DoubleType())
+FORECAST = StructField("forecast", ArrayType(DoubleType()))
+
+
+def _spread(active: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the keys over tasks by hash: fitting is CPU-bound, and a key's series is only kilobytes."""
+    spark = active.sparkSession
+    ship_library(spark)
+    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              spark.sparkContext.defaultParallelism)
+    # a hash expression, not the key columns: the input is already partitioned by the keys, so
+    # a repartition by them would be dropped and the (few, small) partitions coalesced into one
+    return active.repartition(parts, F.xxhash64(*KEY_COLS))
+
+
+def _dense(slots: pd.Series, size: int) -> np.ndarray:
+    """The 0/1 series of ``size`` slots of every key, one row each."""
+    x = np.zeros((len(slots), size))
+    for row, active in zip(x, slots):
+        row[np.asarray(active, dtype=np.int64)] = 1.0
+    return x
+
+
 def fit_forecast_arima(active: DataFrame, size: int, order: tuple[int, int, int] = (100, 0, 1),
                        horizon: int = 200, partitions: int | None = None) -> DataFrame:
     """Fit ARIMA(p, d, q) per key and forecast ``horizon`` steps, in one pass per key.
 
     Input ``(enterpriseid, userid, slots)``: the active slots of each key's 0/1 series of
-    ``size`` slots; the dense series is built inside the task, next to the fit. Output ``(enterpriseid, userid, intercept, ar, ma, sigma2, status, forecast, key_mean)``.
-    Fitting is CPU-bound and each key's packed series is about 11 KB, so the keys are spread
-    over ``partitions`` tasks by hash rather than by bytes.
+    ``size`` slots; the dense series is built inside the task, next to the fit. Output
+    ``(enterpriseid, userid, intercept, ar, ma, sigma2, status, forecast, key_mean)``.
     """
     p, d, q = order
-    spark = active.sparkSession
-    ship_library(spark)
-    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                              spark.sparkContext.defaultParallelism)
-    schema = StructType([
-        StructField("enterpriseid", StringType()), StructField("userid", StringType()),
-        StructField("intercept", DoubleType()), StructField("ar", ArrayType(DoubleType())),
-        StructField("ma", ArrayType(DoubleType())), StructField("sigma2", DoubleType()),
-        StructField("status", StringType()), StructField("forecast", ArrayType(DoubleType())),
-        StructField("key_mean", DoubleType()),
-    ])
+    schema = StructType([*KEY_FIELDS, *FIT_FIELDS, FORECAST, KEY_MEAN])
 
     def run(batches):
-        import os
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = _dense(pdf["slots"], size)
+            fits = [fit_arima(row, p, d, q) for row in x]
+            paths, statuses = forecast_many(x, fits, d, horizon)
+            yield pd.DataFrame({
+                "enterpriseid": pdf["enterpriseid"], "userid": pdf["userid"], "intercept": [f.intercept for f in fits],
+                "ar": [f.ar for f in fits], "ma": [f.ma for f in fits], "sigma2": [f.sigma2 for f in fits],
+                "status": statuses, "forecast": list(paths), "key_mean": x.mean(axis=1)})
+
+    return _spread(active.select(*KEY_COLS, "slots"), partitions).mapInPandas(run, schema)
+
+
+def fit_arima_models(active: DataFrame, size: int, order: tuple[int, int, int] = (100, 0, 1)) -> DataFrame:
+    """Fit ARIMA(p, d, q) per key for later use: ``(enterpriseid, userid, <coefficients>, status, long_ar)``.
+
+    The rows hold all that :func:`forecast_from_models` needs. A degenerate series gives a mean
+    model whose ``status`` says why.
+    """
+    p, d, q = order
 
-        os.environ.setdefault("OMP_NUM_THREADS", "1")
+    def run(batches):
         for pdf in batches:
-            out = []
-            for e, u, slots in zip(pdf["enterpriseid"], pdf["userid"], pdf["slots"]):
-                x = np.zeros(size)
-                x[np.asarray(slots, dtype=np.int64)] = 1.0
-                fit = _fit_one(x, p, d, q)
-                path, status = _forecast_one(x, fit, d, horizon)
-                out.append((e, u, fit.intercept, fit.ar.tolist(), fit.ma.tolist(), fit.sigma2, status,
-                            path.tolist(), float(np.mean(x)) if len(x) else 0.0))
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            if not len(pdf):
+                continue
+            fits = [fit_arima(row, p, d, q) for row in _dense(pdf["slots"], size)]
+            yield pd.DataFrame({
+                "enterpriseid": pdf["enterpriseid"], "userid": pdf["userid"], "intercept": [f.intercept for f in fits],
+                "ar": [f.ar for f in fits], "ma": [f.ma for f in fits], "sigma2": [f.sigma2 for f in fits],
+                "status": [f.status for f in fits], "long_ar": [f.long_ar for f in fits]})
+
+    return _spread(active.select(*KEY_COLS, "slots")).mapInPandas(run, StructType([*KEY_FIELDS, *FIT_FIELDS, LONG_AR]))
+
+
+def forecast_from_models(active: DataFrame, models: DataFrame, size: int, order: tuple[int, int, int] = (100, 0, 1),
+                         horizon: int = 200) -> DataFrame:
+    """Continue every key's series with its stored model, without fitting.
+
+    ``active`` is as for :func:`fit_forecast_arima`, ``models`` comes from :func:`fit_arima_models`
+    with the same ``order``. A key's model first runs over its series, which may be newer than the
+    one it was fitted on, to find the errors that the forecast goes on from. Output
+    ``(enterpriseid, userid, has_fit, status, forecast, key_mean)``; a key without a model gets
+    its mean as forecast and the status 'no_fit'.
+    """
+    d = order[1]
+    model = models.select(*KEY_COLS, F.struct(*[f.name for f in FIT_FIELDS], "long_ar").alias("model"))
+    schema = StructType([*KEY_FIELDS, StructField("has_fit", BooleanType()), StructField("status", StringType()),
+                         FORECAST, KEY_MEAN])
 
-    # a hash expression, not the key columns: the input is already partitioned by the keys, so
-    # a repartition by them would be dropped and the (few, small) partitions coalesced into one
-    spread = active.select(*KEY_COLS, "slots").repartition(parts, F.xxhash64(*KEY_COLS))
-    return spread.mapInPandas(run, schema)
+    def stored(row: dict, z: np.ndarray) -> ArimaFit:
+        fit = ArimaFit(row["intercept"], *(np.array(row[c], dtype=float) for c in ("ar", "ma")), row["sigma2"],
+                       row["status"], np.zeros(0), np.array(row["long_ar"], dtype=float))
+        fit.residuals = innovations(z, fit)
+        return fit
+
+    def run(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = _dense(pdf["slots"], size)
+            known = pdf["model"].notna().to_numpy()
+            paths, statuses = np.repeat(x.mean(axis=1)[:, None], horizon, axis=1), np.full(len(x), "no_fit", dtype=object)
+            if known.any():
+                fits = [stored(m, np.diff(row, n=d) if d else row) for m, row in zip(pdf["model"][known], x[known])]
+                paths[known], statuses[known] = forecast_many(x[known], fits, d, horizon)
+            yield pd.DataFrame({"enterpriseid": pdf["enterpriseid"], "userid": pdf["userid"], "has_fit": known,
+                                "status": statuses, "forecast": list(paths), "key_mean": x.mean(axis=1)})
+
+    joined = active.select(*KEY_COLS, "slots").join(model, KEY_COLS, "left")
+    return _spread(joined).mapInPandas(run, schema)
 
 
 def default_threshold() -> Column:

@@ -70,8 +70,11 @@ def window_observations(user_times: DataFrame, grid: Grid) -> DataFrame:
     """Stored activity rows inside the grid: ``(row_key, enterpriseid, userid, timestamp)``.
 
     Cleaning and the window filter run before de-duplication, so only rows inside the window
-    are shuffled by row key.
+    are shuffled by row key. Activity with typed times (a column ``ts``), as a daily table holds
+    it, is clean already and only cut to the window.
     """
+    if "ts" in user_times.columns:
+        return user_times.where(grid.contains(F.col("ts"))).select("row_key", *KEY_COLS, F.col("ts").alias("timestamp"))
     ts = parse_activity_time("created_at")
     rows = user_times.select(
         "row_key", "enterpriseid", "userid", ts.alias("timestamp"),

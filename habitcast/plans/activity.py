@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from habitcast.functions.keys import split_tenant_key, tenant_key
 from habitcast.functions.times import parse_activity_time, utc_day, utc_hour, utc_slot_of_day, utc_weekday
@@ -17,6 +18,7 @@ from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cell_version_audit, cells_to_rows, decode_utf8
 from habitcast.sources.changelog import ChangeLog
 from habitcast.sources.sinks import write_table
+from habitcast.sources.snapshots import DailyTable
 from habitcast.sources.tables import read_input
 
 ACTIVITY_FIELDS = ["enterpriseid", "userid", "created_at"]
@@ -52,6 +54,30 @@ def load_observations_table(spark: SparkSession, root: str) -> DataFrame:
     return load_observations(_user_times(spark, root))
 
 
+DAILY_SCHEMA = StructType([
+    StructField("row_key", StringType()), StructField("enterpriseid", StringType()), StructField("userid", StringType()),
+    StructField("ts", TimestampType()), StructField("day", DateType())])
+
+
+def daily_activity(spark: SparkSession, path: str) -> DailyTable:
+    """The activity table with typed times at ``path``, partitioned by UTC day."""
+    return DailyTable(spark, path, DAILY_SCHEMA)
+
+
+def load_activity_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load activity into the daily table at ``target`` and return all its rows.
+
+    Kept is what :func:`~habitcast.operators.cleaning.activity_observations` keeps, whatever its
+    age. A load rewrites only the days it brings rows for. Loads can be repeated, split or arrive in
+    any order, and one that stopped halfway is simply run again. Forecast jobs read the table with
+    their ``daily`` parameter.
+    """
+    table = daily_activity(spark, target or Stage(spark, "daily_activity").root + "/table")
+    table.merge(_observations(spark, root).select(
+        "row_key", "enterpriseid", "userid", F.col("timestamp").alias("ts"), utc_day(F.col("timestamp")).alias("day")))
+    return table.read()
+
+
 def tenant_user_keys(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-scoped user keys of every distinct (enterpriseid, userid), split back again."""
     pairs = _user_times(spark, root).select("enterpriseid", "userid").distinct()
@@ -277,9 +303,9 @@ def approx_lateness_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 
 
 def _field_versions(cells: DataFrame) -> DataFrame:
-    """Per row key: each 'info' field's newest value and version, and the newest version overall."""
-    picked = cells.where((F.col("family") == "info") & F.col("qualifier").isin(*ACTIVITY_FIELDS))
-    aggs = []
+    """Per row key: each 'info' field's newest value and version, and the newest version of any 'info' cell."""
+    picked = cells.where(F.col("family") == "info")
+    aggs = [F.max("version").alias("version_ms")]
     for q in ACTIVITY_FIELDS:
         v = F.when(F.col("qualifier") == q, F.col("version"))
         aggs += [F.max_by("value", v).alias(f"{q}_value"), F.max(v).alias(f"{q}_version")]
@@ -294,7 +320,7 @@ def merge_field_versions(target: DataFrame | None, batch: DataFrame) -> DataFram
     the same whatever the order of batches.
     """
     both = batch if target is None else target.unionByName(batch)
-    aggs = []
+    aggs = [F.max("version_ms").alias("version_ms")]
     for q in ACTIVITY_FIELDS:
         order = F.struct(F.col(f"{q}_version"), F.col(f"{q}_value"))
         aggs += [F.max_by(f"{q}_value", F.when(F.col(f"{q}_version").isNotNull(), order)).alias(f"{q}_value"),
@@ -303,11 +329,9 @@ def merge_field_versions(target: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def field_versions_to_rows(merged: DataFrame) -> DataFrame:
-    """The visible activity rows of a merged target, with ``version_ms`` of the newest field."""
+    """The visible activity rows of a merged target, with ``version_ms`` of the newest 'info' cell."""
     return merged.select(
-        "row_key", *[decode_utf8(F.col(f"{q}_value")).alias(q) for q in ACTIVITY_FIELDS],
-        F.greatest(*[F.col(f"{q}_version") for q in ACTIVITY_FIELDS]).alias("version_ms"),
-    )
+        "row_key", *[decode_utf8(F.col(f"{q}_value")).alias(q) for q in ACTIVITY_FIELDS], "version_ms")
 
 
 def upsert_activity_cells(spark: SparkSession, target: str, cells: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -452,3 +476,6 @@ ACTIVITY_LATENESS_SQL = (
     "SELECT row_key, ts, make_timestamp(version * 1000) AS arrived, "
     "CAST(floor((version - epoch_ms(ts)) / 1000) AS BIGINT) AS delay_s FROM p "
     "WHERE ts IS NOT NULL AND version - epoch_ms(ts) > 3600000")
+
+LOAD_ACTIVITY_BY_DAY_SQL = (
+    f"WITH {OBSERVATIONS_CTE} SELECT row_key, enterpriseid, userid, ts, CAST(ts AS DATE) AS day FROM obs")

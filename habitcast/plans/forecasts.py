@@ -19,27 +19,33 @@ from habitcast.operators.series import (
     window_observations,
 )
 from habitcast.operators.cleaning import activity_observations
+from habitcast.plans.activity import daily_activity
 from habitcast.plans.sql_fragments import OBSERVATIONS_CTE
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cells_to_rows
-from habitcast.sources.sinks import write_table
-from habitcast.sources.tables import read_input, require_rows, require_table, table_path
+from habitcast.sources.sinks import read_sink, write_table
+from habitcast.sources.tables import read_input, require_input
 
 AS_OF = utc("2026-03-30T00:00:00Z")
+FITTED_AT = utc("2026-03-23T00:00:00Z")
 BACKTEST_CUTOFF = utc("2026-03-26T00:00:00Z")
 ORDER = (100, 0, 1)
 HORIZON = 200
 FIXED_THRESHOLD = 0.025
 FORECAST_TABLE = "time_forecasts"
+MODEL_TABLE = "activity_models"
 
 
 def default_grid(as_of: datetime = AS_OF) -> Grid:
     return time_grid(as_of, timedelta(days=14), timedelta(minutes=15))
 
 
-def _user_times(spark: SparkSession, root: str) -> DataFrame:
+def _activity(spark: SparkSession, root: str, grid: Grid, daily: str | None = None) -> DataFrame:
+    """Activity to place on ``grid``: the raw log, or the grid's days of the daily table at ``daily``."""
     ensure_utc(spark)
-    return read_input(spark, root, "user_times")
+    if daily is None:
+        return read_input(spark, root, "user_times")
+    return daily_activity(spark, daily).read(grid.start.date(), grid.end.date())
 
 
 def series_from_activity(user_times: DataFrame, grid: Grid) -> DataFrame:
@@ -47,84 +53,84 @@ def series_from_activity(user_times: DataFrame, grid: Grid) -> DataFrame:
     return pack_series(active_slots(slot_counts(window_observations(user_times, grid), grid)), grid)
 
 
-def _series(spark: SparkSession, root: str, grid: Grid | None = None) -> DataFrame:
-    return series_from_activity(_user_times(spark, root), grid or default_grid())
-
 
 # ---------------------------------------------------------------------------------------------
 # Grid and series
 
 
-def activity_slot_counts(spark: SparkSession, root: str) -> DataFrame:
+def activity_slot_counts(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Sparse counts of stored activities per tenant user and grid slot."""
-    grid = default_grid()
-    return slot_counts(window_observations(_user_times(spark, root), grid), grid)
+    grid = default_grid(as_of)
+    return slot_counts(window_observations(_activity(spark, root, grid), grid), grid)
 
 
-def activity_series(spark: SparkSession, root: str) -> DataFrame:
+def activity_series(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """One packed 0/1 vector of 1,344 slots per tenant user active in the window."""
-    return _series(spark, root)
+    grid = default_grid(as_of)
+    return series_from_activity(_activity(spark, root, grid), grid)
 
 
-def align_activity(spark: SparkSession, root: str) -> DataFrame:
+def align_activity(spark: SparkSession, root: str, as_of: datetime = AS_OF, daily: str | None = None) -> DataFrame:
     """Dense 0/1 rows, every slot of every active tenant user (gaps filled with 0.0)."""
-    grid = default_grid()
-    return dense_rows(_active(spark, root, grid), grid)
+    grid = default_grid(as_of)
+    return dense_rows(_active(spark, root, grid, daily), grid)
 
 
-def activity_instants(spark: SparkSession, root: str) -> DataFrame:
+def activity_instants(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """One row per active grid instant listing the active tenant user keys."""
-    grid = default_grid()
-    return to_instants(slot_counts(window_observations(_user_times(spark, root), grid), grid), grid)
+    grid = default_grid(as_of)
+    return to_instants(slot_counts(window_observations(_activity(spark, root, grid), grid), grid), grid)
 
 
 # ---------------------------------------------------------------------------------------------
 # First-order autoregression (exact, all in Spark SQL functions)
 
 
-def _active(spark: SparkSession, root: str, grid: Grid) -> DataFrame:
-    return active_slots(slot_counts(window_observations(_user_times(spark, root), grid), grid))
+def _active(spark: SparkSession, root: str, grid: Grid, daily: str | None = None) -> DataFrame:
+    return active_from_activity(_activity(spark, root, grid, daily), grid)
 
 
-def fit_ar1_per_user(spark: SparkSession, root: str) -> DataFrame:
+def fit_ar1_per_user(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """OLS AR(1) with intercept per tenant user, with the series mean and a status."""
-    grid = default_grid()
+    grid = default_grid(as_of)
     return fc.fit_ar1(_active(spark, root, grid), grid.size).select(
         *KEY_COLS, "intercept", "phi", "key_mean", "status")
 
 
-def _ar1_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    grid = default_grid()
+def _ar1_forecasts(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    grid = default_grid(as_of)
     return fc.forecast_ar1(fc.fit_ar1(_active(spark, root, grid), grid.size), HORIZON)
 
 
-def forecast_ar1(spark: SparkSession, root: str) -> DataFrame:
+def forecast_ar1(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """AR(1) forecasts, 200 rows per tenant user (step 0 falls on ``as_of``)."""
-    f = _ar1_forecasts(spark, root)
+    f = _ar1_forecasts(spark, root, as_of)
     return f.select(*KEY_COLS, F.posexplode("forecast").alias("step", "forecast"), "key_mean").select(
         *KEY_COLS, F.col("step").cast("int"), "forecast", "key_mean")
 
 
-def active_forecast_times(spark: SparkSession, root: str) -> DataFrame:
+def active_forecast_times(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Future slots whose AR(1) forecast exceeds 0.025, dated from ``as_of``."""
-    return fc.active_times(_ar1_forecasts(spark, root), AS_OF, FIXED_THRESHOLD)
+    return fc.active_times(_ar1_forecasts(spark, root, as_of), as_of, FIXED_THRESHOLD)
 
 
-def next_active_times(spark: SparkSession, root: str) -> DataFrame:
+def next_active_times(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per tenant user: the kept AR(1) forecast times as the stored next-times text."""
-    f = _ar1_forecasts(spark, root)
-    return f.select(*KEY_COLS, fc.next_times_text(F.col("forecast"), F.lit(FIXED_THRESHOLD), AS_OF).alias("next_times"),
+    f = _ar1_forecasts(spark, root, as_of)
+    return f.select(*KEY_COLS, fc.next_times_text(F.col("forecast"), F.lit(FIXED_THRESHOLD), as_of).alias("next_times"),
                     F.lit(1.0).alias("score"))
 
 
-def forecast_activity_times_ar1(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE) -> DataFrame:
+def forecast_activity_times_ar1(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE,
+                                as_of: datetime = AS_OF) -> DataFrame:
     """Exact forecast job: AR(1) per user, fixed threshold, content row keys; overwrite the table."""
-    f = _ar1_forecasts(spark, _guard(spark, root))
+    f = _ar1_forecasts(spark, _guard(spark, root), as_of)
     rows = f.select(
         content_row_key(*KEY_COLS).alias("row_key"), *KEY_COLS,
-        fc.next_times_text(F.col("forecast"), F.lit(FIXED_THRESHOLD), AS_OF).alias("next_times"),
+        fc.next_times_text(F.col("forecast"), F.lit(FIXED_THRESHOLD), as_of).alias("next_times"),
         F.lit(1.0).alias("score"))
     if sink:
+        rows = Stage(spark, "forecast_ar1").put(rows, "rows")
         write_table(rows, sink, "overwrite")
     return rows
 
@@ -135,8 +141,7 @@ def forecast_activity_times_ar1(spark: SparkSession, root: str, sink: str | None
 
 def _guard(spark: SparkSession, root: str) -> str:
     ensure_utc(spark)
-    require_table(spark, table_path(root, "user_times"))
-    require_rows(read_input(spark, root, "user_times"), "user_times")
+    require_input(spark, root, "user_times")
     return root
 
 
@@ -149,16 +154,16 @@ def active_from_activity(user_times: DataFrame, grid: Grid) -> DataFrame:
     return active_slots(slot_counts(window_observations(user_times, grid), grid))
 
 
-def fit_arima_per_user(spark: SparkSession, root: str) -> DataFrame:
+def fit_arima_per_user(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """ARIMA(100, 0, 1) coefficients per tenant user (intercept, AR, MA, innovation variance)."""
-    grid = default_grid()
+    grid = default_grid(as_of)
     return _arima(_active(spark, root, grid), grid).select(
         *KEY_COLS, "intercept", "ar", "ma", "sigma2", "key_mean", "status")
 
 
-def forecast_arima_per_user(spark: SparkSession, root: str) -> DataFrame:
+def forecast_arima_per_user(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """ARIMA(100, 0, 1) forecasts, 200 rows per tenant user."""
-    grid = default_grid()
+    grid = default_grid(as_of)
     f = _arima(_active(spark, root, grid), grid)
     return f.select(*KEY_COLS, F.posexplode("forecast").alias("step", "forecast"), "key_mean", "status").select(
         *KEY_COLS, F.col("step").cast("int"), "forecast", "key_mean", "status")
@@ -175,43 +180,71 @@ def forecast_rows(active: DataFrame, grid: Grid, as_of: datetime = AS_OF, order=
 
 
 def forecast_activity_times(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE,
-                            as_of: datetime = AS_OF, order=ORDER, horizon: int = HORIZON) -> DataFrame:
+                            as_of: datetime = AS_OF, order=ORDER, horizon: int = HORIZON,
+                            daily: str | None = None) -> DataFrame:
     """The forecast job: ARIMA(100, 0, 1) per user, threshold min(0.5, 2 x mean); overwrite.
 
-    ``as_of`` ends the two-week grid and is the time of forecast step 0. The result is staged
-    once (fixing its random row keys) and the table is replaced in one commit, so a rerun after
-    a stop leaves exactly one row per user.
+    ``as_of`` ends the two-week grid and is the time of forecast step 0. With ``daily``, activity
+    comes from that daily table, of which only the grid's days are read. The result is staged
+    once (fixing its random row keys) before it replaces the table, so a rerun after a stop leaves
+    exactly one row per user.
     """
     grid = default_grid(as_of)
-    rows = forecast_rows(_active(spark, _guard(spark, root), grid), grid, as_of, order, horizon)
+    active = _active(spark, _guard(spark, root) if daily is None else root, grid, daily)
+    rows = forecast_rows(active, grid, as_of, order, horizon)
     result = Stage(spark, "forecast_activity_times").put(rows, "rows")
     if sink:
         write_table(result, sink, "overwrite")
     return result
 
 
-def forecast_activity_times_from_cells(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE) -> DataFrame:
+def forecast_activity_times_from_cells(spark: SparkSession, root: str, sink: str | None = FORECAST_TABLE,
+                                       as_of: datetime = AS_OF) -> DataFrame:
     """The forecast job reading activity rows from the wide-column cell table."""
     ensure_utc(spark)
-    require_table(spark, table_path(root, "activity_cells"))
-    cells = read_input(spark, root, "activity_cells")
-    require_rows(cells, "activity_cells")
-    rows = cells_to_rows(cells, ["enterpriseid", "userid", "created_at"])
-    grid = default_grid()
-    result = Stage(spark, "forecast_from_cells").put(forecast_rows(active_from_activity(rows, grid), grid), "rows")
+    rows = cells_to_rows(require_input(spark, root, "activity_cells"), ["enterpriseid", "userid", "created_at"])
+    grid = default_grid(as_of)
+    result = Stage(spark, "forecast_from_cells").put(forecast_rows(active_from_activity(rows, grid), grid, as_of), "rows")
     if sink:
         write_table(result, sink, "overwrite")
     return result
 
 
+def store_activity_models(spark: SparkSession, root: str, sink: str = MODEL_TABLE, fitted_at: datetime = FITTED_AT,
+                          order=ORDER, daily: str | None = None) -> None:
+    """Fit every tenant user's model on the two weeks before ``fitted_at`` and write them to a table."""
+    grid = default_grid(fitted_at)
+    write_table(fc.fit_arima_models(_active(spark, root, grid, daily), grid.size, order), sink, "overwrite")
+
+
+def forecast_from_stored_models(spark: SparkSession, root: str, models: str = MODEL_TABLE, as_of: datetime = AS_OF,
+                                order=ORDER, horizon: int = HORIZON, daily: str | None = None) -> DataFrame:
+    """Next active times ``(enterpriseid, userid, has_fit, next_times)`` from stored models, without fitting.
+
+    Each model continues its user's series of the two weeks before ``as_of``. Users without a model
+    have no next times until the models are fitted again.
+    """
+    grid = default_grid(as_of)
+    f = fc.forecast_from_models(_active(spark, root, grid, daily), read_sink(spark, models), grid.size, order, horizon)
+    times = fc.next_times_text(F.col("forecast"), fc.default_threshold(), as_of)
+    return f.select(*KEY_COLS, "has_fit", F.when(F.col("has_fit"), times).otherwise("").alias("next_times"))
+
+
+def forecast_from_stored_fits(spark: SparkSession, root: str, models: str = MODEL_TABLE, fitted_at: datetime = FITTED_AT,
+                              as_of: datetime = AS_OF) -> DataFrame:
+    """Fit and store all models as of one day, then forecast a later day from them and newer activity."""
+    store_activity_models(spark, _guard(spark, root), models, fitted_at)
+    return forecast_from_stored_models(spark, root, models, as_of)
+
+
 def forecast_backtest(spark: SparkSession, root: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """Forecast from the two weeks before ``cutoff`` and compare the picked slots with what followed.
 
     ``n_actual``: steps 0..199 after the cutoff holding any observation of the key;
     ``n_predicted``: picked steps; ``n_hit``: both.
     """
-    user_times = _user_times(spark, root)
     grid = default_grid(cutoff)
+    user_times = _activity(spark, root, grid)
     f = _arima(active_from_activity(user_times, grid), grid)
     picked = f.select(*KEY_COLS, fc.picked_steps(F.col("forecast"), fc.default_threshold()).alias("picked"))
     after = Grid(cutoff, grid.step_seconds, HORIZON)

@@ -14,12 +14,13 @@ from habitcast.functions.keys import content_row_key, encode_ids, random_row_key
 from habitcast.operators import als
 from habitcast.operators.aggregates import global_rank
 from habitcast.operators.cleaning import distinct_rows
+from habitcast.operators.co_views import co_viewed
 from habitcast.operators.ratings import product_ratings
 from habitcast.plans.sql_fragments import VIEWS_CTE, cells_to_rows_sql
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cells_to_rows, latest_cells, rows_to_cells
-from habitcast.sources.sinks import report, write_table
-from habitcast.sources.tables import read_input, require_rows, require_table, table_path
+from habitcast.sources.sinks import Target, report, write_table
+from habitcast.sources.tables import Store, read_input, require_input
 
 PRODUCT_TABLE = "product_recommendations"
 RANK, MAX_ITER, REG, SEED = 10, 10, 0.01, 42
@@ -32,10 +33,7 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 def _guarded(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read an input table, stopping with a message when it is missing or empty."""
     ensure_utc(spark)
-    require_table(spark, table_path(root, name))
-    df = read_input(spark, root, name)
-    require_rows(df, name)
-    return df
+    return require_input(spark, root, name)
 
 
 def _view_rows(views: DataFrame) -> DataFrame:
@@ -81,6 +79,13 @@ def pair_view_multiplicity(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.count("*").alias("k"))
 
 
+def co_viewed_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` products that share most of its viewers, for "also viewed" lists."""
+    pairs = product_ratings(_views(spark, root)).select("user", "item").distinct()
+    return co_viewed(pairs, k).select(
+        F.col("item").alias("productid"), "rank", F.col("other").alias("other_productid"), "n_both", "similarity")
+
+
 def product_ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """Ratings ``(user, item, rating = 1.0)``, one per stored view with both ids."""
     return product_ratings(_views(spark, root))
@@ -165,7 +170,7 @@ def _score_views(views: DataFrame, job: str, sink: str | None, distinct: bool, m
     return result
 
 
-def recommend_products(spark: SparkSession, root: str, sink: str | None = PRODUCT_TABLE) -> DataFrame:
+def recommend_products(spark: SparkSession, root: str | Store, sink: str | Target | None = PRODUCT_TABLE) -> DataFrame:
     """Score every stored view with an explicit model trained on all views; append the rows.
 
     One output row per view (a pair viewed k times appears k times with one score), each with a
@@ -174,7 +179,7 @@ def recommend_products(spark: SparkSession, root: str, sink: str | None = PRODUC
     return _score_views(_guarded(spark, root, "product_page_views"), "recommend_products", sink, False, "append")
 
 
-def recommend_products_distinct(spark: SparkSession, root: str, sink: str | None = PRODUCT_TABLE) -> DataFrame:
+def recommend_products_distinct(spark: SparkSession, root: str, sink: str | Target | None = PRODUCT_TABLE) -> DataFrame:
     """Rerun-safe scoring: one row per distinct viewed pair with a content row key; overwrite."""
     return _score_views(_guarded(spark, root, "product_page_views"), "recommend_products_distinct", sink,
                         True, "overwrite")
@@ -323,6 +328,16 @@ LATEST_VIEW_CELLS_SQL = (
 
 VIEW_CELLS_TO_ROWS_SQL = cells_to_rows_sql("view_cells", ["userid", "productid"])
 
+CO_VIEWED_PRODUCTS_SQL = (
+    f"WITH {VIEWS_CTE}, p AS (SELECT DISTINCT userid, productid FROM v), "
+    "n AS (SELECT productid, count(*) AS n FROM p GROUP BY productid), "
+    "b AS (SELECT p.productid, q.productid AS other_productid, count(*) AS n_both FROM p JOIN p q USING (userid) "
+    "WHERE p.productid <> q.productid GROUP BY ALL), "
+    "s AS (SELECT b.*, n_both / (n.n + m.n - n_both) AS similarity FROM b JOIN n USING (productid) "
+    "JOIN n m ON m.productid = other_productid) "
+    "SELECT productid, CAST(row_number() OVER (PARTITION BY productid ORDER BY similarity DESC, other_productid) "
+    "AS INTEGER) AS rank, other_productid, n_both, similarity FROM s QUALIFY rank <= 10")
+
 VIEWS_TO_CELLS_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM product_page_views) "
     "SELECT row_key, 'info' AS family, 'userid' AS qualifier, 1::BIGINT AS version, encode(userid) AS value "

@@ -107,6 +107,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none where it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def join_path(root: str, name: str) -> str:
     return os.path.join(root, name) if "://" not in root else root.rstrip("/") + "/" + name
 

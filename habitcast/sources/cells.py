@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 CELL_KEY = ("row_key", "family", "qualifier")
 
@@ -62,27 +64,38 @@ def cells_to_rows(cells: DataFrame, qualifiers: Sequence[str], family: str = "in
     return picked.groupBy("row_key").agg(*aggs)
 
 
+def double_bytes(value: Column) -> Column:
+    """A double as the 8 bytes of its 64-bit IEEE 754 form, most significant first."""
+    def encode(values: pd.Series) -> pd.Series:
+        data = values.to_numpy(dtype=">f8").tobytes()
+        return pd.Series([None if missing else data[8 * i:8 * i + 8] for i, missing in enumerate(values.isna())])
+
+    return F.pandas_udf(encode, "binary")(value)
+
+
 def rows_to_cells(rows: DataFrame, fields: Sequence[str], family: str = "info", version: int | Column = 1,
                   key: str = "row_key") -> DataFrame:
     """Unpivot flat rows into cells, one per non-null field.
 
     The value is the field's text as UTF-8 bytes (empty text gives empty bytes); a null field
-    gives no cell. Non-text fields are written as their string form.
+    gives no cell. Binary fields are written as they are, others as their string form.
     """
     version_col = version if isinstance(version, Column) else F.lit(version)
     stacked = rows.select(
         F.col(key).alias("row_key"),
         F.explode(F.array(*[
-            F.struct(F.lit(f).alias("qualifier"), F.col(f).cast("string").alias("text")) for f in fields
+            F.struct(F.lit(f).alias("qualifier"), (F.col(f) if rows.schema[f].dataType == BinaryType()
+                                                   else F.col(f).cast("string").cast("binary")).alias("value"))
+            for f in fields
         ])).alias("cell"),
         version_col.cast("long").alias("version"),
     )
-    return stacked.filter(F.col("cell.text").isNotNull()).select(
+    return stacked.filter(F.col("cell.value").isNotNull()).select(
         "row_key",
         F.lit(family).alias("family"),
         F.col("cell.qualifier").alias("qualifier"),
         "version",
-        F.col("cell.text").cast("binary").alias("value"),
+        F.col("cell.value").alias("value"),
     )
 
 

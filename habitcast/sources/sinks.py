@@ -5,17 +5,24 @@ catalog; any other name is a Parquet table in the folder ``<spark.sql.warehouse.
 which needs no metastore and survives across applications. Appending aligns the rows to an
 existing table's columns by name (a column the rows lack is written as null), so jobs that share
 a result table can evolve independently.
+
+Overwriting a folder writes a complete new version next to the old one and then switches to it
+(see :mod:`habitcast.sources.snapshots`), so a stopped write leaves the old rows readable; read such
+tables with :func:`read_sink`. Catalog tables are overwritten as their own format does it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitcast.session import path_exists
+from habitcast.sources.snapshots import current_folder, next_folder
 from habitcast.sources.tables import _is_path
 
 log = logging.getLogger("habitcast")
@@ -41,9 +48,27 @@ def sink_location(spark: SparkSession, sink: str) -> str | None:
     return warehouse.rstrip("/") + "/" + sink
 
 
-def write_table(df: DataFrame, sink: str, mode: str = "append", fmt: str = "parquet", **options: str) -> None:
+@dataclass(frozen=True)
+class Target:
+    """A sink with a format and options of its own, such as another store's connector."""
+
+    name: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+#: Formats that Spark writes as files into a folder; others go to their connector as they are.
+FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
+
+
+def write_table(df: DataFrame, sink: str | Target, mode: str = "append", fmt: str = "parquet", **options: str) -> None:
     """Write rows to a sink (``append`` or ``overwrite``)."""
     spark = df.sparkSession
+    if isinstance(sink, Target):
+        sink, fmt, options = sink.name, sink.fmt, {**sink.options, **options}
+    if fmt not in FILE_FORMATS:
+        df.write.format(fmt).options(**options).mode(mode).save(sink)
+        return
     location = sink_location(spark, sink)
     if location is None:
         if mode == "append":
@@ -52,9 +77,13 @@ def write_table(df: DataFrame, sink: str, mode: str = "append", fmt: str = "parq
         else:
             df.write.format(fmt).options(**options).mode(mode).saveAsTable(sink)
         return
+    if mode == "overwrite":
+        df.write.format(fmt).options(**options).save(next_folder(spark, location))
+        return
+    location = current_folder(spark, location)
     if mode == "append" and path_exists(spark, location):
         try:
-            df = _aligned(df, spark.read.format(fmt).load(location))
+            df = _aligned(df, spark.read.format(fmt).options(**options).load(location))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files yet
                 raise
@@ -67,6 +96,12 @@ def report(job: str, **metrics: object) -> None:
     log.warning("%s: %s", job, text)
 
 
-def read_sink(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
+def read_sink(spark: SparkSession, sink: str | Target, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The current rows of a sink."""
+    if isinstance(sink, Target):
+        sink, fmt, options = sink.name, sink.fmt, {**sink.options, **options}
+    if fmt not in FILE_FORMATS:
+        return spark.read.format(fmt).options(**options).load(sink)
     location = sink_location(spark, sink)
-    return spark.table(sink) if location is None else spark.read.format(fmt).load(location)
+    return spark.table(sink) if location is None else spark.read.format(fmt).options(**options).load(
+        current_folder(spark, location))

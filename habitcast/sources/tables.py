@@ -8,6 +8,8 @@ through as reader options, so any Spark connector can stand behind a source.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,23 @@ def _is_path(source: str) -> bool:
     return "/" in source or "://" in source
 
 
+@dataclass(frozen=True)
+class Store:
+    """Where jobs find their input tables, if not as Parquet files in one folder.
+
+    ``tables`` maps a job's table name to a catalog table or a path; other names are looked up in
+    the catalog. With a ``fmt`` of its own, every table is read through that Spark data source with
+    ``options``, so connectors to other stores take part as well.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def source(self, name: str) -> str:
+        return self.tables.get(name, name)
+
+
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` stored as ``<root>/<name>.<fmt>``."""
     return join_path(root, f"{name}.{fmt}")
@@ -51,11 +70,27 @@ def scan_table(spark: SparkSession, source: str, fmt: str = "parquet", schema: S
     return reader.load(source)
 
 
-def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` kept under folder ``root``."""
+def read_input(spark: SparkSession, root: str | Store, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from a store, or as files under folder ``root``."""
+    if isinstance(root, Store):
+        source = root.source(name)
+        if _is_path(source) or root.fmt == "parquet":
+            return scan_table(spark, source, root.fmt, **root.options)
+        return spark.read.format(root.fmt).options(**root.options).load(source)
     return scan_table(spark, table_path(root, name, fmt), fmt)
 
 
+def require_input(spark: SparkSession, root: str | Store, name: str) -> DataFrame:
+    """Read an input table, stopping with a message when it is missing or empty."""
+    source = root.source(name) if isinstance(root, Store) else table_path(root, name)
+    # only the data source itself knows the names in a store outside the catalog
+    if not isinstance(root, Store) or root.fmt == "parquet" or _is_path(source):
+        require_table(spark, source)
+    df = read_input(spark, root, name)
+    require_rows(df, name)
+    return df
+
+
 def scan_typed(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet", **options: str) -> DataFrame:
     """Scan a table and read its leading columns by position as the given typed schema.
 

@@ -30,7 +30,7 @@ from habitcast.session import ensure_utc, scratch_path
 from habitcast.sources.cells import CELL_KEY
 from habitcast.sources.changelog import ChangeLog
 
-STATE_LAYOUT = "v3"  # part of the default state folders; bump when a job's state layout changes
+STATE_LAYOUT = "v4"  # part of the default state folders; bump when a job's state layout changes
 
 
 # ---------------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ CASES = {
     "product_view_counts": (products.product_view_counts, products.PRODUCT_VIEW_COUNTS_SQL),
     "top_products": (products.top_products, products.TOP_PRODUCTS_SQL),
     "pair_view_multiplicity": (products.pair_view_multiplicity, products.PAIR_VIEW_MULTIPLICITY_SQL),
+    "co_viewed_products": (products.co_viewed_products, products.CO_VIEWED_PRODUCTS_SQL),
     "product_ratings": (products.product_ratings_table, products.PRODUCT_RATINGS_SQL),
     "latest_view_cells": (products.latest_view_cells, products.LATEST_VIEW_CELLS_SQL),
     "view_cells_to_rows": (products.view_cells_to_rows, products.VIEW_CELLS_TO_ROWS_SQL),
