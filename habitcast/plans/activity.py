@@ -334,6 +334,10 @@ def field_versions_to_rows(merged: DataFrame) -> DataFrame:
         "row_key", *[decode_utf8(F.col(f"{q}_value")).alias(q) for q in ACTIVITY_FIELDS], "version_ms")
 
 
+def _merged(log: DataFrame) -> DataFrame:
+    return merge_field_versions(None, log.drop("batch_id"))
+
+
 def upsert_activity_cells(spark: SparkSession, target: str, cells: DataFrame, batch_id: int | None = None) -> DataFrame:
     """Merge a batch of activity cells into the flat activity table kept at ``target``.
 
@@ -342,7 +346,7 @@ def upsert_activity_cells(spark: SparkSession, target: str, cells: DataFrame, ba
     version over all batches. Returns the visible rows
     ``(row_key, enterpriseid, userid, created_at, version_ms)``.
     """
-    log = ChangeLog(spark, target)
+    log = ChangeLog(spark, target, _merged)
     if batch_id is None:
         batch_id = log.next_batch_id()
     log.write_batch(_field_versions(cells), batch_id)
@@ -351,8 +355,8 @@ def upsert_activity_cells(spark: SparkSession, target: str, cells: DataFrame, ba
 
 def read_activity_table(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a flat activity table maintained by :func:`upsert_activity_cells`."""
-    merged = merge_field_versions(None, ChangeLog(spark, target).read_all().drop("batch_id"))
-    return field_versions_to_rows(merged)
+    layout = ["row_key string", "version_ms long", *[f"{q}_value binary, {q}_version long" for q in ACTIVITY_FIELDS]]
+    return field_versions_to_rows(ChangeLog(spark, target, _merged).rows(", ".join(layout)))
 
 
 def upsert_activity_rows_from_cells(spark: SparkSession, root: str, target: str | None = None,

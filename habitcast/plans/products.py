@@ -7,7 +7,10 @@ parameter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitcast.functions.keys import content_row_key, encode_ids, random_row_key
@@ -16,6 +19,7 @@ from habitcast.operators.aggregates import global_rank
 from habitcast.operators.cleaning import distinct_rows
 from habitcast.operators.co_views import co_viewed
 from habitcast.operators.ratings import product_ratings
+from habitcast.operators.series import utc
 from habitcast.plans.sql_fragments import VIEWS_CTE, cells_to_rows_sql
 from habitcast.session import Stage, ensure_utc
 from habitcast.sources.cells import cells_to_rows, latest_cells, rows_to_cells
@@ -24,6 +28,8 @@ from habitcast.sources.tables import Store, read_input, require_input
 
 PRODUCT_TABLE = "product_recommendations"
 RANK, MAX_ITER, REG, SEED = 10, 10, 0.01, 42
+TEST_FROM = utc("2026-03-23T00:00:00Z")
+SETTINGS = (("explicit", 0.01), ("explicit", 0.1), ("implicit", 0.01), ("implicit", 0.1))
 
 
 def _views(spark: SparkSession, root: str) -> DataFrame:
@@ -263,6 +269,31 @@ def save_and_reload_product_model(spark: SparkSession, root: str, path: str | No
     return saved.join(again, ["userid", "productid"])
 
 
+def _holdout(views: DataFrame, is_test: Column, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split views into training views, the pairs viewed there, and test pairs of known users not viewed there."""
+    train = stage.put(views.where(~is_test).select("row_key", "userid", "productid"), "train")
+    pair = [F.col("userid").alias("user"), F.col("productid").alias("item")]
+    seen = stage.put(train.select(*pair).distinct(), "seen")
+    test = (views.where(is_test).select(*pair).distinct().join(seen, ["user", "item"], "left_anti")
+            .join(seen.select("user").distinct(), "user", "left_semi"))
+    return train, seen, stage.put(test, "test")
+
+
+def _popular_hits(train: DataFrame, seen: DataFrame, test: DataFrame, k: int) -> DataFrame:
+    """Test users with a test product among the ``k`` most-viewed training products new to them.
+
+    A product is among them if fewer than ``k`` of the more popular ones are new to the user, that is
+    if its overall rank less the number of viewed products before it is ``k`` at most.
+    """
+    views = train.groupBy(F.col("productid").alias("item")).agg(F.count("*").alias("views"))
+    ranked = global_rank(views, [F.desc("views"), F.asc("item")], "popularity").select("item", "popularity")
+    of_users = seen.join(test.select("user").distinct(), "user", "left_semi")
+    both = of_users.withColumn("seen", F.lit(1)).unionByName(test.withColumn("seen", F.lit(0))).join(ranked, "item")
+    before = F.sum("seen").over(Window.partitionBy("user").orderBy("popularity"))
+    return both.withColumn("place", F.col("popularity") - before).where((F.col("seen") == 0) & (F.col("place") <= k)).select(
+        "user").distinct()
+
+
 def evaluate_product_holdout(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top-k hit rate of the implicit model on held-out views, against a popularity baseline.
 
@@ -270,38 +301,57 @@ def evaluate_product_holdout(spark: SparkSession, root: str, k: int = 10) -> Dat
     training are removed; a test user needs a remaining test pair and a training view.
     """
     views = distinct_rows(_views(spark, root).where(F.col("userid").isNotNull() & F.col("productid").isNotNull()))
-    is_test = F.lower(F.substring("row_key", -1, 1)).isin("0", "1")
-    train = views.where(~is_test)
-    test = views.where(is_test)
-    train_pairs = train.select(F.col("userid").alias("user"), F.col("productid").alias("item")).distinct()
-    test_pairs = (test.select(F.col("userid").alias("user"), F.col("productid").alias("item")).distinct()
-                  .join(train_pairs, ["user", "item"], "left_anti")
-                  .join(train_pairs.select("user").distinct(), "user", "left_semi"))
-    test_users = test_pairs.select("user").distinct()
-
+    train, seen, test = _holdout(views, F.lower(F.substring("row_key", -1, 1)).isin("0", "1"), Stage(spark, "holdout"))
     model, coded = _train_implicit(_view_count_ratings(train))
+    test_users = test.select("user").distinct()
     top = als.recommend_unseen(model, coded, k, users=test_users)
-    model_hits = top.join(test_pairs, ["user", "item"], "left_semi").select("user").distinct()
-
-    popularity = train.groupBy(F.col("productid").alias("item")).agg(F.count("*").alias("views"))
-    ranked = global_rank(popularity, [F.desc("views"), F.asc("item")], "pop_rank")
-    seen_n = train_pairs.join(test_users, "user", "left_semi").groupBy("user").agg(F.count("*").alias("n_seen"))
-    wanted = seen_n.select("user", F.explode(F.sequence(F.lit(1), F.col("n_seen") + k)).alias("pop_rank"))
-    baseline = (wanted.join(ranked, "pop_rank")
-                .join(train_pairs, ["user", "item"], "left_anti"))
-    base_top = baseline.withColumn("r", F.row_number().over(Window.partitionBy("user").orderBy("pop_rank"))).where(
-        F.col("r") <= k)
-    base_hits = base_top.join(test_pairs, ["user", "item"], "left_semi").select("user").distinct()
-
+    model_hits = top.join(test, ["user", "item"], "left_semi").select("user").distinct()
     n_users = test_users.agg(F.count("*").alias("n_users"))
     some = F.col("n_users") > 0
     return n_users.select(
         F.col("n_users").cast("long"),
         F.when(some, model_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("hit_rate"),
-        F.when(some, base_hits.agg(F.count("*")).scalar() / F.col("n_users")).alias("baseline_hit_rate"),
+        F.when(some, _popular_hits(train, seen, test, k).agg(F.count("*")).scalar() / F.col("n_users")).alias("baseline_hit_rate"),
     )
 
 
+def _train_setting(views: DataFrame, feedback: str, regularisation: float):
+    implicit = feedback == "implicit"
+    ratings = _view_count_ratings(views) if implicit else product_ratings(views)
+    return als.fit_als(ratings, rank=RANK, max_iter=MAX_ITER, reg=regularisation, implicit=implicit, alpha=1.0, seed=SEED)
+
+
+def tune_product_model(spark: SparkSession, root: str | Store, path: str | None = None, test_from: datetime = TEST_FROM,
+                       settings: Sequence[tuple[str, float]] = SETTINGS, k: int = 10) -> DataFrame:
+    """Compare model settings by how well each predicts later views, and train the best on all views.
+
+    Views before ``test_from`` train. A test user has a training view and later views of products
+    new to them; a hit is a test user with such a product among their top ``k``. The setting with
+    most hits, the first of equals, is trained on all views and saved with its ids at ``path``.
+    Returns one row per setting, with the hit rate of the most-viewed products for comparison.
+    Rates are null where no user can be tested.
+    """
+    ensure_utc(spark)
+    log = require_input(spark, root, "product_view_log").select("row_key", "userid", "productid", "viewed_at").dropna()
+    stage = Stage(spark, "tune_product_model")
+    views = stage.put(distinct_rows(log), "views")
+    train, seen, test = _holdout(views, F.col("viewed_at") >= F.lit(test_from), stage)
+    test_users = test.select("user").distinct()
+    n_users, popular = test_users.count(), _popular_hits(train, seen, test, k).count()
+    hits = []
+    for feedback, regularisation in settings if n_users else ():
+        model, coded = _train_setting(train, feedback, regularisation)
+        top = als.recommend_unseen(model, coded, k, users=test_users)
+        hits.append(top.join(test, ["user", "item"], "left_semi").select("user").distinct().count())
+    best = hits.index(max(hits)) if hits else 0
+    model, _ = _train_setting(views, *settings[best])
+    model.save(path or stage.root + "/model")
+    rows = [(feedback, regularisation, n_users, hits[i] / n_users if hits else None, popular / n_users if hits else None, i == best)
+            for i, (feedback, regularisation) in enumerate(settings)]
+    return spark.createDataFrame(rows, "feedback string, regularisation double, n_users long, hit_rate double, "
+                                       "baseline_hit_rate double, chosen boolean")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views by name) for the jobs whose answer is fixed
 

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from habitcast.functions.keys import content_row_key, tenant_key
-from habitcast.functions.times import parse_activity_time
+from habitcast.functions.times import parse_activity_time, utc_day
 from habitcast.operators import forecast as fc
 from habitcast.operators.series import Grid, KEY_COLS, active_slots, time_grid
-from habitcast.plans.activity import ACTIVITY_FIELDS, _field_versions, field_versions_to_rows, merge_field_versions
+from habitcast.plans.activity import ACTIVITY_FIELDS, read_activity_table, upsert_activity_cells
 from habitcast.plans.forecasts import AS_OF, HORIZON, ORDER
 from habitcast.session import ensure_utc, scratch_path
 from habitcast.sources.cells import CELL_KEY
-from habitcast.sources.changelog import ChangeLog
+from habitcast.sources.changelog import ChangeLog, newest, total
 
 STATE_LAYOUT = "v4"  # part of the default state folders; bump when a job's state layout changes
 
@@ -64,25 +64,9 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-COMPACT_EVERY = 100  # micro-batches between base snapshots of a change log
 OPENING_BATCH = -1  # comes before every micro-batch: what a table starts with
 
 
-def _compacted(log: ChangeLog, keys, order=("batch_id",)) -> ChangeLog:
-    """Snapshot the log's resolved rows once enough batches have piled up since the last one."""
-    if log.batches_since_base() >= COMPACT_EVERY:
-        log.compact(list(keys), list(order))
-    return log
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def _or_empty(df: DataFrame | None, spark: SparkSession, schema: str) -> DataFrame:
-    return _empty(spark, schema) if df is None else df
-
-
 def _observations(stream: DataFrame) -> DataFrame:
     """Streaming observations: parsed time, valid tenant user key (not yet de-duplicated)."""
     return stream.select(
@@ -107,9 +91,9 @@ def run_product_view_counts(spark: SparkSession, source: str, folder: str,
     views = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     counts = (views.select("row_key", "productid").where(F.col("productid").isNotNull())
               .dropDuplicates(["row_key"]).groupBy("productid").agg(F.count("*").alias("n_views")))
-    log = ChangeLog(spark, folder + "/table")
+    log = ChangeLog(spark, folder + "/table", newest(["productid"]))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    return _or_empty(_compacted(log, ["productid"]).latest(["productid"]), spark, "productid string, n_views long")
+    return log.rows("productid string, n_views long")
 
 
 def stream_product_view_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -117,6 +101,48 @@ def stream_product_view_counts(spark: SparkSession, root: str) -> DataFrame:
     return run_product_view_counts(spark, source, job_folder(spark, "product_view_counts", source))
 
 
+KEPT_VIEWS = "row_key string, productid string, batch_id int, early boolean, day date"
+
+
+def run_daily_view_counts(spark: SparkSession, source: str, folder: str, delay: str = "2 days",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Views per product and UTC day; state is bounded, yet late views and late copies count rightly.
+
+    The watermark runs on the time of arrival, so no clock can move it. The state store knows the
+    row keys that arrived within ``delay`` and then drops them. Counted row keys are also kept in
+    files by day. Only for views of days that ``delay`` has passed are that day's files read, to
+    tell a late view, which corrects the day's count, from a late copy. Views dated later than they
+    arrived (``early``) are always looked up, as their copies may come when their day is current.
+    """
+    ensure_utc(spark)
+    views = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    fresh = (views.select("row_key", "productid", utc_day(F.col("viewed_at")).alias("day"), F.current_timestamp().alias("arrived"))
+             .where(F.col("productid").isNotNull() & F.col("day").isNotNull())
+             .withWatermark("arrived", delay).dropDuplicatesWithinWatermark(["row_key"]))
+    kept = ChangeLog(spark, folder + "/views")
+    counts = ChangeLog(spark, folder + "/table", total(["productid", "day"], "n_views"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("early", F.col("day") > utc_day(F.col("arrived")))
+        passed = F.col("day") <= utc_day(F.col("arrived") - F.expr(f"interval {delay}"))
+        if kept.exists():
+            days = [r["day"] for r in batch.where(passed).select("day").distinct().collect()]
+            known = spark.read.schema(KEPT_VIEWS).option("basePath", kept.path).parquet(kept.path).where(
+                (F.col("batch_id") < batch_id) & (F.col("early") | F.col("day").isin(days)))
+            batch = batch.join(known.select("row_key", "day"), ["row_key", "day"], "left_anti")
+        kept.write_batch(batch.select("row_key", "productid", "early", "day"), batch_id, ["early", "day"])
+        new = spark.read.schema(KEPT_VIEWS).option("basePath", kept.path).parquet(kept.path).where(F.col("batch_id") == batch_id)
+        counts.write_batch(new.groupBy("productid", "day").agg(F.count("*").alias("n_views")), batch_id)
+
+    run_to_end(fresh.writeStream.outputMode("append").foreachBatch(write), folder + "/checkpoint")
+    return counts.rows("productid string, day date, n_views long")
+
+
+def stream_product_view_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
+    source = table_files(root, "product_view_log")
+    return run_daily_view_counts(spark, source, job_folder(spark, "daily_view_counts", source))
+
+
 def run_dedupe(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Forward each row key once, at its first arrival, to an append-only file sink."""
     rows = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -152,10 +178,9 @@ def run_first_seen_users(spark: SparkSession, source: str, folder: str,
     obs = _observations(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     first = obs.dropDuplicates(["row_key"]).groupBy(*KEY_COLS).agg(
         F.min("timestamp").alias("first_ts"), F.count("*").alias("n_events"))
-    log = ChangeLog(spark, folder + "/table")
+    log = ChangeLog(spark, folder + "/table", newest(KEY_COLS))
     run_to_end(first.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    return _or_empty(_compacted(log, KEY_COLS).latest(KEY_COLS), spark,
-                     "enterpriseid string, userid string, first_ts timestamp, n_events long")
+    return log.rows("enterpriseid string, userid string, first_ts timestamp, n_events long")
 
 
 def stream_first_seen_users(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +197,7 @@ def run_tenant_hourly_activity(spark: SparkSession, source: str, folder: str,
     """
     ensure_utc(spark)
     obs = _observations(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)).dropDuplicates(["row_key"])
-    log = ChangeLog(spark, folder + "/table")
+    log = ChangeLog(spark, folder + "/table", total(["enterpriseid", "window_start", "userid"], "n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.groupBy("enterpriseid", F.date_trunc("hour", "timestamp").alias("window_start"), "userid").agg(
@@ -180,11 +205,7 @@ def run_tenant_hourly_activity(spark: SparkSession, source: str, folder: str,
         log.write_batch(hourly, batch_id)
 
     run_to_end(obs.writeStream.outputMode("append").foreachBatch(write), folder + "/checkpoint")
-    logged = log.read_all()
-    if logged is None:
-        return _empty(spark, "enterpriseid string, window_start timestamp, n_events long, n_users long")
-    per_user = logged.groupBy("enterpriseid", "window_start", "userid").agg(F.sum("n").alias("n"))
-    return per_user.groupBy("enterpriseid", "window_start").agg(
+    return log.rows("enterpriseid string, window_start timestamp, userid string, n long").groupBy("enterpriseid", "window_start").agg(
         F.sum("n").cast("long").alias("n_events"), F.count("*").alias("n_users"))
 
 
@@ -232,12 +253,9 @@ def run_activity_slot_counts(spark: SparkSession, source: str, folder: str, grid
     inside = obs.where(grid.contains(F.col("timestamp")))
     counts = (inside.dropDuplicates(["row_key"])
               .groupBy(*KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).agg(F.count("*").alias("n")))
-    log = ChangeLog(spark, folder + "/table")
+    log = ChangeLog(spark, folder + "/table", newest([*KEY_COLS, "slot"]))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), folder + "/checkpoint")
-    latest = _compacted(log, [*KEY_COLS, "slot"]).latest([*KEY_COLS, "slot"])
-    if latest is None:
-        return _empty(spark, "enterpriseid string, userid string, slot long, slot_ts timestamp, n long")
-    return latest.select(*KEY_COLS, "slot", grid.slot_time(F.col("slot")).alias("slot_ts"), "n")
+    return log.rows("enterpriseid string, userid string, slot long, n long").select(*KEY_COLS, "slot", grid.slot_time(F.col("slot")).alias("slot_ts"), "n")
 
 
 def stream_activity_slot_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -253,17 +271,15 @@ def stream_activity_slot_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_latest_cells(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each cell's newest version, merged micro-batch by micro-batch (an older version never wins)."""
     cells = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    log = ChangeLog(spark, folder + "/table")
+    log = ChangeLog(spark, folder + "/table", newest(CELL_KEY, ["version"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy(*CELL_KEY).agg(F.max("version").alias("version"), F.max_by("value", "version").alias("value"))
-        log.write_batch(newest, batch_id)
+        latest = batch.groupBy(*CELL_KEY).agg(F.max("version").alias("version"), F.max_by("value", "version").alias("value"))
+        log.write_batch(latest, batch_id)
 
     run_to_end(cells.writeStream.foreachBatch(write), folder + "/checkpoint")
-    latest = _compacted(log, CELL_KEY, ["version"]).latest(list(CELL_KEY), order=["version"])
-    if latest is None:
-        return _empty(spark, "row_key string, family string, qualifier string, version long, value binary")
-    return latest.select(*CELL_KEY, "version", "value")
+    return log.rows("row_key string, family string, qualifier string, version long, value binary").select(
+        *CELL_KEY, "version", "value")
 
 
 def stream_latest_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -275,13 +291,9 @@ def run_cells_to_activity_rows(spark: SparkSession, source: str, folder: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Flat activity rows from streaming cells; each field follows its newest version seen."""
     cells = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    log = ChangeLog(spark, folder + "/table")
-    run_to_end(cells.writeStream.foreachBatch(lambda b, i: log.write_batch(_field_versions(b), i)),
+    run_to_end(cells.writeStream.foreachBatch(lambda b, i: upsert_activity_cells(spark, folder + "/table", b, i)),
                folder + "/checkpoint")
-    logged = log.read_all()
-    if logged is None:
-        return _empty(spark, "row_key string, enterpriseid string, userid string, created_at string")
-    return field_versions_to_rows(merge_field_versions(None, logged.drop("batch_id"))).select("row_key", *ACTIVITY_FIELDS)
+    return read_activity_table(spark, folder + "/table").select("row_key", *ACTIVITY_FIELDS)
 
 
 def stream_cells_to_activity_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +318,7 @@ def run_forecast_refresh(spark: SparkSession, source: str, folder: str, grid: Gr
     obs = _observations(read_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     activity_log = ChangeLog(spark, folder + "/activity")
     name = f"{grid.start:%Y%m%dT%H%M%S}-{grid.step_seconds}x{grid.size}"
-    forecasts_log = ChangeLog(spark, f"{folder}/forecasts/{name}")
+    forecasts_log = ChangeLog(spark, f"{folder}/forecasts/{name}", newest(KEY_COLS))
 
     def forecast(history: DataFrame) -> DataFrame:
         slots = history.where(grid.contains(F.col("timestamp"))).select(
@@ -326,8 +338,8 @@ def run_forecast_refresh(spark: SparkSession, source: str, folder: str, grid: Gr
     if known is not None and not forecasts_log.has_batch(OPENING_BATCH):
         forecasts_log.write_batch(forecast(known), OPENING_BATCH)
     run_to_end(obs.writeStream.foreachBatch(write), folder + "/checkpoint")
-    return _or_empty(_compacted(forecasts_log, KEY_COLS).latest(KEY_COLS), spark,
-                     "row_key string, enterpriseid string, userid string, next_times string, score double")
+    return forecasts_log.rows(
+        "row_key string, enterpriseid string, userid string, next_times string, score double")
 
 
 def stream_forecast_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +358,7 @@ def run_product_recommendation_refresh(spark: SparkSession, source: str, folder:
     views = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     fresh = views.select("row_key", "userid", "productid").dropDuplicates(["row_key"])
     views_log = ChangeLog(spark, folder + "/views")
-    scores_log = ChangeLog(spark, folder + "/table")
+    scores_log = ChangeLog(spark, folder + "/table", newest(["userid", "productid"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         views_log.write_batch(batch, batch_id)
@@ -361,8 +373,7 @@ def run_product_recommendation_refresh(spark: SparkSession, source: str, folder:
                                              "userid", "productid", "score"), batch_id)
 
     run_to_end(fresh.writeStream.foreachBatch(write), folder + "/checkpoint")
-    return _or_empty(_compacted(scores_log, ["userid", "productid"]).latest(["userid", "productid"]), spark,
-                     "row_key string, userid string, productid string, score double")
+    return scores_log.rows("row_key string, userid string, productid string, score double")
 
 
 def stream_product_recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:

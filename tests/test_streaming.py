@@ -153,3 +153,61 @@ def test_forecast_stream_follows_a_moved_window(spark, tmp_folder):
         _same(out.select(columns), want.select(columns))
         if os.path.exists(held):
             os.rename(held, paths[-1])
+
+
+def _daily_counts(log):
+    from pyspark.sql import functions as F
+
+    return (log.where("productid is not null and viewed_at is not null").select("row_key", "productid", "viewed_at").distinct()
+            .groupBy("productid", F.to_date("viewed_at").alias("day")).agg(F.count("*").alias("n_views")))
+
+
+@pytest.mark.parametrize("delay,days_back", [("0 seconds", 0), ("2 days", 0), ("2 days", 1)])
+def test_daily_view_counts_with_bounded_state(spark, tmp_folder, delay, days_back):
+    """Late views and late copies count rightly, also when the state store has dropped their keys."""
+    from datetime import datetime, timedelta, timezone
+
+    now = datetime.now(timezone.utc) - timedelta(days=days_back)
+    ahead, behind = now + timedelta(days=400), datetime(1970, 1, 1, tzinfo=timezone.utc)
+    # made-up views; the last ones come from clocks far ahead and far behind
+    rows = [(f"k{i}", "u" if i % 3 else None, f"p{i % 4}" if i % 7 else None, now - timedelta(hours=i)) for i in range(60)]
+    rows += [("a1", "u", "p1", ahead), ("b1", "u", "p1", behind), ("n1", "u", "p1", None)]
+    layout = "row_key string, userid string, productid string, viewed_at timestamp"
+    src = tmp_folder + "/in"
+    parts = [rows[:20] + rows[60:], rows[:5] + rows[20:45], rows[60:] + rows[:30], rows[40:60] + rows[40:50]]
+    for part in parts[:2]:
+        spark.createDataFrame(part, layout).coalesce(1).write.mode("append").parquet(src)
+    jobs.run_daily_view_counts(spark, src, tmp_folder + "/job", delay, max_files_per_trigger=1)
+    for part in parts[2:]:
+        spark.createDataFrame(part, layout).coalesce(1).write.mode("append").parquet(src)
+    out = jobs.run_daily_view_counts(spark, src, tmp_folder + "/job", delay, max_files_per_trigger=1)
+    _same(out, _daily_counts(spark.createDataFrame(rows, layout)))
+    state = spark.read.format("statestore").load(tmp_folder + "/job/checkpoint").count()
+    assert state < 30 if delay == "0 seconds" else state > 30
+
+
+def test_daily_view_counts_of_the_whole_log(spark, tmp_folder):
+    src = os.path.join(tmp_folder, "in")
+    _split("product_view_log", src)
+    out = jobs.run_daily_view_counts(spark, src, tmp_folder + "/job", max_files_per_trigger=2)
+    _same(out, _daily_counts(spark.read.parquet(root("sf0.001") + "/product_view_log.parquet")))
+
+
+def test_logs_take_snapshots_while_they_grow(spark, tmp_folder, monkeypatch):
+    """Sums, newest rows and merged fields stay the same when reads start from a snapshot."""
+    from habitcast.sources import changelog
+    from habitcast.sources.cells import latest_cells
+
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    views, acts, cells = (os.path.join(tmp_folder, x) for x in ("views", "acts", "cells"))
+    _split("product_page_views", views), _split("user_times", acts), _split("activity_cells", cells)
+    counts = jobs.run_product_view_counts(spark, views, tmp_folder + "/a", max_files_per_trigger=1)
+    _same(counts, products.product_view_counts(spark, root("sf0.001")).select("productid", "n_views"))
+    hourly = jobs.run_tenant_hourly_activity(spark, acts, tmp_folder + "/b", max_files_per_trigger=1)
+    assert hourly.groupBy().sum("n_events").first()[0] == activity._observations(spark, root("sf0.001")).count()
+    rows = jobs.run_cells_to_activity_rows(spark, cells, tmp_folder + "/c", max_files_per_trigger=1)
+    _same(rows, activity.activity_cells_to_rows(spark, root("sf0.001")))
+    latest = jobs.run_latest_cells(spark, cells, tmp_folder + "/d", max_files_per_trigger=1)
+    _same(latest, latest_cells(spark.read.parquet(root("sf0.001") + "/activity_cells.parquet")))
+    for job in "abcd":
+        assert changelog.ChangeLog(spark, f"{tmp_folder}/{job}/table")._base_id() >= 3
