@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from habitcast.llm.common import hash_position, prepare_workers
 from habitcast.llm.words import WordEncoder
 
 UNKNOWN = "und"
+#: N-grams that a text needs before a bad fit says anything.
+LEAST_GRAMS = 30
 #: Hash space of the n-grams, orders of the n-grams, and characters handled at a time.
 BITS, ORDERS, STRETCH = 15, (1, 2, 3), 1 << 18
 COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int32()), ("n", pa.int64())])
@@ -60,22 +63,38 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
 
+    @cached_property
+    def typical(self) -> np.ndarray:
+        """The mean log-probability of the n-grams of each language in texts like those learned from."""
+        return (np.exp(self.weights, dtype=np.float64) * self.weights).sum(axis=0)
+
     def predict(self, text: str | None, evidence: float = 100.0) -> tuple[str, float]:
-        """The likeliest language and its probability.
+        """The likeliest language and its probability."""
+        return self.assess(text, evidence)[:2]
+
+    def assess(self, text: str | None, evidence: float = 100.0) -> tuple[str, float, float]:
+        """The likeliest language, its probability among the learned ones, and how badly the text fits it.
 
         N-grams overlap and so repeat each other's evidence. All count, but together they weigh no
         more than ``evidence`` independent ones, which keeps the probability of long texts honest.
+
+        The misfit is about 0 for texts like those learned from, and about 1 where n-grams are no
+        likelier than by chance, as in random letters or a language that was not learned. Texts of
+        fewer than ``LEAST_GRAMS`` n-grams are too short to tell and count as fitting.
         """
         total, n = np.zeros(len(self.languages)), 0
         for buckets in gram_buckets(text or ""):
             total += self.weights[buckets].sum(axis=0, dtype=np.float64)
             n += len(buckets)
         if not n or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
+        mean = total / n
         total *= min(1.0, evidence / n)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        chance = -BITS * np.log(2)
+        misfit = (self.typical[best] - mean[best]) / max(1e-9, self.typical[best] - chance) if n >= LEAST_GRAMS else 0.0
+        return self.languages[best], float(odds[best] / odds.sum()), float(misfit)
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = 5_000, smoothing: float = 0.5) -> LanguageModel:
@@ -116,7 +135,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5_000, smoothing
 
 
 def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
-    """A column function: text to ``(lang_pred string, score double)``.
+    """A column function: text to ``(lang_pred string, score double, misfit double)``, see :meth:`LanguageModel.assess`.
 
     The model is broadcast; its size depends on the number of languages, not of documents.
     """
@@ -125,9 +144,9 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         WordEncoder.forget()
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.value.assess(t) for t in texts], columns=["lang_pred", "score", "misfit"])
 
-    return F.pandas_udf(predict, "lang_pred string, score double")
+    return F.pandas_udf(predict, "lang_pred string, score double, misfit double")
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -57,8 +57,9 @@ class WordEncoder:
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
-        # fewer different words to encode; the lower case of a sigma would depend on its neighbours
-        if "\u03a3" not in text and (text.isascii() or unicodedata.is_normalized("NFC", text)):
+        # fewer different words to encode; the lower case of a sigma would depend on its neighbours, and
+        # special tokens are written in lower case only
+        if "\u03a3" not in text and "<" not in text and (text.isascii() or unicodedata.is_normalized("NFC", text)):
             text = text.lower()
         text = CLOSING_MARK.sub(" ", text)
         words = WHITE_SPACE.split(text) if SEPARATOR_CONTROLS.search(text) else text.split()

@@ -146,6 +146,10 @@ def test_language_on_held_out_texts(spark, docs, none):
     odd = by_id(language.predict_languages(docs, model))
     assert {odd[i]["lang_pred"] for i in (4, 5, 6, 8)} == {"und"}
     assert language.fit_languages(none).predict("abc") == ("und", 0.0)
+    draw = random.Random(4)
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=200)), "Ж" * 90 + "ДЫ" * 50]
+    assert min(model.assess(t)[2] for t in noise) > 0.8 and model.assess("zq")[2] == 0
+    assert max(model.assess(r["text"])[2] for r in table.where(out).collect()) < 0.3
     assert language.predict_languages(none, model).count() == 0
 
 
@@ -172,7 +176,7 @@ def tokenizer():
 
 
 def test_encoding_and_packing_equal_the_tokenizers_library(spark, docs, none, tokenizer):
-    odd = ["It's a don't-stop <|endoftext|>x <|startoftext|>", "ΑΣ ΑΣΑ İ ½ Ⅷ\x1cq", "a.b, c.. d., 'S", "x" * 5_000]
+    odd = ["It's a don't-stop <|endoftext|>x <|startoftext|>", "End <|ENDOFTEXT|> A<|EndOfText|>b <B>", "ΑΣ ΑΣΑ İ ½ Ⅷ\x1cq", "a.b, c.. d., 'S", "x" * 5_000]
     table = docs.union(spark.createDataFrame([(100 + i, t, "", "", "") for i, t in enumerate(odd)], DOCS)).distinct()
     texts = {r["doc_id"]: r["text"] or "" for r in table.collect()}
     ids = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in texts.items()}
