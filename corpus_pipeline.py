@@ -15,15 +15,23 @@ from habitcast.session import Stage
 from habitcast.sources.tables import read_input
 
 
+#: How far from typical text (0) to chance (1) a document may be.
+WORST_FIT = 0.6
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no recognisable language: null, empty, and without letters.
+    """Drop documents in no language that the corpus names: null, empty, without letters, or unlike all of them.
 
-    The model learns from the documents that name their language; if none does, all stay.
+    The model learns from the documents that name their language; if none does, all stay. Random
+    letters and languages without labelled documents fit badly everywhere and go.
     """
     model = language.fit_languages(docs)
     if not model.languages:
         return docs
-    return docs.where(language.language_of(spark, model)("text")["lang_pred"] != language.UNKNOWN)
+    found = language.language_of(spark, model)(F.col("text").cast("string"))
+    kept = docs.withColumn("_language", found).where(
+        (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.misfit") < WORST_FIT))
+    return kept.select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
