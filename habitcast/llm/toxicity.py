@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -54,11 +55,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, penalty: float = 1e-3,
+def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, times: np.ndarray, penalty: float = 1e-3,
                         steps: int = 1_500) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered cuts that maximise the penalised likelihood of ``grades`` 0..K."""
-    rows, weight = np.unique(np.column_stack([grades, x]), axis=0, return_counts=True)
-    grades, x, weight = rows[:, 0].astype(int), rows[:, 1:], weight / weight.sum()
+    """Weights and ordered cuts that maximise the penalised likelihood of ``grades`` 0..K.
+
+    ``times`` says how many texts each row of ``x`` stands for.
+    """
+    weight = times / times.sum()
     top, at = int(grades.max()), np.arange(len(grades))
     params = np.concatenate([np.zeros(x.shape[1]), np.linspace(1, 2, top)])
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -98,7 +101,8 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
     spread over grades by how often the features occur: harmless is 0, toxic is 1, and one more
     from each count in ``grade_from`` on. Rows with a null text or label teach nothing; without
     both kinds of rows, or without any telling feature, the model finds every text harmless. A text
-    without telling features is never toxic, however many of the labelled ones are.
+    without telling features is never toxic, however many of the labelled ones are. Grades above 1 thus
+    tell how many telling features a text has; no label says how severe it is.
     """
     prepare_workers(labelled.sparkSession)
     labelled = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("string")).dropna()
@@ -137,11 +141,14 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
 
     rows = sample.mapInArrow(hits, from_arrow_schema(HITS)).collect()  # bounded by most_rows
     stage.close()
-    x, grades = np.zeros((len(rows), len(features))), np.zeros(len(rows))
-    for i, row in enumerate(rows):
-        x[i, row["features"]] = np.log1p(row["counts"])
-        grades[i] = row["toxic"] and 1 + sum(sum(row["counts"]) >= least for least in grade_from)
-    weights, cuts = fit_cumulative_link(x, grades)
+    # most texts have no telling feature at all: only different rows are spread out over all features
+    alike = Counter((row["toxic"], tuple(sorted(zip(row["features"], row["counts"])))) for row in rows)
+    x, grades = np.zeros((len(alike), len(features))), np.zeros(len(alike), dtype=int)
+    for i, (toxic, found) in enumerate(sorted(alike)):
+        for feature, n in found:
+            x[i, feature] = np.log1p(n)
+        grades[i] = toxic and 1 + sum(sum(n for _, n in found) >= least for least in grade_from)
+    weights, cuts = fit_cumulative_link(x, grades, np.array([alike[key] for key in sorted(alike)]))
     return SeverityModel(features, weights, np.maximum(cuts, 0.01))
 
 
