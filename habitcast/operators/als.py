@@ -29,11 +29,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StructField, StructType
 
 from habitcast.functions.keys import encode_ids
 from habitcast.session import Stage, join_path, path_exists, ship_library
@@ -329,94 +329,117 @@ def score_coded_pairs(model: FactorModel, coded: DataFrame) -> DataFrame:
     )
 
 
-def _top_k_solver(k: int, rank: int, item_codes: np.ndarray, item_ids: np.ndarray, item_matrix: np.ndarray,
-                  block_cells: int = 4_000_000):
-    """mapInPandas function: per user, the k best items of one item block not already rated."""
-    # position of each item in id order (code point order equals UTF-8 byte order), for ties
-    id_rank = np.empty(len(item_ids), dtype=np.int64)
-    id_rank[np.array(sorted(range(len(item_ids)), key=lambda j: item_ids[j]), dtype=np.int64)] = \
-        np.arange(len(item_ids))
-
-    def run(batches):
-        rows_per_block = max(1, block_cells // max(1, len(item_codes)))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            users = pdf["user"].to_numpy()
-            u_mat = pdf[factor_cols(rank)].to_numpy(dtype=np.float64)
-            seen_lists = pdf["seen"].to_numpy()
-            out_user, out_item, out_score, out_rank = [], [], [], []
-            for start in range(0, len(pdf), rows_per_block):
-                scores = u_mat[start:start + rows_per_block] @ item_matrix.T
-                for r in range(scores.shape[0]):
-                    row = scores[r]
-                    seen = seen_lists[start + r]
-                    allowed = np.ones(len(item_codes), dtype=bool)
-                    if seen is not None and len(seen):
-                        allowed[np.isin(item_codes, np.asarray(seen))] = False
-                    idx = np.flatnonzero(allowed)
-                    if idx.size == 0:
-                        continue
-                    cand = row[idx]
-                    if idx.size > k:
-                        kth = np.partition(cand, idx.size - k)[idx.size - k]
-                        keep = cand >= kth
-                        idx, cand = idx[keep], cand[keep]
-                    order = np.lexsort((id_rank[idx], -cand))[:k]
-                    out_user.extend([users[start + r]] * len(order))
-                    out_item.extend(item_ids[idx[order]].tolist())
-                    out_score.extend(cand[order].tolist())
-                    out_rank.extend(range(1, len(order) + 1))
-            yield pd.DataFrame({"user": out_user, "item": out_item, "score": out_score, "rank": out_rank})
-
-    return run
+def fit_new_users(model: FactorModel, ratings: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  pairs_per_partition: int = 250_000) -> tuple[DataFrame, DataFrame]:
+    """User vectors for ``(user, item, rating)`` rows by the model's training rule, with its item vectors held.
+
+    Returns ``(id, f0 ..)`` for every user with a rating of an item that the model knows, whether or
+    not it knows the user, and their rated pairs ``(user, item, u, i, ...)``. Each user is solved
+    from their own ratings only. The model stays as it is.
+    """
+    spark = ratings.sparkSession
+    ship_library(spark)
+    stage = Stage(spark, "new_users")
+    items = model.item_vectors.select(F.col("id").alias("item"), F.col("code").alias("i"))
+    pairs = stage.put(aggregate_pairs(ratings, implicit=model.implicit, alpha=model.params["alpha"]).join(items, "item"), "pairs")
+    users = stage.put(encode_ids(pairs, "user", "u"), "users")
+    coded = stage.put(pairs.join(users, "user"), "coded")
+    parts = max(1, -(-coded.count() // pairs_per_partition))
+    by_user = stage.put(spread_pairs(coded, "u", "i", parts), "by_user")
+    factors = stage.put(model.item_vectors.select(F.col("code").alias("i"), *factor_cols(model.rank)), "item_factors")
+    needed = None
+    if factors.count() > max_broadcast_rows:
+        needed = stage.put(by_user.select("i", "part").distinct(), "items_needed")
+    solved = _half_step(by_user, needed, "u", "i", factors, model.rank, model.params["reg"], model.implicit, parts)
+    vectors = stage.put(users.join(solved, "u").select(F.col("user").alias("id"), *factor_cols(model.rank)), "vectors")
+    for done in filter(None, (pairs, users, by_user, needed, factors)):
+        stage.drop(done)
+    return vectors, coded
+
+
+def _best_of_block(k: int, rank: int, cells: int = 4_000_000):
+    """Each user's ``k`` best unseen items of one block of items, for one block of users."""
+    names = factor_cols(rank)
+
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        # Arrow sorts text by its bytes, so that of equal scores the first item has the smallest id
+        items = items.sort_by("item")
+        codes, matrix = items.column("code").to_numpy(), _columns(items, names).T
+        by_code = np.argsort(codes)
+        lengths = pc.list_value_length(users.column("seen")).to_numpy()
+        ends = np.append(0, np.cumsum(lengths))
+        seen = pc.list_flatten(users.column("seen")).to_numpy()
+        seen = by_code[np.searchsorted(codes[by_code], seen)] if len(seen) else seen
+        vectors, step = _columns(users, names), max(1, cells // max(1, len(codes)))
+        found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=np.int32))]
+        for at in range(0, len(vectors) if len(codes) else 0, step):
+            scores = vectors[at:at + step] @ matrix
+            stop = at + len(scores)
+            scores[np.repeat(np.arange(len(scores)), lengths[at:stop]), seen[ends[at]:ends[stop]]] = -np.inf
+            least = np.partition(scores, -k, axis=1)[:, -k, None] if k < len(codes) else -np.inf
+            row, col = np.nonzero((scores >= least) & (scores > -np.inf))
+            order = np.lexsort((col, -scores[row, col], row))
+            row, col = row[order], col[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row) + 1
+            row, col, place = row[place <= k], col[place <= k], place[place <= k]
+            found.append((row + at, col, scores[row, col], place.astype(np.int32)))
+        row, col, score, place = map(np.concatenate, zip(*found))
+        return pa.table({"user": users.column("id").take(pa.array(row)), "item": items.column("item").take(pa.array(col)),
+                         "score": score, "rank": place})
+
+    return best
+
+
+def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, rank: int, k: int,
+                block_rows: int = 100_000, seen_per_block: int = 5_000_000) -> DataFrame:
+    """Each user's ``k`` best items that they have not seen: ``(user, rank, item, score)``.
+
+    ``users`` holds ``(id, f0 ..)``, ``items`` ``(id, code, f0 ..)`` and ``seen`` distinct ``(user, i)``
+    with the codes of ``items``. Users and items are dealt into blocks of at most about ``block_rows``. A
+    task multiplies one block of users with one block of items and keeps ``k`` items a user, so what it
+    holds is bounded however many there are. Ties go to the smaller item id.
+    """
+    spark = users.sparkSession
+    ship_library(spark)
+    n_users, n_items, n_seen = users.count(), items.count(), seen.count()
+    item_blocks = max(1, -(-n_items // block_rows))
+    user_blocks = max(1, -(-n_users // block_rows), -(-n_seen // (seen_per_block * item_blocks)),
+                      min(spark.sparkContext.defaultParallelism, n_users // 500))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    names = factor_cols(rank)
+    # a list holds items of one block only, also for a user who has seen nearly all
+    lists = seen.select(F.col("user").alias("id"), "i", block("i", item_blocks).alias("item_block")).groupBy(
+        "id", "item_block").agg(F.collect_list("i").alias("seen"))
+    left = users.select("id", *names, block("id", user_blocks).alias("user_block"), every(item_blocks).alias("item_block")).join(
+        lists, ["id", "item_block"], "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<int>")))
+    right = items.select(F.col("id").alias("item"), "code", *names, block("code", item_blocks).alias("item_block"),
+                         every(user_blocks).alias("user_block"))
+    blocks = ["user_block", "item_block"]
+    found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInArrow(
+        _best_of_block(k, rank), "user string, item string, score double, rank int")
+    if item_blocks > 1:
+        # at most k rows per user and block of items
+        order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.select("user", "rank", "item", "score")
 
 
 def recommend_unseen(model: FactorModel, coded: DataFrame, k: int = 10, users: DataFrame | None = None,
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                     block_rows: int = 100_000) -> DataFrame:
     """Top-k items per user among items the user never rated: ``(user, rank, item, score)``.
 
-    Items are scored in blocks of at most ``max_broadcast_rows``; each block's factor matrix is
-    broadcast (its size is bounded by the block size) and multiplied with batches of user
-    vectors inside ``mapInPandas``, keeping only each user's k best per block. The per-block
-    winners (k per user and block) are merged with a window. Ties go to the smaller item id.
-    ``users`` optionally restricts the users (a DataFrame with a ``user`` column).
+    ``coded`` are the rated pairs that :func:`fit_als` returns. ``users`` optionally restricts the
+    users (a DataFrame with a ``user`` column).
     """
-    spark = coded.sparkSession
-    ship_library(spark)
-    rank = model.rank
-    fc = factor_cols(rank)
-    seen = coded.groupBy(F.col("u").alias("code")).agg(F.collect_list("i").alias("seen"))
-    uv = model.user_vectors
+    vectors, seen = model.user_vectors, coded.select("user", "i")
     if users is not None:
-        uv = uv.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
-    user_rows = uv.join(seen, "code", "left").select(F.col("id").alias("user"), "seen", *fc)
-
-    n_items = model.item_vectors.count()
-    n_blocks = max(1, -(-n_items // max_broadcast_rows))
-    schema = StructType([StructField("user", StringType()), StructField("item", StringType()),
-                         StructField("score", DoubleType()), StructField("rank", IntegerType())])
-    parts = []
-    for b in range(n_blocks):
-        block = model.item_vectors
-        if n_blocks > 1:
-            block = block.where(F.pmod(F.col("code"), F.lit(n_blocks)) == b)
-        local = block.select("code", "id", *fc).toPandas()
-        codes = local["code"].to_numpy(dtype=np.int64)
-        ids = local["id"].to_numpy(dtype=object)
-        mat = local[fc].to_numpy(dtype=np.float64)
-        bc = spark.sparkContext.broadcast((codes, ids, mat))
-
-        def run(batches, bc=bc):
-            c, i, m = bc.value
-            yield from _top_k_solver(k, rank, c, i, m)(batches)
-
-        parts.append(user_rows.mapInPandas(run, schema))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if n_blocks > 1:
-        # k winners per user and block; the final ranking sorts at most k * n_blocks rows per user
-        w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-        merged = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return merged.select("user", F.col("rank").cast("int"), "item", "score")
+        wanted = users.select(F.col("user").alias("id")).distinct()
+        vectors = vectors.join(wanted, "id", "left_semi")
+        seen = seen.join(wanted.withColumnRenamed("id", "user"), "user", "left_semi")
+    return best_unseen(vectors, model.item_vectors, seen, model.rank, k, block_rows)

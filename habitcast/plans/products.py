@@ -21,8 +21,9 @@ from habitcast.operators.co_views import co_viewed
 from habitcast.operators.ratings import product_ratings
 from habitcast.operators.series import utc
 from habitcast.plans.sql_fragments import VIEWS_CTE, cells_to_rows_sql
-from habitcast.session import Stage, ensure_utc
+from habitcast.session import Stage, ensure_utc, path_exists
 from habitcast.sources.cells import cells_to_rows, latest_cells, rows_to_cells
+from habitcast.sources.changelog import ChangeLog, newest
 from habitcast.sources.sinks import Target, report, write_table
 from habitcast.sources.tables import Store, read_input, require_input
 
@@ -352,6 +353,59 @@ def tune_product_model(spark: SparkSession, root: str | Store, path: str | None
                                        "baseline_hit_rate double, chosen boolean")
 
 
+def _dated_views(spark: SparkSession, root: str | Store) -> DataFrame:
+    ensure_utc(spark)
+    return distinct_rows(read_input(spark, root, "product_view_log").select("row_key", "userid", "productid", "viewed_at").dropna())
+
+
+def store_product_model(spark: SparkSession, root: str | Store, path: str, until: datetime = TEST_FROM) -> None:
+    """Train the implicit model on the views before ``until`` and save it with its ids at ``path``."""
+    model, _ = _train_implicit(_view_count_ratings(_dated_views(spark, root).where(F.col("viewed_at") < F.lit(until))))
+    model.save(path)
+
+
+def recommendation_log(spark: SparkSession, path: str) -> ChangeLog:
+    """The recommendations at ``path``: one row per user, whose list each run replaces as a whole."""
+    return ChangeLog(spark, path, newest(["userid"]))
+
+
+def recommend_to_active_users(spark: SparkSession, root: str | Store, path: str, sink: str, since: datetime = TEST_FROM,
+                              k: int = 10) -> DataFrame:
+    """Recommend unseen products to users with views since ``since``, from the model stored at ``path``.
+
+    Nothing is trained again. Each user's factors are fitted to all their views of products that the
+    model knows, so newcomers (``is_new``) get recommendations too. Their lists in the
+    :func:`recommendation_log` at ``sink`` are replaced; those of other users stay. Users who have
+    viewed no known product are left out, and those who have viewed all get an empty list there.
+    """
+    model = als.FactorModel.load(spark, path)
+    views = _dated_views(spark, root)
+    active = views.where(F.col("viewed_at") >= F.lit(since)).select("userid").distinct()
+    users, seen = als.fit_new_users(model, _view_count_ratings(views.join(active, "userid", "left_semi")))
+    top = als.best_unseen(users, model.item_vectors, seen.select("user", "i"), model.rank, k)
+    known = model.user_vectors.select("id", F.lit(False).alias("is_new"))
+    lists = top.groupBy(F.col("user").alias("id")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", F.col("item").alias("productid"), "score"))).alias("products"))
+    rows = users.select("id").join(lists, "id", "left").join(known, "id", "left").select(
+        F.col("id").alias("userid"), F.coalesce("is_new", F.lit(True)).alias("is_new"), "products")
+    log = recommendation_log(spark, sink)
+    batch = log.next_batch_id()
+    log.write_batch(rows, batch)
+    written = spark.read.schema(rows.schema).parquet(f"{sink}/batch_id={batch}")
+    return written.select("userid", "is_new", F.explode("products").alias("p")).select(
+        "userid", "p.rank", "p.productid", "p.score", "is_new")
+
+
+def recommend_from_stored_model(spark: SparkSession, root: str | Store, path: str | None = None,
+                                sink: str | None = None) -> DataFrame:
+    """Store a product model if ``path`` holds none yet, then recommend from it to users with newer views."""
+    folder = Stage(spark, "stored_product_model").root
+    path = path or folder + "/model"
+    if not path_exists(spark, path + "/model/metadata/_SUCCESS"):
+        store_product_model(spark, root, path)
+    return recommend_to_active_users(spark, root, path, sink or folder + "/recommendations")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views by name) for the jobs whose answer is fixed
 

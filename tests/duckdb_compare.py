@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["enterprises", "user_times", "product_page_views", "view_cells", "activity_cells"]
+TABLES = ["enterprises", "user_times", "product_page_views", "product_view_log", "view_cells", "activity_cells"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -125,20 +125,44 @@ def test_literal_error_join_matches_the_pair_sums(spark):
     assert (row.n, round(row.mse, 12)) == (5, 0.2)
 
 
-def test_top_k_equals_brute_force_over_factors(spark):
+@pytest.mark.parametrize("block_rows", [100_000, 4])
+def test_top_k_equals_brute_force_over_factors(spark, block_rows):
+    """Also with several blocks of users and items, equal scores, and a user who rated everything."""
     rows, _ = _planted(rank=2, users=12, items=9, seed=5)
-    kept = [(u, i, abs(r)) for u, i, r in rows if (int(u[1:]) + int(i[1:])) % 3 != 0]
+    kept = [(u, i, abs(r)) for u, i, r in rows if u == "u3" or (int(u[1:]) + int(i[1:])) % 3 != 0]
     ratings = spark.createDataFrame(kept, "user string, item string, rating double")
     model, coded = als.fit_als(ratings, rank=3, max_iter=4, implicit=True)
-    top = {(r.user, r.rank): (r.item, r.score) for r in als.recommend_unseen(model, coded, k=4).collect()}
-    uf = {r.id: np.array(r.features, dtype=float) for r in model.factors("user").collect()}
-    itf = {r.id: np.array(r.features, dtype=float) for r in model.factors("item").collect()}
+    twin = model.item_vectors.where("id = 'i4'").select(F.lit("i4 twin").alias("id"), (F.col("code") + 1000).alias("code"), *als.factor_cols(3))
+    model.item_vectors = model.item_vectors.unionByName(twin)
+    found = als.recommend_unseen(model, coded, k=4, block_rows=block_rows).collect()
+    top = {(r.user, r.rank): (r.item, r.score) for r in found}
+    users = {r[0]: np.array(r[2:]) for r in model.user_vectors.collect()}
+    items = {r[0]: np.array(r[2:]) for r in model.item_vectors.collect()}
     seen = {(u, i) for u, i, _ in kept}
-    for u, vec in uf.items():
-        cands = sorted(((-(vec @ itf[i]), i) for i in itf if (u, i) not in seen))[:4]
-        for rank, (neg, item) in enumerate(cands, start=1):
-            got_item, got_score = top[(u, rank)]
-            assert abs(got_score + neg) < 1e-4
+    want = {}
+    for user, vector in users.items():
+        best = sorted((-round(float(vector @ items[i]), 9), i) for i in items if (user, i) not in seen)[:4]
+        want |= {(user, rank): (item, -score) for rank, (score, item) in enumerate(best, start=1)}
+    assert len(found) == len(top) and top.keys() == want.keys()
+    assert all(top[key][0] == want[key][0] and abs(top[key][1] - want[key][1]) < 1e-6 for key in want)
+
+
+def test_users_fitted_later_equal_the_training_rule(spark):
+    """A brute-force solution of each user's own system, with the item vectors held."""
+    rows, _ = _planted(rank=2, users=10, items=8, seed=9)
+    old = [(u, i, 1.0 + int(i[1:]) % 3) for u, i, r in rows if r > 0]
+    model, _ = als.fit_als(spark.createDataFrame(old, "user string, item string, rating double"), rank=3, max_iter=3, implicit=True)
+    new = [("newcomer", "i1", 2.0), ("newcomer", "i2", 1.0), ("newcomer", "unknown", 5.0), ("u1", "i3", 1.0), ("lost", "unknown", 1.0)]
+    for bound in (500_000, 0):
+        vectors, _ = als.fit_new_users(model, spark.createDataFrame(new, "user string, item string, rating double"), bound)
+        found = {r[0]: np.array(r[1:]) for r in vectors.collect()}
+        assert found.keys() == {"newcomer", "u1"}
+        items = {r[0]: np.array(r[2:]) for r in model.item_vectors.collect()}
+        gram = sum(np.outer(y, y) for y in items.values())
+        for user, vector in found.items():
+            own = [(items[i], r) for u, i, r in new if u == user and i in items]
+            a = gram + sum(r * np.outer(y, y) for y, r in own) + 0.01 * len(own) * np.eye(3)
+            assert np.allclose(vector, np.linalg.solve(a, sum((1 + r) * y for y, r in own)))
 
 
 def test_shuffled_factor_path_equals_broadcast_path(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import root
-from habitcast.plans import activity, forecasts, probe, products, times
+from habitcast.plans import activity, forecasts, probe, products, tenants, times
 from duckdb_compare import compare, duck
 
 CASES = {
@@ -36,6 +36,8 @@ CASES = {
     "cell_version_audit": (activity.activity_cell_audit, activity.CELL_VERSION_AUDIT_SQL),
     "activity_lateness": (activity.activity_lateness, activity.ACTIVITY_LATENESS_SQL),
     "probe_enterprises": (probe.probe_enterprises, probe.PROBE_ENTERPRISES_SQL),
+    "assign_views_to_tenants": (tenants.assign_views_to_tenants, tenants.ASSIGN_VIEWS_TO_TENANTS_SQL),
+    "tenant_retention": (tenants.tenant_retention, tenants.TENANT_RETENTION_SQL),
     "activity_slot_counts": (forecasts.activity_slot_counts, forecasts.ACTIVITY_SLOT_COUNTS_SQL),
     "activity_series": (forecasts.activity_series, forecasts.ACTIVITY_SERIES_SQL),
     "align_activity": (forecasts.align_activity, forecasts.ALIGN_ACTIVITY_SQL),
