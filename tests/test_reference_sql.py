@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import root
-from habitcast.plans import activity, forecasts, probe, products, tenants, times
+from habitcast.plans import activity, erasure, forecasts, probe, products, tenants, times
 from duckdb_compare import compare, duck
 
 CASES = {
@@ -35,6 +35,7 @@ CASES = {
                                         activity.UPSERT_ACTIVITY_ROWS_FROM_CELLS_SQL),
     "cell_version_audit": (activity.activity_cell_audit, activity.CELL_VERSION_AUDIT_SQL),
     "activity_lateness": (activity.activity_lateness, activity.ACTIVITY_LATENESS_SQL),
+    "erase_users": (erasure.erase_users, erasure.ERASE_USERS_SQL),
     "probe_enterprises": (probe.probe_enterprises, probe.PROBE_ENTERPRISES_SQL),
     "assign_views_to_tenants": (tenants.assign_views_to_tenants, tenants.ASSIGN_VIEWS_TO_TENANTS_SQL),
     "tenant_retention": (tenants.tenant_retention, tenants.TENANT_RETENTION_SQL),
