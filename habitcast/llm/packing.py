@@ -15,6 +15,9 @@ from habitcast.llm.words import WordEncoder, library_encoder
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
+#: Sequence ids are the bucket's number above this many bits for the piece's place in the table.
+BUCKET_BITS = 58
+
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """As many pieces of ``longest`` as fit, then the binary digits of the rest, large to small."""
@@ -27,7 +30,8 @@ def binary_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
 
     A document's ids (special tokens off) are followed by ``end_id``. Every piece is a training
     sequence of its own: nothing is padded and no sequence crosses documents. Pieces of equal
-    ``length`` form a bucket from which batches are drawn; see :func:`write_buckets`.
+    ``length`` form a bucket from which batches are drawn: their ``sequence_id`` lie in a range of
+    their own, longer pieces after shorter ones, and :func:`write_buckets` writes a folder for each.
 
     ``ids`` holds little-endian unsigned 32-bit ids. Null texts count as empty and give one piece
     with ``end_id``. Repeated rows each give their own pieces. ``longest`` must be a power of two.
@@ -52,7 +56,8 @@ def binary_pieces(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id:
 
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, from_arrow_schema(SCHEMA))
     # numbered where the pieces are made: the same files give the same numbers when a task is repeated
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
+    bucket = F.shiftleft(F.log2("length").cast("long"), BUCKET_BITS)
+    return pieces.withColumn("sequence_id", bucket + F.monotonically_increasing_id()).withColumn(
         "offset", F.lit(0).cast("long"))
 
 

@@ -175,7 +175,7 @@ def tokenizer():
     return Tokenizer.from_file(word_tokenizer())
 
 
-def test_encoding_and_packing_equal_the_tokenizers_library(spark, docs, none, tokenizer):
+def test_encoding_and_packing_equal_the_tokenizers_library(spark, docs, none, tokenizer, tmp_folder):
     odd = ["It's a don't-stop <|endoftext|>x <|startoftext|>", "End <|ENDOFTEXT|> A<|EndOfText|>b <B>", "ΑΣ ΑΣΑ İ ½ Ⅷ\x1cq", "a.b, c.. d., 'S", "x" * 5_000]
     table = docs.union(spark.createDataFrame([(100 + i, t, "", "", "") for i, t in enumerate(odd)], DOCS)).distinct()
     texts = {r["doc_id"]: r["text"] or "" for r in table.collect()}
@@ -190,6 +190,11 @@ def test_encoding_and_packing_equal_the_tokenizers_library(spark, docs, none, to
         joined[p["doc_id"]] += np.frombuffer(p["ids"], "<u4").tolist()
     assert joined == {i: [*found, 1] for i, found in ids.items()}
     assert len({p["sequence_id"] for p in pieces}) == len(pieces)
+    lengths = [p["length"] for p in sorted(pieces, key=lambda p: p["sequence_id"])]
+    assert lengths == sorted(lengths)  # pieces of one length follow each other
+    packing.write_buckets(packing.binary_pieces(table, word_tokenizer(), longest=64), f"{tmp_folder}/buckets")
+    stored = spark.read.parquet(f"{tmp_folder}/buckets/length=64")
+    assert stored.count() == lengths.count(64) and stored.where("length(ids) <> 256").isEmpty()
     assert packing.binary_pieces(none, word_tokenizer()).count() == bpe.encode_decode(none, word_tokenizer()).count() == 0
 
 
@@ -200,7 +205,7 @@ def test_vector_search_equals_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [(2_000, None), (2_050, [None] * 12), (2_100, [float("nan")] * 12), (2_150, [float("inf")] * 12), (2_200, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = vector_search.exact_top_k(table, "vec_id % 50 = 0", k=5, block=200, query_block=7).collect()
+    found = vector_search.exact_top_k(table, "vec_id % 50 = 0", k=5, block_values=100).collect()
     whole = np.floor(256 * x).astype(int)
     expected = set()
     for i in range(0, 900, 50):
@@ -209,6 +214,22 @@ def test_vector_search_equals_brute_force(spark):
         expected |= {(i, r + 1, int(j), int(scores[j])) for r, j in enumerate(best)}
     assert {tuple(r) for r in found} == expected
     assert vector_search.exact_top_k(table.limit(0), "vec_id % 50 = 0").count() == 0
+    twice = vector_search.exact_top_k(table.union(table.where("vec_id = 50")), "vec_id = 50").collect()
+    assert {tuple(r) for r in twice} == {e for e in expected if e[0] == 50} and len(twice) == 5
+
+
+@pytest.mark.parametrize("values", [12, 600, 100_000])
+def test_slices_that_are_too_short_are_skipped_without_loss(monkeypatch, values):
+    draw = np.random.default_rng(5)
+    x = np.floor(draw.normal(size=(300, 12)) * 50 * draw.random((300, 1)) ** 4)
+    ids = draw.permutation(300) // 2  # every id twice
+    monkeypatch.setattr(vector_search, "SLICE_VALUES", values)
+    found = vector_search._best_in_block(x[:20], x, ids, ids[:20], 5)
+    scores = (x @ x[:20].T).astype(int)
+    for i, own in enumerate(ids[:20]):
+        best = [(scores[j, i], ids[j]) for j in np.lexsort((ids, -scores[:, i])) if ids[j] != own][:5]
+        mine = found[i * 5:i * 5 + 5]
+        assert list(zip(mine["score"], mine["vec_id"])) == best
 
 
 def test_shards_are_even_and_hold_the_mixture(spark, docs, none):
