@@ -169,7 +169,8 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     ``severity`` is the expected grade (0 to the top grade), ``grade`` the highest grade reached
     with probability 1/2, and ``toxic`` tells whether that is above 0. Null and empty texts have no
-    features and so get the severity of a text without any telling word.
+    features and so get the severity of a text without any telling word. Labels only say whether a
+    text is toxic; grades above 1 come from how many telling features it holds, not from labels.
     """
     found = severity_of(docs.sparkSession, model)(F.col("text").cast("string"))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
