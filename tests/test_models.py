@@ -1,5 +1,7 @@
 """Matrix factorisation and per-user forecasting, checked against brute force and known answers."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,25 @@ def test_arima_trend_habit_and_degenerate_series():
         assert status in ("constant", "too_short") and np.allclose(path, 1.0)
 
 
+def test_arima_fit_solves_least_squares_without_a_table_of_lags():
+    x = np.random.default_rng(3).normal(size=1344)
+    n, long, start = len(x), 111, 112
+
+    def lags(a, k, first):
+        return np.column_stack([a[first - j:n - j] for j in range(1, k + 1)])
+
+    design = np.column_stack([np.ones(n - long), lags(x, long, long)])
+    e = np.append(np.zeros(long), x[long:] - design @ np.linalg.lstsq(design, x[long:], rcond=None)[0])
+    plain = np.linalg.lstsq(np.column_stack([np.ones(n - start), lags(x, 100, start), lags(e, 1, start)]), x[start:], rcond=None)[0]
+    fit_arima(x, 100, 0, 1)
+    tracemalloc.start()
+    fit = fit_arima(x, 100, 0, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose([fit.intercept, *fit.ar, *fit.ma], plain, atol=1e-7)
+    assert peak < design.nbytes
+
+
 def test_literal_error_join_matches_the_pair_sums(spark):
     from habitcast.operators.evaluate import join_predictions, mean_squared_error
 
