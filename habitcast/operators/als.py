@@ -357,32 +357,62 @@ def fit_new_users(model: FactorModel, ratings: DataFrame, max_broadcast_rows: in
     return vectors, coded
 
 
-def _best_of_block(k: int, rank: int, cells: int = 4_000_000):
-    """Each user's ``k`` best unseen items of one block of items, for one block of users."""
+def _best_of_block(k: int, rank: int, cells: int = 4_000_000, first: int = 1_024):
+    """Each user's ``k`` best unseen items of one block of items, for one block of users.
+
+    Items are taken in order of vector length, the longest first. No score exceeds the product of
+    both lengths, so a user is done once that product falls below their ``k``-th best score.
+    """
     names = factor_cols(rank)
 
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
         # Arrow sorts text by its bytes, so that of equal scores the first item has the smallest id
         items = items.sort_by("item")
-        codes, matrix = items.column("code").to_numpy(), _columns(items, names).T
+        vectors, matrix = _columns(users, names), _columns(items, names)
+        sizes = np.linalg.norm(matrix, axis=1)
+        by_size = np.argsort(-sizes, kind="stable")
+        matrix, sizes = matrix[by_size].T.copy(), sizes[by_size]
+        codes = items.column("code").to_numpy()[by_size]
         by_code = np.argsort(codes)
         lengths = pc.list_value_length(users.column("seen")).to_numpy()
         ends = np.append(0, np.cumsum(lengths))
         seen = pc.list_flatten(users.column("seen")).to_numpy()
         seen = by_code[np.searchsorted(codes[by_code], seen)] if len(seen) else seen
-        vectors, step = _columns(users, names), max(1, cells // max(1, len(codes)))
+        # rounding may lift a score slightly above the product of the lengths
+        reach, least_known = np.linalg.norm(vectors, axis=1) * (1 + 1e-9), users.column("least").to_numpy()
+        step = max(1, cells // max(1, min(len(codes), 4 * first)))
         found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0), np.empty(0, dtype=np.int32))]
         for at in range(0, len(vectors) if len(codes) else 0, step):
-            scores = vectors[at:at + step] @ matrix
-            stop = at + len(scores)
-            scores[np.repeat(np.arange(len(scores)), lengths[at:stop]), seen[ends[at]:ends[stop]]] = -np.inf
-            least = np.partition(scores, -k, axis=1)[:, -k, None] if k < len(codes) else -np.inf
-            row, col = np.nonzero((scores >= least) & (scores > -np.inf))
-            order = np.lexsort((col, -scores[row, col], row))
-            row, col = row[order], col[order]
-            place = np.arange(len(row)) - np.searchsorted(row, row) + 1
-            row, col, place = row[place <= k], col[place <= k], place[place <= k]
-            found.append((row + at, col, scores[row, col], place.astype(np.int32)))
+            stop = min(at + step, len(vectors))
+            least = least_known[at:stop].copy()
+            of, place_seen = np.repeat(np.arange(stop - at), lengths[at:stop]), seen[ends[at]:ends[stop]]
+            row, col, score = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+            start, width = 0, first
+            while start < len(codes):
+                left = np.flatnonzero(reach[at:stop] * sizes[start] >= least)
+                if not len(left):
+                    break
+                end = min(start + width, len(codes))
+                scores = vectors[at + left] @ matrix[:, start:end]
+                line = np.full(stop - at, -1)
+                line[left] = np.arange(len(left))
+                here = (place_seen >= start) & (place_seen < end) & (line[of] >= 0)
+                scores[line[of[here]], place_seen[here] - start] = -np.inf
+                bound = least[left]
+                if start == 0 and k < end:
+                    bound = np.maximum(bound, np.partition(scores, -k, axis=1)[:, -k])
+                r, c = np.nonzero((scores >= bound[:, None]) & (scores > -np.inf))
+                row, col = np.append(row, left[r]), np.append(col, by_size[start + c])
+                score = np.append(score, scores[r, c])
+                order = np.lexsort((col, -score, row))
+                row, col, score = row[order], col[order], score[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row) + 1
+                row, col, score, place = (x[place <= k] for x in (row, col, score, place))
+                full = place == k
+                least[row[full]] = np.maximum(least[row[full]], score[full])
+                start, width = end, 4 * first
+            if len(row):
+                found.append((row + at, col, score, place.astype(np.int32)))
         row, col, score, place = map(np.concatenate, zip(*found))
         return pa.table({"user": users.column("id").take(pa.array(row)), "item": items.column("item").take(pa.array(col)),
                          "score": score, "rank": place})
@@ -395,38 +425,57 @@ def best_unseen(users: DataFrame, items: DataFrame, seen: DataFrame, rank: int,
     """Each user's ``k`` best items that they have not seen: ``(user, rank, item, score)``.
 
     ``users`` holds ``(id, f0 ..)``, ``items`` ``(id, code, f0 ..)`` and ``seen`` distinct ``(user, i)``
-    with the codes of ``items``. Users and items are dealt into blocks of at most about ``block_rows``. A
-    task multiplies one block of users with one block of items and keeps ``k`` items a user, so what it
-    holds is bounded however many there are. Ties go to the smaller item id.
+    with the codes of ``items``. Users and items are dealt into blocks of about ``block_rows``, items by
+    the length of their vectors. Every user is compared with the block of the longest vectors, and with
+    another block only if a vector as long as its longest could reach their ``k``-th best score. A task
+    holds one block of users and one of items, however many there are. Ties go to the smaller item id.
     """
     spark = users.sparkSession
     ship_library(spark)
-    n_users, n_items, n_seen = users.count(), items.count(), seen.count()
-    item_blocks = max(1, -(-n_items // block_rows))
-    user_blocks = max(1, -(-n_users // block_rows), -(-n_seen // (seen_per_block * item_blocks)),
-                      min(spark.sparkContext.defaultParallelism, n_users // 500))
-
-    def block(column: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
+    stage = Stage(spark, "best-unseen")
     names = factor_cols(rank)
-    # a list holds items of one block only, also for a user who has seen nearly all
-    lists = seen.select(F.col("user").alias("id"), "i", block("i", item_blocks).alias("item_block")).groupBy(
-        "id", "item_block").agg(F.collect_list("i").alias("seen"))
-    left = users.select("id", *names, block("id", user_blocks).alias("user_block"), every(item_blocks).alias("item_block")).join(
-        lists, ["id", "item_block"], "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<int>")))
-    right = items.select(F.col("id").alias("item"), "code", *names, block("code", item_blocks).alias("item_block"),
-                         every(user_blocks).alias("user_block"))
-    blocks = ["user_block", "item_block"]
-    found = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)).applyInArrow(
-        _best_of_block(k, rank), "user string, item string, score double, rank int")
-    if item_blocks > 1:
-        # at most k rows per user and block of items
-        order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    size = F.sqrt(sum((F.col(c) * F.col(c) for c in names), F.lit(0.0)))
+    n_items = items.count()
+    blocks = max(1, -(-n_items // block_rows))
+    cuts = items.select(size.alias("size")).approxQuantile("size", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
+    # block 0 holds the longest vectors
+    item_block = sum((F.when(size < cut, 1).otherwise(0) for cut in cuts), F.lit(0)).cast("int")
+    placed = items.select(F.col("id").alias("item"), "code", *names, item_block.alias("item_block"), size.alias("size"))
+    if blocks > 1:
+        placed = stage.put(placed, "items")
+        seen = stage.put(seen.join(placed.select(F.col("code").alias("i"), "item_block"), "i").select(
+            F.col("user").alias("id"), "i", "item_block"), "seen")
+    else:
+        seen = seen.select(F.col("user").alias("id"), "i", F.lit(0).alias("item_block"))
+
+    def compare(wanted: DataFrame, candidates: DataFrame, n_wanted: int, n_seen: int) -> DataFrame:
+        """The best items of ``wanted`` users ``(id, f0 .., item_block, least)`` in each of their blocks."""
+        deals = max(1, -(-n_wanted // block_rows), -(-n_seen // seen_per_block),
+                    min(spark.sparkContext.defaultParallelism, n_wanted // 500))
+        lists = seen.groupBy("id", "item_block").agg(F.collect_list("i").alias("seen"))
+        left = wanted.withColumn("user_block", F.pmod(F.xxhash64("id"), F.lit(deals)).cast("int")).join(
+            lists, ["id", "item_block"], "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<int>")))
+        right = candidates.select("item", "code", *names, "item_block", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))).alias("user_block"))
+        keys = ["user_block", "item_block"]
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+            _best_of_block(k, rank), "user string, item string, score double, rank int")
+
+    nothing = F.lit(float("-inf"))
+    found = compare(users.select("id", *names, F.lit(0).alias("item_block"), nothing.alias("least")),
+                    placed.where("item_block = 0"), users.count(), seen.where("item_block = 0").count())
+    if blocks > 1:
+        found = stage.put(found, "found")
+        least = found.where(F.col("rank") == k).select(F.col("user").alias("id"), F.col("score").alias("least"))
+        longest = placed.where("item_block > 0").groupBy("item_block").agg(F.max("size").alias("longest"))
+        more = stage.put(users.select("id", *names).join(least, "id", "left").withColumn("least", F.coalesce("least", nothing)).join(
+            F.broadcast(longest), size * F.col("longest") * (1 + 1e-9) >= F.col("least")).select(
+            "id", *names, "item_block", "least"), "more")
+        n_more = more.count()
+        if n_more:
+            # at most k rows per user and block of items
+            order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+            found = found.union(compare(more, placed.where("item_block > 0"), n_more // (blocks - 1), seen.count() // blocks)).withColumn(
+                "rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return found.select("user", "rank", "item", "score")
 
 

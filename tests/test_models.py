@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,24 @@ def test_top_k_equals_brute_force_over_factors(spark, block_rows):
     assert all(top[key][0] == want[key][0] and abs(top[key][1] - want[key][1]) < 1e-6 for key in want)
 
 
+def test_top_k_stops_at_items_too_short_to_matter():
+    """Few long item vectors before many short ones: the short ones are never scored."""
+    rng = np.random.default_rng(4)
+    vectors, matrix = rng.random((2_000, 2)) + 0.5, (rng.random((50_000, 2)) + 0.5) * 1e-3
+    matrix[:40] *= 1e3
+    users = pa.table({"id": [f"u{j}" for j in range(2_000)], "f0": vectors[:, 0], "f1": vectors[:, 1],
+                      "seen": pa.array([[0, 1]] * 2_000, pa.list_(pa.int32())), "least": np.full(2_000, -np.inf)})
+    items = pa.table({"item": [f"i{j:05}" for j in range(50_000)], "code": np.arange(50_000, dtype=np.int32),
+                      "f0": matrix[:, 0], "f1": matrix[:, 1]})
+    tracemalloc.start()
+    top = als._best_of_block(3, 2)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = vectors @ matrix[2:40].T
+    want = [f"i{j + 2:05}" for j in np.argsort(-scores, axis=1)[:, :3].ravel()]
+    assert top["item"].to_pylist() == want and peak < 32_000_000
+
+
 def test_users_fitted_later_equal_the_training_rule(spark):
     """A brute-force solution of each user's own system, with the item vectors held."""
     rows, _ = _planted(rank=2, users=10, items=8, seed=9)
