@@ -205,6 +205,18 @@ def test_users_fitted_later_equal_the_training_rule(spark):
             assert np.allclose(vector, np.linalg.solve(a, sum((1 + r) * y for y, r in own)))
 
 
+def test_only_ids_that_span_parts_keep_partial_sums():
+    rng = np.random.default_rng(6)
+    codes, totals = np.array([1, 1, 2, 2, 2, 3]), np.array([2.0, 2, 3, 3, 3, 5])
+    vectors, weights = rng.random((6, 2)), np.ones((6, 3))
+    rows = als._normal_rows(weights, vectors, totals)
+    found = pa.Table.from_batches(als._part_solver("u", 2, 0.1, None)((codes[s], rows[s]) for s in (slice(0, 3), slice(3, 6))))
+    assert {r["u"]: r["sums"] is None for r in found.to_pylist()} == {1: True, 2: True, 3: False}
+    y = vectors[2:5]
+    second = next(r for r in found.to_pylist() if r["u"] == 2)
+    assert np.allclose([second["f0"], second["f1"]], np.linalg.solve(y.T @ y + 0.3 * np.eye(2), y.sum(axis=0)))
+
+
 def test_shuffled_factor_path_equals_broadcast_path(spark):
     rows, _ = _planted(rank=2, users=15, items=10, seed=11)
     ratings = spark.createDataFrame(rows, "user string, item string, rating double")
