@@ -9,7 +9,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -223,8 +223,11 @@ def _strings(length: int):
     return run
 
 
-def _cut(length: int):
-    """A column function: text bytes and places to ``(removed runs, kept bytes)``."""
+def _cut(length: int, readable: bool):
+    """A column function: text bytes and places to ``(removed runs, what is kept)``, as bytes or ``readable`` text.
+
+    Text is decoded here, as another Python function would take a second worker process for every task.
+    """
 
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         out = []
@@ -238,10 +241,11 @@ def _cut(length: int):
                 else:
                     removed.append([start, end])
             edges = [0, *(x for span in removed for x in span), len(text)]
-            out.append((removed, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((removed, kept.decode("utf-8", "ignore") if readable else kept))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
-    return F.pandas_udf(cut, "removed array<array<long>>, kept binary")
+    return F.pandas_udf(cut, f"removed array<array<long>>, kept {'string' if readable else 'binary'}")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -272,20 +276,13 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Characters that a cut goes through are dropped. Texts without repeats stay as they are, null
     ones included.
     """
-    kept = _with_cuts(docs, length)
-    text = F.when(F.size("cut.removed") == 0, F.col("doc.text")).otherwise(_readable("cut.kept"))
+    kept = _with_cuts(docs, length, readable=True)
+    text = F.when(F.size("cut.removed") == 0, F.col("doc.text")).otherwise(F.col("cut.kept"))
     return kept.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
-def _readable(data: str) -> Column:
-    def read(data: pd.Series) -> pd.Series:
-        return data.map(lambda x: x.decode("utf-8", "ignore"))
-
-    return F.pandas_udf(read, "string")(data)
-
-
-def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
-    """Each row as ``doc``, with its text's bytes ``data`` and ``cut`` (removed runs, kept bytes)."""
+def _with_cuts(docs: DataFrame, length: int, readable: bool = False) -> DataFrame:
+    """Each row as ``doc``, with its text's bytes ``data`` and ``cut`` (removed runs, kept bytes or text)."""
     if not GRAM <= length < GRAM + 128:
         raise ValueError(f"length must lie between {GRAM} and {GRAM + 127}, not {length}")
     spark = docs.sparkSession
@@ -314,4 +311,4 @@ def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
     spans = (found.where("not compare").select(*SPANS.names).union(shared)
              .groupBy("key", "twin", of_text).agg(F.collect_list("place").alias("places")))
     return whole.join(spans, ["key", "twin", "check"], "left").select(
-        "doc", "data", _cut(length)("data", "places").alias("cut"))
+        "doc", "data", _cut(length, readable)("data", "places").alias("cut"))

@@ -80,6 +80,15 @@ def test_repeated_passages_equal_brute_force(spark, docs, none, batch):
     assert by_id(whole)[4]["text"] is None
 
 
+def test_texts_are_cut_and_read_in_one_python_step(spark):
+    shared = words(40, 1)
+    # both accented letters start with the same byte, so the match ends inside the second one
+    table = spark.createDataFrame([(1, f"{shared}é"), (2, f"c{shared}ãd"), (3, None)], "doc_id long, text string")
+    whole = passages.without_repeats(table)
+    assert {r["doc_id"]: r["text"] for r in whole.collect()} == {1: f"{shared}é", 2: "cd", 3: None}
+    assert whole._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeated_rows_keep_what_occurs_once(spark):
     rows = []
     for i in range(0, 90, 3):  # a row stored twice comes first; later texts share parts of it
