@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
 from habitcast.functions.keys import encode_ids
-from habitcast.session import Stage, join_path, path_exists, ship_library
+from habitcast.session import Stage, batches_by_rows, join_path, path_exists, ship_library
 
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 WEIGHTS = ["wg", "wb", "wr"]
@@ -57,10 +57,11 @@ def _factor_schema(code: str, rank: int) -> StructType:
 
 def _sum_by(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in order, and the sum of the rows of each."""
-    order = np.argsort(codes, kind="stable")
-    codes = codes[order]
+    if (codes[1:] < codes[:-1]).any():
+        order = np.argsort(codes, kind="stable")
+        codes, rows = codes[order], rows[order]
     first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
-    return codes[first], np.add.reduceat(rows[order], first, axis=0) if len(first) else rows
+    return codes[first], np.add.reduceat(rows, first, axis=0) if len(first) else rows
 
 
 def _normal_rows(weights: np.ndarray, vectors: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -68,9 +69,10 @@ def _normal_rows(weights: np.ndarray, vectors: np.ndarray, total: np.ndarray) ->
 
     Two more columns tell whether an id's sums are whole: its pairs counted, and their ``total`` for each.
     """
-    a, b = np.triu_indices(vectors.shape[1])
-    wg, wb, wr = weights.T[:, :, None]
-    return np.hstack([wg * vectors[:, a] * vectors[:, b], wb * vectors, wr, np.ones_like(wr), total[:, None]])
+    # held column by column, so that sums over neighbouring pairs read neighbouring numbers
+    (wg, wb, wr), vectors = np.ascontiguousarray(weights.T), np.ascontiguousarray(vectors.T)
+    gram = [wg * x * vectors[a:] for a, x in enumerate(vectors)]
+    return np.vstack([*gram, wb * vectors, wr, np.ones_like(wr), total]).T
 
 
 def _columns(table: pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
@@ -117,7 +119,8 @@ def _part_solver(code: str, rank: int, reg: float, gram_base: np.ndarray | None)
         codes, sums = np.empty(0, dtype=np.int32), np.empty((0, width + 2))
         for more, rows in pieces:
             if len(more):
-                codes, sums = _sum_by(np.append(codes, more), np.vstack([sums, rows]))
+                some, rows = _sum_by(more, rows)
+                codes, sums = _sum_by(np.append(codes, some), np.vstack([sums, rows]))
                 # the last code may go on in the next piece
                 last = codes == more[-1]
                 yield from results(codes[~last], sums[~last])
@@ -306,8 +309,9 @@ def _half_step(stage: Stage, pairs: DataFrame, needed: DataFrame | None, src: st
     schema = StructType([StructField(src, IntegerType()), *[StructField(c, DoubleType()) for c in factor_cols(rank)],
                          StructField("sums", ArrayType(DoubleType()))])
     solve = _part_solver(src, rank, reg, gram_base)
-    step = stage.put(_with_broadcast(pairs, src, dst, factors, rank, solve, schema) if needed is None
-                     else _with_shuffle(pairs, needed, src, dst, factors, rank, solve, schema), f"{src}_factors")
+    with batches_by_rows(stage.spark):
+        step = stage.put(_with_broadcast(pairs, src, dst, factors, rank, solve, schema) if needed is None
+                         else _with_shuffle(pairs, needed, src, dst, factors, rank, solve, schema), f"{src}_factors")
     whole = step.where("f0 is not null").drop("sums")
     split = step.where("f0 is null").select(src, "sums")
     if split.isEmpty():

@@ -217,6 +217,21 @@ def test_only_ids_that_span_parts_keep_partial_sums():
     assert np.allclose([second["f0"], second["f1"]], np.linalg.solve(y.T @ y + 0.3 * np.eye(2), y.sum(axis=0)))
 
 
+def test_pairs_are_sent_in_batches_by_rows_and_the_setting_is_restored(spark, monkeypatch):
+    key, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    put = als.Stage.put
+
+    def watched(stage, df, label):
+        if label in ("u_factors", "i_factors"):
+            seen.append(spark.conf.get(key, None))
+        return put(stage, df, label)
+
+    monkeypatch.setattr(als.Stage, "put", watched)
+    before = spark.conf.get(key, None)
+    als.fit_als(spark.createDataFrame([("a", "x", 1.0), ("b", "x", 1.0)], "user string, item string, rating double"), rank=2, max_iter=1)
+    assert seen == [str(2**31 - 1)] * 2 and spark.conf.get(key, None) == before
+
+
 def test_shuffled_factor_path_equals_broadcast_path(spark):
     rows, _ = _planted(rank=2, users=15, items=10, seed=11)
     ratings = spark.createDataFrame(rows, "user string, item string, rating double")
