@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import root
 from habitcast.operators import als
-from habitcast.operators.arima import fit_arima, forecast_arima
+from habitcast.operators.arima import fit_arima, fit_many, forecast_arima
 from habitcast.plans import products
 
 
@@ -117,6 +117,20 @@ def test_arima_trend_habit_and_degenerate_series():
         assert status in ("constant", "too_short") and np.allclose(path, 1.0)
 
 
+def test_many_arima_fits_at_once_equal_single_ones():
+    rng = np.random.default_rng(5)
+    sparse = np.zeros((6, 600))
+    for row, n in zip(sparse, (0, 1, 4, 30, 200, 600)):
+        row[rng.choice(600, n, replace=False)] = 1.0
+    drifting = rng.normal(size=(5, 600)).cumsum(axis=1)
+    for x, order in ((sparse, (100, 0, 1)), (drifting, (3, 1, 2)), (drifting, (2, 0, 0)), (drifting[:, :9], (2, 0, 1))):
+        for row, fit in zip(x, fit_many(x, *order, at_once=4), strict=True):
+            alone = fit_arima(row, *order)
+            assert fit.status == alone.status
+            for part in ("intercept", "ar", "ma", "sigma2", "residuals", "long_ar"):
+                np.testing.assert_allclose(getattr(fit, part), getattr(alone, part), atol=1e-7)
+
+
 def test_arima_fit_solves_least_squares_without_a_table_of_lags():
     x = np.random.default_rng(3).normal(size=1344)
     n, long, start = len(x), 111, 112
