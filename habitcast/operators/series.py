@@ -49,6 +49,10 @@ class Grid:
     def contains(self, ts: Column) -> Column:
         return (ts >= F.lit(self.start)) & (ts < F.lit(self.end))
 
+    def covers(self, ts: Column) -> Column:
+        """:meth:`contains` for a parsed time; it names ``ts`` once, as a filter parses the text again at each mention."""
+        return F.floor((F.unix_micros(ts) - F.lit(self.start_micros)) / F.lit(self.size * self.step_micros)) == 0
+
 
 def utc(text: str) -> datetime:
     """``'2026-03-30T00:00:00Z'`` (or without the zone) as an aware UTC datetime."""
@@ -79,13 +83,13 @@ def window_observations(user_times: DataFrame, grid: Grid) -> DataFrame:
     rows = user_times.select(
         "row_key", "enterpriseid", "userid", ts.alias("timestamp"),
         tenant_key("enterpriseid", "userid").alias("_key"),
-    ).where(F.col("_key").isNotNull() & F.col("timestamp").isNotNull() & grid.contains(F.col("timestamp")))
+    ).where(F.col("_key").isNotNull() & grid.covers(F.col("timestamp")))
     return distinct_rows(rows.drop("_key"))
 
 
 def slot_counts(observations: DataFrame, grid: Grid) -> DataFrame:
     """Sparse counts ``(enterpriseid, userid, slot, slot_ts, n)`` of observations per slot."""
-    inside = observations.where(grid.contains(F.col("timestamp")))
+    inside = observations.where(grid.covers(F.col("timestamp")))
     return inside.groupBy(*KEY_COLS, grid.slot_of(F.col("timestamp")).alias("slot")).agg(
         F.count("*").alias("n")).withColumn("slot_ts", grid.slot_time(F.col("slot"))).select(
         *KEY_COLS, "slot", "slot_ts", "n")
