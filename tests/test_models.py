@@ -256,6 +256,49 @@ def test_shuffled_factor_path_equals_broadcast_path(spark):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
+@pytest.mark.parametrize("bound", [500_000, 0])
+def test_items_with_one_user_are_trained_as_one_with_the_same_result(spark, monkeypatch, bound):
+    """Many items that a single user rated, as exact times are, against plain alternating least squares."""
+    rank, reg, sizes = 3, 0.05, {}
+    put = als.Stage.put
+
+    def watched(stage, df, label):
+        table = put(stage, df, label)
+        sizes.setdefault(label, table.count())
+        return table
+
+    monkeypatch.setattr(als.Stage, "put", watched)
+    rows = [(f"u{u}", f"own {u} {i}", 1.0) for u in range(6) for i in range(20)] + [("u2", "own 2 0", 1.0), ("u3", "rated low", 0.5)]
+    rows += [(f"u{u}", f"shared {i}", 1.0 + i) for u in range(6) for i in range(4) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user string, item string, rating double")
+    model, coded = als.fit_als(ratings, rank=rank, max_iter=3, reg=reg, num_partitions=2, max_broadcast_rows=bound)
+    pairs = [(r.u, r.i, r.wg, r.wb) for r in coded.collect()]
+    # one pair for each user and weight, besides those of shared items
+    assert len(pairs) == 137 and sizes["by_user"] == sizes["by_item"] == 6 + 2 + 16
+
+    def solved(vectors, own, other):
+        found = {}
+        for code in {p[own] for p in pairs}:
+            a, b = np.zeros((rank, rank)), np.zeros(rank)
+            for p in pairs:
+                if p[own] == code:
+                    y = vectors[p[other]]
+                    a += p[2] * (np.outer(y, y) + reg * np.eye(rank))
+                    b += p[3] * y
+            found[code] = np.linalg.solve(a, b)
+        return found
+
+    codes = spark.createDataFrame([(i,) for i in {p[1] for p in pairs}], "i int")
+    items = {r[0]: np.array(r[1:]) for r in als._init_factors(codes, "i", rank, 42).collect()}
+    for _ in range(3):
+        users = solved(items, 0, 1)
+        items = solved(users, 1, 0)
+    for table, want in ((model.user_vectors, users), (model.item_vectors, items)):
+        found = {r[1]: np.array(r[2:]) for r in table.collect()}
+        assert found.keys() == want.keys() and table.count() == len(want)
+        assert all(np.allclose(found[code], want[code], atol=1e-8) for code in want)
+
+
 def test_a_hot_user_is_split_over_parts(spark):
     """One user holds half of all pairs; still no part holds more than twice the mean."""
     from pyspark.sql import functions as F
