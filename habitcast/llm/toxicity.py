@@ -81,6 +81,17 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, times: np.ndarray, pe
     return params[:-top], params[-top:]
 
 
+def fit_calibrated(x: np.ndarray, grades: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and cuts whose probabilities agree with the labels.
+
+    The penalty that keeps single weights from growing also holds all scores back, so that short toxic
+    texts would count as harmless. The scale of the scores and the cuts are therefore fitted again without it.
+    """
+    weights, _ = fit_cumulative_link(x, grades, times)
+    scale, cuts = fit_cumulative_link((x @ weights)[:, None], grades, times, penalty=0, steps=6_000)
+    return weights * scale, cuts
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """``(text, toxic)`` of about ``most_rows`` labelled documents, drawn by a hash of their id.
 
@@ -148,7 +159,7 @@ def fit_severity(labelled: DataFrame, most_rows: int = 20_000, most_features: in
         for feature, n in found:
             x[i, feature] = np.log1p(n)
         grades[i] = toxic and 1 + sum(sum(n for _, n in found) >= least for least in grade_from)
-    weights, cuts = fit_cumulative_link(x, grades, np.array([alike[key] for key in sorted(alike)]))
+    weights, cuts = fit_calibrated(x, grades, np.array([alike[key] for key in sorted(alike)]))
     return SeverityModel(features, weights, np.maximum(cuts, 0.01))
 
 

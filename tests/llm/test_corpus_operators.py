@@ -162,6 +162,21 @@ def test_language_on_held_out_texts(spark, docs, none):
     assert language.predict_languages(none, model).count() == 0
 
 
+def test_short_toxic_texts_are_found_beside_long_ones(spark):
+    """Made-up insults: most toxic texts hold many of them, few hold three, and no harmless text holds any."""
+    insults = [f"{a}{b}rg" for a in "bdfgklmnpz" for b in "aeiou"]
+    rng = random.Random(8)
+
+    def text(n_insults, n_words):
+        words = rng.choices(insults, k=n_insults) + [f"w{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}" for _ in range(n_words)]
+        return " ".join(rng.sample(words, len(words)))
+
+    rows = [(text(0, 60), 0) for _ in range(1_800)] + [(text(25, 60), 1) for _ in range(160)] + [(text(3, 6), 1) for _ in range(40)]
+    model = toxicity.fit_severity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sum(model.exceedances(text(3, 6))[0] >= 0.5 for _ in range(100)) >= 90
+    assert not any(model.exceedances(text(0, 60))[0] >= 0.5 for _ in range(100))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, none):
     bad = ("zurg", "zurgish", "blagf", "blagfen")  # invented insults
     rows = [(f"{words(60, i)} {' '.join(random.Random(i).choices(bad, k=1 + i % 8)) if i % 4 == 0 else ''}", int(i % 4 == 0))
